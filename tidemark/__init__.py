@@ -18,3 +18,22 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions that run inside Spark tasks (``mapInPandas``, pandas UDFs,
+    stateful processors) are pickled together with the code they use, so
+    executors need no installed copy of the package.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    import sys
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.records import behavior_record_line
 from tidemark.functions.time import next_midnight as next_midnight_expr
 from tidemark.functions.time import utc_day
-from tidemark.operators import ranking, windows
+from tidemark.operators import ranking, timers, windows
 from tidemark.plans.inputs import behavior_lines, behavior_records
 from tidemark.session import job_dir
 from tidemark.sources import behavior as behavior_source
@@ -155,3 +155,8 @@ def next_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = behavior_records(spark, data_dir)
     return rec.select("seq", behavior_record_line().alias("line"))
+
+
+def frequent_users_timer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timer-driven daily report: count until each user's midnight timer fires, report above two."""
+    return timers.timer_report(behavior_records(spark, data_dir), FREQUENT_THRESHOLD, "1 second")
