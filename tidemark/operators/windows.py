@@ -59,14 +59,48 @@ def explicit_windows(df: DataFrame, ts: str, size: str | int, slide: str | int |
     )
 
 
+def _panes(size: str, slide: str | None) -> tuple[int, int] | None:
+    """(size, slide) in microseconds when a sliding window is a whole number of panes."""
+    if slide is None:
+        return None
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us == slide_us or size_us % slide_us:
+        return None
+    return size_us, slide_us
+
+
+def _spread_panes(df: DataFrame, size_us: int, slide_us: int, *cols: str) -> DataFrame:
+    """Each pane row repeated for the ``size / slide`` windows that contain the pane."""
+    per = size_us // slide_us
+    return df.select(F.explode(F.sequence(F.col("_pane") - F.lit(per - 1), F.col("_pane"))).alias("_m"), *cols)
+
+
+def _pane_of(ts: str, slide_us: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).alias("_pane")
+
+
 def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str | None = None,
                   cnt: str = "cnt") -> DataFrame:
-    """Rows per window and key."""
-    w = _window_expr(ts, size, slide)
-    return (
-        df.groupBy(w.alias("_w"), *keys)
-        .agg(F.count(F.lit(1)).alias(cnt))
-        .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, cnt)
+    """Rows per window and key.
+
+    A sliding window made of whole panes (slide-long intervals) is counted
+    per pane and key first, then each pane count is added to the windows
+    that contain the pane. Rows are pre-combined before the fan-out, so
+    the exchanged and expanded data is per (pane, key), not per row.
+    """
+    panes = _panes(size, slide)
+    if panes is None:
+        w = _window_expr(ts, size, slide)
+        return (
+            df.groupBy(w.alias("_w"), *keys)
+            .agg(F.count(F.lit(1)).alias(cnt))
+            .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, cnt)
+        )
+    size_us, slide_us = panes
+    per_pane = df.groupBy(_pane_of(ts, slide_us), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    spread = _spread_panes(per_pane, size_us, slide_us, *keys, "_n")
+    return spread.groupBy("_m", *keys).agg(F.sum("_n").cast("long").alias(cnt)).select(
+        *window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *keys, cnt
     )
 
 
@@ -88,13 +122,21 @@ def window_distinct_count(df: DataFrame, ts: str, value: str, size: str, slide:
 
     Spark plans a single distinct aggregate as two hash aggregates, first on
     (window, value) and then on the window, so no window's value set is ever
-    held in one place.
+    held in one place. Sliding windows first make values distinct per pane.
     """
-    w = _window_expr(ts, size, slide)
-    return (
-        df.groupBy(w.alias("_w"))
-        .agg(F.count_distinct(F.col(value)).alias(out))
-        .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), out)
+    panes = _panes(size, slide)
+    if panes is None:
+        w = _window_expr(ts, size, slide)
+        return (
+            df.groupBy(w.alias("_w"))
+            .agg(F.count_distinct(F.col(value)).alias(out))
+            .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), out)
+        )
+    size_us, slide_us = panes
+    per_pane = df.select(_pane_of(ts, slide_us), F.col(value)).distinct()
+    spread = _spread_panes(per_pane, size_us, slide_us, value)
+    return spread.groupBy("_m").agg(F.count_distinct(F.col(value)).alias(out)).select(
+        *window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), out
     )
 
 
