@@ -33,6 +33,13 @@ from pyspark.sql import functions as F
 from tidemark.operators.windows import assign_windows
 
 
+def _records(pdf: pd.DataFrame):
+    """The rows of a batch as dicts, without pandas' per-row object overhead."""
+    cols = list(pdf.columns)
+    for values in zip(*(pdf[c].tolist() for c in cols)):
+        yield dict(zip(cols, values))
+
+
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``fn`` to every batch; it must return exactly one output row per input row."""
 
@@ -63,7 +70,7 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = [t for rec in pdf.to_dict("records") for t in fn(rec)]
+            out = [t for rec in _records(pdf) for t in fn(rec)]
             yield pd.DataFrame(out, columns=names)
 
     return df.mapInPandas(run, schema)
@@ -91,7 +98,7 @@ def fold_per_key(df: DataFrame, key: str, order: str, step: Callable[[Any, dict]
         current, acc, first = None, None, True
         out: list[tuple] = []
         for pdf in batches:
-            for rec in pdf.to_dict("records"):
+            for rec in _records(pdf):
                 k = rec[key]
                 if first or k != current:
                     if not first and not running:
@@ -134,7 +141,7 @@ def aggregate_per_key(df: DataFrame, keys: list[str], acc: Accumulator, schema:
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict = {}
         for pdf in batches:
-            for rec in pdf.to_dict("records"):
+            for rec in _records(pdf):
                 k = tuple(rec[c] for c in keys)
                 states[k] = acc.add(states[k] if k in states else acc.create(), rec)
             if len(states) > max_keys:
@@ -150,7 +157,7 @@ def aggregate_per_key(df: DataFrame, keys: list[str], acc: Accumulator, schema:
         current, state = None, None
         for pdf in batches:
             out = []
-            for rec in pdf.to_dict("records"):
+            for rec in _records(pdf):
                 k = tuple(rec[c] for c in keys)
                 if k != current:
                     if current is not None:
@@ -175,18 +182,32 @@ def window_function(df: DataFrame, ts: str, size: str, slide: str | None, keys:
 
     The window's rows are first reduced with ``acc`` (partial states per
     input partition), so the function sees the pre-aggregate, never a
-    window's raw rows gathered in one place.
+    window's raw rows gathered in one place. For sliding windows made of
+    whole panes, each row is added once, to its pane's state, and every
+    window merges the states of its panes.
     """
-    pairs = assign_windows(df, ts, size, slide)
-    agg_schema = "_agg binary"
+    from tidemark.operators.windows import _panes, _spread_panes, window_bounds_of
+
     blob = Accumulator(acc.create, acc.add, acc.merge, lambda s: (pickle.dumps(s),))
-    reduced = aggregate_per_key(pairs, ["window_start", "window_end", *keys], blob, agg_schema)
+    panes = _panes(size, slide)
+    if panes is None:
+        pairs = assign_windows(df, ts, size, slide)
+        reduced = aggregate_per_key(pairs, ["window_start", "window_end", *keys], blob, "_agg binary")
+    else:
+        size_us, slide_us = panes
+        with_pane = df.withColumn("_pane", F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)))
+        per_pane = aggregate_per_key(with_pane, ["_pane", *keys], blob, "_agg binary")
+        spread = _spread_panes(per_pane, size_us, slide_us, *keys, "_agg")
+        merging = Accumulator(acc.create, lambda s, r: acc.merge(s, pickle.loads(r["_agg"])), acc.merge,
+                              lambda s: (pickle.dumps(s),))
+        by_window = aggregate_per_key(spread, ["_m", *keys], merging, "_agg binary")
+        reduced = by_window.select(*window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *keys, "_agg")
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for rec in pdf.to_dict("records"):
+            for rec in _records(pdf):
                 key = tuple(rec[k] for k in keys)
                 out.extend(fn(key, rec["window_start"], rec["window_end"], acc.result(pickle.loads(rec["_agg"]))))
             yield pd.DataFrame(out, columns=names)
