@@ -55,6 +55,15 @@ def test_timer_report_equals_replay(spark, small_dir, odd_dir, which):
     assert spark_timers(behavior.frequent_users_timer(spark, folder)) == expected
 
 
+@pytest.mark.parametrize("buckets", [1, 3, 50])
+def test_timer_report_does_not_depend_on_segments(spark, small_dir, buckets):
+    from tidemark.operators import timers
+
+    rec = behavior_records(spark, small_dir)
+    expected = brute_force_timers(rec.toPandas())
+    assert spark_timers(timers.timer_report(rec, 2, "1 second", min_buckets=buckets)) == expected
+
+
 def test_timer_report_with_late_and_early_rows(spark, scratch):
     # Made-up log lines: a next-day row before the timer fires, a row a day late, a lone late row.
     lines = ["a,1,1,pv,86000", "a,1,1,pv,86100", "b,1,1,pv,86200", "a,1,1,pv,86401", "a,1,1,pv,86300",
@@ -63,6 +72,11 @@ def test_timer_report_with_late_and_early_rows(spark, scratch):
     expected = brute_force_timers(behavior_records(spark, scratch).toPandas())
     assert spark_timers(behavior.frequent_users_timer(spark, scratch)) == expected
     assert expected  # the input does produce reports
+    from tidemark.operators import timers
+
+    for buckets in (2, 5, 11):
+        got = timers.timer_report(behavior_records(spark, scratch), 2, "1 second", min_buckets=buckets)
+        assert spark_timers(got) == expected
 
 
 def test_approx_distinct_within_bounds(spark, medium_dir):

@@ -159,4 +159,5 @@ def format_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_users_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timer-driven daily report: count until each user's midnight timer fires, report above two."""
-    return timers.timer_report(behavior_records(spark, data_dir), FREQUENT_THRESHOLD, "1 second")
+    return timers.timer_report(behavior_records(spark, data_dir), FREQUENT_THRESHOLD, "1 second",
+                               work_dir=job_dir(spark, "frequent_users_timer"))
