@@ -142,3 +142,31 @@ def test_rolling_text_restart_leaves_no_duplicates(spark, scratch):
         for f in os.listdir(f"{out}/{h}"):
             if f.endswith(".txt"):
                 assert os.path.getsize(f"{out}/{h}/{f}") <= 200
+
+
+def test_behaviour_ingest_stream_restart(spark, scratch):
+    from tidemark.sources import behavior as source
+
+    src, rec, bad, ckpt = f"{scratch}/lines", f"{scratch}/rec", f"{scratch}/bad", f"{scratch}/ckpt"
+    os.makedirs(src)
+    # Made-up log lines, one malformed per file.
+    files = [["u1,i1,c1,pv,100", "header"], ["u2,i2,c2,buy,200", "u2,i2"], ["u3,i3,c3,pv,300", ""]]
+    schema = "seq bigint, value string"
+
+    def drop(i):
+        path = f"{src}/part-{i}"
+        spark.createDataFrame([(i * 10 + j, v) for j, v in enumerate(files[i])], schema).coalesce(1).write.parquet(path)
+        stamp = time.time() - 1000 + i
+        for root, _, names in os.walk(path):
+            for n in names:
+                os.utime(os.path.join(root, n), (stamp, stamp))
+
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    drop(0)
+    source.ingest_stream(stream(), rec, bad, ckpt).awaitTermination()
+    drop(1)
+    drop(2)
+    source.ingest_stream(stream(), rec, bad, ckpt).awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(rec).collect()) == [0, 10, 20]
+    assert sorted(r["seq"] for r in spark.read.parquet(bad).collect()) == [1, 11, 21]

@@ -103,3 +103,26 @@ def ingest(lines: DataFrame, records_path: str, quarantine_path: str, strict: bo
         parse_valid(lines, value).write.mode("overwrite").parquet(records_path)
         malformed(lines, value).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(records_path), spark.read.parquet(quarantine_path)
+
+
+def ingest_stream(lines: DataFrame, records_path: str, quarantine_path: str, checkpoint: str,
+                  strict: bool = False, available_now: bool = True, value: str = "value"):
+    """Continuous ingestion: every micro-batch's records and quarantined lines, written under its batch id.
+
+    A batch replayed after a failure overwrites its own folders, and the
+    query's checkpoint says which batches are done, so a restart after a
+    stop loses and repeats no line. In strict mode the first malformed
+    line fails the query.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        parsed = parse_strict(batch, value) if strict else parse_valid(batch, value)
+        parsed.write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")
+        if not strict:
+            malformed(batch, value).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
