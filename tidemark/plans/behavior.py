@@ -161,3 +161,42 @@ def frequent_users_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timer-driven daily report: count until each user's midnight timer fires, report above two."""
     return timers.timer_report(behavior_records(spark, data_dir), FREQUENT_THRESHOLD, "1 second",
                                work_dir=job_dir(spark, "frequent_users_timer"))
+
+
+# ------------------------------------------------------------ further shop reports
+
+HOT_CATEGORIES_SQL = f"""
+WITH rec AS ({BEHAVIOR_RECORDS_SQL}),
+pv AS (SELECT category_id, epoch_ms(ts) AS ms FROM rec WHERE behavior = 'pv'),
+c AS (SELECT (ms // 300000 - i) * 300000 AS ws, category_id, count(*) AS cnt
+      FROM pv, range(0, 12) t(i) GROUP BY 1, 2)
+SELECT to_timestamp(ws // 1000) AS window_start, to_timestamp((ws + 3600000) // 1000) AS window_end,
+       CAST(rank AS INTEGER) AS rank, category_id, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, category_id) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+ITEM_FUNNEL_SQL = f"""
+SELECT item_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'buy') AS buy
+FROM ({BEHAVIOR_RECORDS_SQL}) GROUP BY item_id
+"""
+
+FUNNEL_STEPS = ["pv", "cart", "fav", "buy"]  # behaviours of the shop log, from viewing to buying
+
+
+def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 categories by page views per 60-minute window sliding by 5 minutes."""
+    views = page_views(behavior_records(spark, data_dir)).select("category_id", "ts")
+    counts = windows.window_counts(views, "ts", ["category_id"], HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE)
+    return ranking.top_n_per_window(counts, "category_id", HOT_ITEMS_TOP)
+
+
+def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: how many views, cart adds, favourites and purchases it got (exact behaviour names)."""
+    rec = behavior_records(spark, data_dir)
+    counts = [F.count(F.when(F.col("behavior") == F.lit(b), F.lit(1))).alias(b) for b in FUNNEL_STEPS]
+    return rec.groupBy("item_id").agg(*counts)

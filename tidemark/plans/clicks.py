@@ -301,3 +301,19 @@ def click_user_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click as (user, 1, [url]): the input shape of per-user reductions."""
     c = with_url(with_user(clicks(spark, data_dir)))
     return c.select("seq", "user_id", F.lit(1).alias("one"), F.array("url").alias("urls"))
+
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT user_id) AS users, count(*) AS clicks
+FROM click_stream WHERE user_id IS NOT NULL GROUP BY 1
+"""
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: exact number of distinct users (handles compared exactly) and their clicks."""
+    from tidemark.functions.time import utc_day
+
+    c = with_user(clicks(spark, data_dir)).select("user_id", "ts")
+    return c.groupBy(utc_day("ts").alias("day")).agg(
+        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("clicks")
+    )
