@@ -6,6 +6,7 @@ from __future__ import annotations
 import time
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +79,8 @@ def click_alerts_stream(spark: SparkSession, data_dir: str, wait_s: float = 30.0
             query.awaitTermination(2)
             try:
                 kinds = batches.read_batches(spark, f"{base}/output").groupBy("kind").count().collect()
-            except Exception:
-                continue
+            except AnalysisException:
+                continue  # no batch written yet
             seen = {r["kind"]: r["count"] for r in kinds}
             if seen.get("arrived") and seen.get("arrived") == seen.get("fired"):
                 break

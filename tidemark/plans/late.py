@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import duration_us, utc_day
 from tidemark.operators import ranking
 from tidemark.operators.event_time import ONE_MS_US, on_time_pairs, with_watermark_trace
-from tidemark.plans.behavior import HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE, HOT_ITEMS_TOP, FREQUENT_THRESHOLD
+from tidemark.plans.behavior import (BEHAVIOR_RECORDS_SQL, FREQUENT_THRESHOLD, HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE,
+                                     HOT_ITEMS_TOP)
 from tidemark.plans.clicks import SLIDING_SIZE, SLIDING_SLIDE, TOP_URLS, TUMBLING
 from tidemark.plans.inputs import behavior_records, clicks
 
@@ -84,24 +85,18 @@ WHERE rank <= 5
 """
 
 
-def _behavior_sql() -> str:
-    from tidemark.plans.behavior import BEHAVIOR_RECORDS_SQL
-
-    return BEHAVIOR_RECORDS_SQL
-
-
 HOT_ITEMS_STREAM_SQL = f"""
 SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, item_id, cnt FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, item_id) AS rank FROM (
     SELECT window_start, window_end, item_id, count(*) AS cnt
-    FROM ({_pairs_sql("SELECT * FROM (" + _behavior_sql() + ") WHERE behavior = 'pv'", 3600000, 300000, 1000, 'true')})
+    FROM ({_pairs_sql("SELECT * FROM (" + BEHAVIOR_RECORDS_SQL + ") WHERE behavior = 'pv'", 3600000, 300000, 1000, 'true')})
     GROUP BY window_start, window_end, item_id))
 WHERE rank <= 5
 """
 
 FREQUENT_USERS_STREAM_SQL = f"""
 SELECT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day, user_id, count(*) AS cnt
-FROM ({_pairs_sql(_behavior_sql(), 86400000, 86400000, 1000, 'true')})
+FROM ({_pairs_sql(BEHAVIOR_RECORDS_SQL, 86400000, 86400000, 1000, 'true')})
 GROUP BY window_start, user_id HAVING count(*) > 2
 """
 
