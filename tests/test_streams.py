@@ -170,3 +170,22 @@ def test_behaviour_ingest_stream_restart(spark, scratch):
     source.ingest_stream(stream(), rec, bad, ckpt).awaitTermination()
     assert sorted(r["seq"] for r in spark.read.parquet(rec).collect()) == [0, 10, 20]
     assert sorted(r["seq"] for r in spark.read.parquet(bad).collect()) == [1, 11, 21]
+
+
+def test_stream_running_counts_and_watermark_trace(spark, scratch):
+    from tidemark.streaming import processors, trace
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    rows = [_click(0, "a", 5000), _click(1, "b", 1000), _click(2, "a", 9000), _click(3, "a", 2000),
+            _click(4, "b", 12000), _click(5, "a", 11000)]
+    _drop_file(spark, src, rows[:3], 0)
+    _drop_file(spark, src, rows[3:], 1)
+    counts = processors.running_counts(_stream(spark, src), "user_id")
+    batches.write_batches(counts, f"{scratch}/counts", f"{scratch}/ck1", "append").awaitTermination()
+    got = sorted((r["seq"], r["user_id"], r["cnt"]) for r in spark.read.parquet(f"{scratch}/counts").collect())
+    assert got == [(0, "a", 1), (1, "b", 1), (2, "a", 2), (3, "a", 3), (4, "b", 2), (5, "a", 4)]
+    trace.start_watermark_trace(_stream(spark, src), f"{scratch}/trace", f"{scratch}/ck2", 0).awaitTermination()
+    marks = {r["seq"]: r["watermark"] for r in spark.read.parquet(f"{scratch}/trace").collect()}
+    assert marks[0] is None
+    assert [marks[s] for s in range(1, 6)] == [utc(4999), utc(4999), utc(8999), utc(8999), utc(11999)]

@@ -40,13 +40,15 @@ def adult_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.filter_min(people(spark, data_dir), "age", ADULT_AGE).select("seq", "name", "age")
 
 
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tagged(spark: SparkSession, data_dir: str, uppercase_name: bool = False) -> DataFrame:
     p = people(spark, data_dir).where(F.col("age").isNotNull())
-    return p.select("seq", "name", "age", transforms.age_group("age", ADULT_AGE).alias("tag"))
+    name = to_upper("name").alias("name") if uppercase_name else F.col("name")
+    return p.select("seq", name, "age", transforms.age_group("age", ADULT_AGE).alias("tag"))
 
 
-def tag_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tagged(spark, data_dir)
+def tag_age_group(spark: SparkSession, data_dir: str, uppercase_name: bool = False) -> DataFrame:
+    """Tag every person ``child`` or ``adult``; names keep their case unless ``uppercase_name``."""
+    return _tagged(spark, data_dir, uppercase_name)
 
 
 def tag_adults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,41 @@ def keyed_process(stream: DataFrame, key: str, processor: StatefulProcessor, out
     """Run a caller's per-key processor (value, list and map state, timers) over a stream."""
     use_rocksdb(stream.sparkSession)
     return stream.groupBy(key).transformWithState(processor, output_schema, output_mode, time_mode)
+
+
+class RunningCounter(StatefulProcessor):
+    """Per key: the count after every input row, in ``order`` within each micro-batch.
+
+    Emits one row per input row, as a keyed reduction does on a stream.
+    Only the key's count is kept as state.
+    """
+
+    def __init__(self, order: str = "seq", out: str = "cnt"):
+        self.order = order
+        self.out = out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        current = self.count.get()
+        n = current[0] if current is not None else 0
+        for r in sorted(rows, key=lambda r: r[self.order]):
+            n += 1
+            yield Row(**{self.order: r[self.order], "key": key[0], self.out: n})
+        self.count.update((n,))
+
+    def close(self) -> None:
+        pass
+
+
+def running_counts(stream: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """``order, key, cnt`` for every row of a stream: the key's running count.
+
+    Rows of a micro-batch are counted in ``order``; batches must arrive in
+    that order too (as a log read in arrival order does).
+    """
+    order_type = stream.schema[order].dataType.simpleString()
+    key_type = stream.schema[key].dataType.simpleString()
+    return keyed_process(stream.select(key, order), key, RunningCounter(order),
+                         f"{order} {order_type}, key {key_type}, cnt bigint").withColumnRenamed("key", key)
