@@ -59,7 +59,7 @@ def test_late_rows_per_row_rule_across_batches_and_restart(spark, scratch):
     result = second.run_to_end(_stream(spark, src), out, ckpt)
     assert _as_set(result) == EXPECTED_LATE
     assert result.groupBy("window_end", "user_id").count().where("count > 1").count() == 0
-    ran = [d for d in os.listdir(f"{ckpt}/windows/clock") if d.startswith("batch_id=")]
+    ran = [d for d in os.listdir(f"{ckpt}/windows/_commits") if d.startswith("batch_id=")]
     assert len(ran) == 4  # one micro-batch per file, over two runs
 
 
@@ -91,6 +91,20 @@ def test_stream_matches_batch_replay_on_table(spark, small_dir, scratch):
     assert key(streamed) == key(replay)
 
 
+def test_replayed_batch_is_skipped(spark, scratch):
+    from pyspark.sql import functions as G
+
+    out = f"{scratch}/out"
+    df = spark.range(5).select(G.col("id").alias("seq"))
+    job = windowed.count_job("10 seconds", None, 0, [])
+    job._output, job._state = out, f"{scratch}/state"
+    rows = spark.createDataFrame([_click(0, "a", 1000), _click(1, "a", 25000)], CLICKS)
+    job.process_batch(rows, 0)
+    job.process_batch(rows, 0)  # Spark replays a batch whose commit it did not record
+    assert [r["cnt"] for r in batches.read_batches(spark, out).collect()] == [1]
+    assert df.count() == 5
+
+
 def test_update_mode_restart_counts_each_click_once(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
     os.makedirs(src)
@@ -116,7 +130,7 @@ def test_text_stream_reads_new_files_once(spark, scratch):
     with open(f"{src}/b.txt", "w", encoding="utf-8") as f:
         f.write("ß ﬁ 😀\n")
     batches.write_batches(read_text_lines(spark, src, streaming=True), out, ckpt, "append").awaitTermination()
-    got = sorted(r["value"] for r in spark.read.parquet(out).collect())
+    got = sorted(r["value"] for r in batches.read_batches(spark, out).collect())
     assert got == sorted(["  lead", "", "tab\there ", "ß ﬁ 😀"])
 
 
@@ -168,8 +182,8 @@ def test_behaviour_ingest_stream_restart(spark, scratch):
     drop(1)
     drop(2)
     source.ingest_stream(stream(), rec, bad, ckpt).awaitTermination()
-    assert sorted(r["seq"] for r in spark.read.parquet(rec).collect()) == [0, 10, 20]
-    assert sorted(r["seq"] for r in spark.read.parquet(bad).collect()) == [1, 11, 21]
+    assert sorted(r["seq"] for r in batches.read_batches(spark, rec).collect()) == [0, 10, 20]
+    assert sorted(r["seq"] for r in batches.read_batches(spark, bad).collect()) == [1, 11, 21]
 
 
 def test_stream_running_counts_and_watermark_trace(spark, scratch):
@@ -183,9 +197,9 @@ def test_stream_running_counts_and_watermark_trace(spark, scratch):
     _drop_file(spark, src, rows[3:], 1)
     counts = processors.running_counts(_stream(spark, src), "user_id")
     batches.write_batches(counts, f"{scratch}/counts", f"{scratch}/ck1", "append").awaitTermination()
-    got = sorted((r["seq"], r["user_id"], r["cnt"]) for r in spark.read.parquet(f"{scratch}/counts").collect())
+    got = sorted((r["seq"], r["user_id"], r["cnt"]) for r in batches.read_batches(spark, f"{scratch}/counts").collect())
     assert got == [(0, "a", 1), (1, "b", 1), (2, "a", 2), (3, "a", 3), (4, "b", 2), (5, "a", 4)]
     trace.start_watermark_trace(_stream(spark, src), f"{scratch}/trace", f"{scratch}/ck2", 0).awaitTermination()
-    marks = {r["seq"]: r["watermark"] for r in spark.read.parquet(f"{scratch}/trace").collect()}
+    marks = {r["seq"]: r["watermark"] for r in batches.read_batches(spark, f"{scratch}/trace").collect()}
     assert marks[0] is None
     assert [marks[s] for s in range(1, 6)] == [utc(4999), utc(4999), utc(8999), utc(8999), utc(11999)]

@@ -1,10 +1,10 @@
 """Per-micro-batch output to a queryable Parquet table.
 
-Each micro-batch result is written to ``<output>/batch_id=<n>``. A batch
-replayed after a failure overwrites its own folder, so together with the
-query's checkpoint every batch lands exactly once. This replaces printing
-results to the console: the output can be read back and queried while the
-stream runs.
+Each micro-batch result is written under ``<output>/batch_id=<n>`` and
+committed with a marker (:mod:`tidemark.sinks.commits`), so together with
+the query's checkpoint every batch lands exactly once. This replaces
+printing results to the console: the output can be read back and queried
+while the stream runs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.sinks import commits
+
 
 def write_batches(stream: DataFrame, output: str, checkpoint: str, output_mode: str = "update",
                   transform: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True,
@@ -23,8 +25,13 @@ def write_batches(stream: DataFrame, output: str, checkpoint: str, output_mode:
     out = output.rstrip("/")
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if commits.committed_attempt(spark, out, batch_id) is not None:
+            return  # replayed batch, already written
+        attempt = commits.new_attempt()
         rows = transform(batch) if transform is not None else batch
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rows.write.parquet(commits.attempt_path(out, batch_id, attempt))
+        commits.commit(spark, out, batch_id, attempt)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
@@ -34,9 +41,9 @@ def write_batches(stream: DataFrame, output: str, checkpoint: str, output_mode:
     return writer.start()
 
 
-def read_batches(spark: SparkSession, output: str) -> DataFrame:
-    """All written batches, with their ``batch_id``."""
-    return spark.read.parquet(output)
+def read_batches(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
+    """All committed batches, with their ``batch_id``."""
+    return commits.read_committed(spark, output.rstrip("/"), schema)
 
 
 def latest_per_key(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:

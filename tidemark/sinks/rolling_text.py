@@ -33,8 +33,8 @@ def _lines(df: DataFrame, line: str, ts: str) -> DataFrame:
 
 def write_rolling_text(df: DataFrame, folder: str, line: str, ts: str, max_line_bytes: int, writers: int = 4,
                        limit_bytes: int = PART_LIMIT_BYTES) -> None:
-    """Batch: write ``line`` of every row as text parts under ``event_hour=...`` folders."""
-    (_lines(df, line, ts).repartition(writers).write.mode("overwrite").partitionBy("event_hour")
+    """Batch: write ``line`` of every row as text parts under ``event_hour=...`` folders of a new ``folder``."""
+    (_lines(df, line, ts).repartition(writers).write.partitionBy("event_hour")
      .option("maxRecordsPerFile", records_per_part(max_line_bytes, limit_bytes)).text(folder))
 
 

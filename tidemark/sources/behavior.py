@@ -90,18 +90,18 @@ def parse_strict(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def ingest(lines: DataFrame, records_path: str, quarantine_path: str, strict: bool = False,
            value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Write valid records and the quarantine as Parquet tables and return both, read back.
+    """Write valid records and the quarantine as new Parquet tables and return both, read back.
 
-    In strict mode the first malformed line fails the job and nothing is
-    quarantined.
+    The paths must not exist yet. In strict mode the first malformed line
+    fails the job and nothing is quarantined.
     """
     spark = lines.sparkSession
     if strict:
-        parse_strict(lines, value).write.mode("overwrite").parquet(records_path)
-        spark.createDataFrame([], "seq bigint, value string").write.mode("overwrite").parquet(quarantine_path)
+        parse_strict(lines, value).write.parquet(records_path)
+        spark.createDataFrame([], "seq bigint, value string").write.parquet(quarantine_path)
     else:
-        parse_valid(lines, value).write.mode("overwrite").parquet(records_path)
-        malformed(lines, value).write.mode("overwrite").parquet(quarantine_path)
+        parse_valid(lines, value).write.parquet(records_path)
+        malformed(lines, value).write.parquet(quarantine_path)
     return spark.read.parquet(records_path), spark.read.parquet(quarantine_path)
 
 
@@ -109,18 +109,26 @@ def ingest_stream(lines: DataFrame, records_path: str, quarantine_path: str, che
                   strict: bool = False, available_now: bool = True, value: str = "value"):
     """Continuous ingestion: every micro-batch's records and quarantined lines, written under its batch id.
 
-    A batch replayed after a failure overwrites its own folders, and the
+    Both outputs of a batch are committed together with markers, and the
     query's checkpoint says which batches are done, so a restart after a
-    stop loses and repeats no line. In strict mode the first malformed
-    line fails the query.
+    stop loses and repeats no line (read them with
+    :func:`tidemark.sinks.commits.read_committed`). In strict mode the
+    first malformed line fails the query.
     """
+    from tidemark.sinks import commits
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if commits.committed_attempt(spark, records_path, batch_id) is not None:
+            return  # replayed batch, already written
+        attempt = commits.new_attempt()
         batch.persist()
         parsed = parse_strict(batch, value) if strict else parse_valid(batch, value)
-        parsed.write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")
+        parsed.write.parquet(commits.attempt_path(records_path, batch_id, attempt))
         if not strict:
-            malformed(batch, value).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            malformed(batch, value).write.parquet(commits.attempt_path(quarantine_path, batch_id, attempt))
+            commits.commit(spark, quarantine_path, batch_id, attempt)
+        commits.commit(spark, records_path, batch_id, attempt)
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -21,5 +21,5 @@ def read_text_lines(spark: SparkSession, folder: str, streaming: bool = False,
 
 
 def write_text_lines(df: DataFrame, folder: str, column: str = "value", files: int = 4) -> None:
-    """Write one line per row into ``files`` UTF-8 text files."""
-    df.select(column).repartition(files).write.mode("overwrite").text(folder)
+    """Write one line per row into ``files`` UTF-8 text files in a new ``folder``."""
+    df.select(column).repartition(files).write.text(folder)

@@ -13,9 +13,11 @@ drops. This job keeps the per-row rule on a stream:
 * A window is emitted once, in the batch whose rows close it. Emitted rows
   go to ``<output>/batch_id=<n>``.
 
-Every write is keyed by the batch id and overwrites the same path when a
-batch is replayed after a failure. With Spark's checkpoint, a restart
-therefore neither loses nor repeats rows. The carried table holds open
+Every write of a batch goes to a fresh attempt folder and the batch is
+committed with one marker at the end (:mod:`tidemark.sinks.commits`). A
+replayed batch that was committed is skipped, and the next batch reads the
+committed attempt of the one before. With Spark's checkpoint, a restart
+therefore neither loses nor repeats rows, and nothing is overwritten. The carried table holds open
 windows only, so its size follows the event rate times the window length,
 not the stream's history.
 
@@ -34,6 +36,7 @@ from pyspark.errors import AnalysisException
 
 from tidemark.functions.time import duration_us
 from tidemark.operators.event_time import on_time_pairs
+from tidemark.sinks import commits
 
 
 @dataclass
@@ -66,23 +69,24 @@ class WindowedStreamJob:
 
     # ------------------------------------------------------------ per batch
 
-    def _paths(self, batch_id: int) -> tuple[str, str, str]:
-        return (f"{self._output}/batch_id={batch_id}", f"{self._state}/open/batch_id={batch_id}",
-                f"{self._state}/clock/batch_id={batch_id}")
-
     def _previous(self, spark: SparkSession, batch_id: int):
         if batch_id == 0:
             return None, None
-        _, open_path, clock_path = self._paths(batch_id - 1)
-        prior_max = spark.read.parquet(clock_path).first()["max_us"]
-        return spark.read.parquet(open_path), prior_max
+        attempt = commits.committed_attempt(spark, self._state, batch_id - 1)
+        if attempt is None:
+            raise RuntimeError(f"batch {batch_id - 1} has no committed window state")
+        base = commits.attempt_path(self._state, batch_id - 1, attempt)
+        return spark.read.parquet(f"{base}/open"), spark.read.parquet(f"{base}/clock").first()["max_us"]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out_path, open_path, clock_path = self._paths(batch_id)
+        if commits.committed_attempt(spark, self._state, batch_id) is not None:
+            return  # replayed batch, already written
+        attempt = commits.new_attempt()
+        state_path = commits.attempt_path(self._state, batch_id, attempt)
         rows = self.prepare(batch).persist()
         if self.side_output is not None:
-            self.side_output(batch).write.mode("overwrite").parquet(f"{self._output}_side/batch_id={batch_id}")
+            self.side_output(batch).write.parquet(commits.attempt_path(f"{self._output}_side", batch_id, attempt))
         carried, prior_max = self._previous(spark, batch_id)
         pairs = on_time_pairs(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, prior_max)
         fresh = self.partial(pairs)
@@ -95,9 +99,13 @@ class WindowedStreamJob:
             closed_cond = F.lit(False)
         else:
             closed_cond = F.unix_micros("window_end") + F.lit(delay_us) <= F.lit(now)
-        self.finish(merged.where(closed_cond)).write.mode("overwrite").parquet(out_path)
-        merged.where(~closed_cond).write.mode("overwrite").parquet(open_path)
-        spark.createDataFrame([(now,)], "max_us bigint").write.mode("overwrite").parquet(clock_path)
+        self.finish(merged.where(closed_cond)).write.parquet(commits.attempt_path(self._output, batch_id, attempt))
+        merged.where(~closed_cond).write.parquet(f"{state_path}/open")
+        spark.createDataFrame([(now,)], "max_us bigint").write.parquet(f"{state_path}/clock")
+        commits.commit(spark, self._output, batch_id, attempt)
+        if self.side_output is not None:
+            commits.commit(spark, f"{self._output}_side", batch_id, attempt)
+        commits.commit(spark, self._state, batch_id, attempt)
         merged.unpersist()
         rows.unpersist()
 
@@ -117,15 +125,20 @@ class WindowedStreamJob:
         return writer.start()
 
     def flush(self, spark: SparkSession) -> None:
-        """End of input: emit every window still open after the last batch."""
+        """End of input: emit every window still open after the last committed batch."""
         try:
-            clocks = spark.read.parquet(f"{self._state}/clock")
+            done = spark.read.parquet(f"{self._state}/{commits.MARKERS}")
         except AnalysisException:
             return  # no batch has run, so nothing is open
-        last = clocks.agg(F.max("batch_id")).first()[0]
-        _, open_path, _ = self._paths(last)
-        remaining = spark.read.parquet(open_path)
-        self.finish(remaining).write.mode("overwrite").parquet(f"{self._output}/batch_id={last + 1}")
+        last = done.agg(F.max("batch_id")).first()[0]
+        final = last + 1
+        if commits.committed_attempt(spark, self._output, final) is not None:
+            return
+        attempt = commits.committed_attempt(spark, self._state, last)
+        remaining = spark.read.parquet(f"{commits.attempt_path(self._state, last, attempt)}/open")
+        mine = commits.new_attempt()
+        self.finish(remaining).write.parquet(commits.attempt_path(self._output, final, mine))
+        commits.commit(spark, self._output, final, mine)
 
     def run_to_end(self, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
         """Process everything available, close all windows and return the emitted rows."""
@@ -133,7 +146,7 @@ class WindowedStreamJob:
         query = self.start(stream, output, checkpoint, available_now=True)
         query.awaitTermination()
         self.flush(spark)
-        return spark.read.parquet(self._output).drop("batch_id")
+        return commits.read_committed(spark, self._output).drop("batch_id")
 
 
 # ------------------------------------------------------------ common aggregates
