@@ -203,3 +203,25 @@ def test_stream_running_counts_and_watermark_trace(spark, scratch):
     marks = {r["seq"]: r["watermark"] for r in batches.read_batches(spark, f"{scratch}/trace").collect()}
     assert marks[0] is None
     assert [marks[s] for s in range(1, 6)] == [utc(4999), utc(4999), utc(8999), utc(8999), utc(11999)]
+
+
+def test_stream_running_earliest_and_url_sets_equal_batch(spark, small_dir, scratch):
+    from tidemark.plans import running
+    from tidemark.streaming import processors
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    c = spark.read.parquet(f"{small_dir}/click_stream.parquet")
+    mid = c.selectExpr("percentile_approx(seq, 0.5)").first()[0]
+    _drop_file(spark, src, c.where(F.col("seq") <= mid).collect(), 0)
+    _drop_file(spark, src, c.where(F.col("seq") > mid).collect(), 1)
+    early = processors.running_earliest(_stream(spark, src))
+    batches.write_batches(early, f"{scratch}/e", f"{scratch}/ck1", "append").awaitTermination()
+    sets = processors.running_url_sets(_stream(spark, src))
+    batches.write_batches(sets, f"{scratch}/s", f"{scratch}/ck2", "append").awaitTermination()
+    key = lambda df, cols: sorted(tuple(r[x] for x in cols) for r in df.collect())
+    e_cols = ["seq", "user_id", "earliest_seq", "earliest_url", "earliest_ts"]
+    assert key(batches.read_batches(spark, f"{scratch}/e"), e_cols) == key(
+        running.earliest_click_running(spark, small_dir), e_cols)
+    s_cols = ["seq", "user_id", "url", "is_new", "url_count"]
+    assert key(batches.read_batches(spark, f"{scratch}/s"), s_cols) == key(running.running_url_set(spark, small_dir), s_cols)

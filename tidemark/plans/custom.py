@@ -173,7 +173,8 @@ def custom_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = job_dir(spark, "custom_keyed_process")
     lines = read_table_stream(spark, data_dir, "behavior_lines").select("seq", "value")
-    rec = behavior_source.parse_valid(lines).select("seq", "user_id", "ts").withWatermark("ts", "1 second")
+    rec = (behavior_source.parse_valid(lines).withWatermark("ts", "1 second")
+           .select("seq", "user_id", "ts", F.unix_millis("ts").alias("ts_ms")))
     processors.use_rocksdb(spark)
     out = rec.groupBy("user_id").transformWithState(processors.MidnightCounter(2), processors.DAILY_SCHEMA,
                                                     "Append", "EventTime")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,7 +70,7 @@ class FollowUpAlerts(StatefulProcessor):
 class MidnightCounter(StatefulProcessor):
     """Per user: count events until an event-time timer at the next UTC midnight fires,
     report counts above ``threshold``, then reset. Spark fires the timer when its
-    watermark passes midnight."""
+    watermark passes midnight. Input rows carry ``seq`` and ``ts_ms`` (epoch ms)."""
 
     DAY_MS = 86_400_000
 
@@ -86,8 +87,7 @@ class MidnightCounter(StatefulProcessor):
         for r in sorted(rows, key=lambda r: r["seq"]):
             cnt += 1
             if timer is None:
-                ms = int(r["ts"].timestamp() * 1000)
-                timer, first = (ms // self.DAY_MS + 1) * self.DAY_MS, r["seq"]
+                timer, first = (r["ts_ms"] // self.DAY_MS + 1) * self.DAY_MS, r["seq"]
                 self.handle.registerTimer(timer)
         self.state.update((cnt, timer, first))
         return iter(())
@@ -145,3 +145,64 @@ def running_counts(stream: DataFrame, key: str, order: str = "seq") -> DataFrame
     key_type = stream.schema[key].dataType.simpleString()
     return keyed_process(stream.select(key, order), key, RunningCounter(order),
                          f"{order} {order_type}, key {key_type}, cnt bigint").withColumnRenamed("key", key)
+
+
+class RunningEarliest(StatefulProcessor):
+    """Per user: after every click, the click with the smallest event time so far
+    (the smaller seq on equal times). State is the one earliest click."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.best = handle.getValueState("earliest", "ts_us long, seq long, url string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        best = self.best.get()
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            if best is None or (r["ts_us"], r["seq"]) < (best[0], best[1]):
+                best = (r["ts_us"], r["seq"], r["url"])
+            yield Row(seq=r["seq"], user_id=key[0], earliest_seq=best[1], earliest_url=best[2], earliest_us=best[0])
+        if best is not None:
+            self.best.update(best)
+
+    def close(self) -> None:
+        pass
+
+
+class RunningUrlSet(StatefulProcessor):
+    """Per user: after every click, whether its URL is new for the user and the set's size.
+    The set lives in map state, one entry per visited URL."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.urls = handle.getMapState("urls", "url string", "first_seq long")
+        self.size = handle.getValueState("size", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        current = self.size.get()
+        n = current[0] if current is not None else 0
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            new = not self.urls.containsKey((r["url"],))
+            if new:
+                self.urls.updateValue((r["url"],), (r["seq"],))
+                n += 1
+            yield Row(seq=r["seq"], user_id=key[0], url=r["url"], is_new=new, url_count=n)
+        self.size.update((n,))
+
+    def close(self) -> None:
+        pass
+
+
+EARLIEST_SCHEMA = "seq bigint, user_id string, earliest_seq bigint, earliest_url string, earliest_us bigint"
+URL_SET_SCHEMA = "seq bigint, user_id string, url string, is_new boolean, url_count bigint"
+
+
+def running_earliest(stream: DataFrame) -> DataFrame:
+    """Clicks with non-null users -> the user's earliest click after every click."""
+    rows = stream.where("user_id IS NOT NULL").select("user_id", "seq", "url", F.unix_micros("ts").alias("ts_us"))
+    out = keyed_process(rows, "user_id", RunningEarliest(), EARLIEST_SCHEMA)
+    return out.select("seq", "user_id", "earliest_seq", "earliest_url",
+                      F.timestamp_micros("earliest_us").alias("earliest_ts"))
+
+
+def running_url_sets(stream: DataFrame) -> DataFrame:
+    """Clicks with non-null users and URLs -> first-visit flag and URL-set size after every click."""
+    rows = stream.where("user_id IS NOT NULL AND url IS NOT NULL").select("user_id", "seq", "url")
+    return keyed_process(rows, "user_id", RunningUrlSet(), URL_SET_SCHEMA)
