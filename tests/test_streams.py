@@ -225,3 +225,41 @@ def test_stream_running_earliest_and_url_sets_equal_batch(spark, small_dir, scra
         running.earliest_click_running(spark, small_dir), e_cols)
     s_cols = ["seq", "user_id", "url", "is_new", "url_count"]
     assert key(batches.read_batches(spark, f"{scratch}/s"), s_cols) == key(running.running_url_set(spark, small_dir), s_cols)
+
+
+def test_timer_report_stream_equals_replay_with_restart(spark, small_dir, scratch):
+    from tests.test_without_sql import brute_force_timers, spark_timers
+    from tidemark.plans.inputs import behavior_records
+    from tidemark.sources import behavior as source
+    from tidemark.streaming import timers as timer_stream
+
+    src, out, ckpt = f"{scratch}/lines", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(src)
+    lines = spark.read.parquet(f"{small_dir}/behavior_lines.parquet")
+    cuts = list(lines.selectExpr("percentile_approx(seq, array(0.3, 0.6))").first()[0])
+    edges = [None, *cuts, None]
+    schema = "seq bigint, value string"
+
+    def drop(i):
+        part = lines
+        if edges[i] is not None:
+            part = part.where(F.col("seq") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("seq") <= edges[i + 1])
+        path = f"{src}/part-{i}"
+        spark.createDataFrame(part.collect(), schema).coalesce(1).write.parquet(path)
+        stamp = time.time() - 1000 + i
+        for root, _, names in os.walk(path):
+            for n in names:
+                os.utime(os.path.join(root, n), (stamp, stamp))
+
+    records = lambda: source.parse_valid(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                                         .option("recursiveFileLookup", "true").parquet(src))
+    drop(0)
+    timer_stream.start(records(), out, ckpt).awaitTermination()
+    drop(1)
+    drop(2)
+    timer_stream.start(records(), out, ckpt).awaitTermination()
+    timer_stream.flush(spark, out, ckpt)
+    expected = brute_force_timers(behavior_records(spark, small_dir).toPandas())
+    assert spark_timers(timer_stream.read_reports(spark, out)) == expected

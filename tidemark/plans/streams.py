@@ -155,3 +155,15 @@ def micro_batch_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("cnt")))
     batches.write_batches(counts, f"{base}/output", f"{base}/checkpoint", "update").awaitTermination()
     return batches.read_batches(spark, f"{base}/output")
+
+
+def frequent_users_timer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The midnight-timer report over the behaviour log read as a stream, with per-user state
+    carried between micro-batches; at the end of the input every pending timer fires."""
+    from tidemark.streaming import timers as timer_stream
+
+    base = job_dir(spark, "frequent_users_timer")
+    records = behavior_source.parse_valid(_behavior_stream(spark, data_dir))
+    timer_stream.start(records, f"{base}/output", f"{base}/checkpoint", FREQUENT_THRESHOLD).awaitTermination()
+    timer_stream.flush(spark, f"{base}/output", f"{base}/checkpoint", FREQUENT_THRESHOLD)
+    return timer_stream.read_reports(spark, f"{base}/output")
