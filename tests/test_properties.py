@@ -42,10 +42,11 @@ def test_sessions_across_hour_buckets(spark):
     events += [("b", HOUR_MS - 2_500), ("b", HOUR_MS + 2_500), ("b", 2 * HOUR_MS - 1), ("b", 2 * HOUR_MS + 5_000)]
     events += [("a", 5 * HOUR_MS), ("a", 5 * HOUR_MS)]
     df = spark.createDataFrame([(u, _ms(t)) for u, t in events], "user_id string, ts timestamp")
-    got = sorted((r["user_id"], r["session_start"], r["session_end"], r["cnt"])
-                 for r in windows.session_counts(df, "ts", "user_id", "5 seconds").collect())
     want = [(u, _ms(s), _ms(e), n) for u, s, e, n in _brute_sessions(events, 5_000)]
-    assert got == want
+    for per_bucket in (None, 1, 7, 100):
+        got = sorted((r["user_id"], r["session_start"], r["session_end"], r["cnt"]) for r in
+                     windows.session_counts(df, "ts", "user_id", "5 seconds", rows_per_bucket=per_bucket).collect())
+        assert got == want
 
 
 @settings(max_examples=8, deadline=None)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import duration_us
+from tidemark.operators import scan
 
 WINDOW_COLUMNS = ["window_start", "window_end"]
 
@@ -167,24 +168,23 @@ def window_approx_distinct(df: DataFrame, ts: str, value: str, size: str, slide:
     )
 
 
-def session_counts(df: DataFrame, ts: str, key: str, gap: str, seq: str | None = None) -> DataFrame:
+def session_counts(df: DataFrame, ts: str, key: str, gap: str, seq: str | None = None,
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """Rows per key and session; a session ends after a gap longer than ``gap``.
 
     Clicks exactly ``gap`` apart stay in one session. ``session_end`` is the
     last event time plus the gap.
 
-    The work is split so that no key is handled by one task alone: rows are
-    cut into time buckets (a session never spans a bucket edge without a
-    row on each side within ``gap``), sessions are found per (key, bucket),
-    and only the first and last session of each bucket, at most two per
-    (key, bucket), are stitched together across bucket edges.
+    The work is split so that no key is handled by one task alone: event
+    time is cut into equal-width buckets sized by the row count, sessions are
+    found per (key, bucket), and only the first and last session of each
+    bucket, at most two per (key, bucket), are stitched together across
+    bucket edges. Any bucket width gives the same sessions.
     """
     gap_us = duration_us(gap)
-    bucket_us = max(gap_us * 720, 3600 * 1_000_000)
-    us = F.unix_micros(F.col(ts))
-    rows = df.select(F.col(key).alias("_k"), us.alias("_us")).withColumn(
-        "_b", F.floor(F.col("_us") / F.lit(bucket_us))
-    )
+    rows = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_us"))
+    rows = scan.with_buckets(rows, "_us", rows_per_bucket or scan.DEFAULT_ROWS_PER_BUCKET).withColumnRenamed(
+        scan.BUCKET, "_b")
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_us")
     flagged = rows.withColumn(
         "_new", F.coalesce((F.col("_us") - F.lag("_us").over(in_bucket)) > F.lit(gap_us), F.lit(True)).cast("int")

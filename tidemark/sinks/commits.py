@@ -60,5 +60,5 @@ def read_committed(spark: SparkSession, root: str, schema: str | None = None) ->
         if schema is None:
             raise AnalysisException(f"no committed output under {root}")
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    picked = F.broadcast(markers.select("batch_id", "attempt"))
+    picked = markers.select("batch_id", "attempt")
     return data.join(picked, ["batch_id", "attempt"], "left_semi").drop("attempt")
