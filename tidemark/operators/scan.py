@@ -45,9 +45,20 @@ def with_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_R
     bucket itself is integer arithmetic on the row, so it is the same on
     every recomputation.
     """
-    spark = df.sparkSession
+    return with_buckets_counted(df, order_col, rows_per_bucket, min_buckets, max_buckets)[0]
+
+
+def with_buckets_counted(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                         min_buckets: int | None = None, max_buckets: int = MAX_BUCKETS) -> tuple[DataFrame, int]:
+    """:func:`with_buckets`, also returning the row count it measured."""
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi, count = stats["lo"], stats["hi"], stats["n"]
+    return _bucketed(df, order_col, lo, hi, count, rows_per_bucket, min_buckets, max_buckets), count
+
+
+def _bucketed(df: DataFrame, order_col: str, lo, hi, count: int, rows_per_bucket: int, min_buckets: int | None,
+              max_buckets: int) -> DataFrame:
+    spark = df.sparkSession
     if lo is None:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
     floor = min_buckets if min_buckets is not None else shuffle_partitions(spark)
