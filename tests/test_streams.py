@@ -263,3 +263,64 @@ def test_timer_report_stream_equals_replay_with_restart(spark, small_dir, scratc
     timer_stream.flush(spark, out, ckpt)
     expected = brute_force_timers(behavior_records(spark, small_dir).toPandas())
     assert spark_timers(timer_stream.read_reports(spark, out)) == expected
+
+
+def test_live_generator_emits_seeded_clicks(spark, scratch):
+    from tidemark.sources import generator
+
+    stream = generator.click_stream_generator(spark, seed=3, rows_per_second=5)
+    query = batches.write_batches(stream, f"{scratch}/gen", f"{scratch}/ck", "append", available_now=False,
+                                  processing_time="1 second")
+    from pyspark.errors import AnalysisException
+
+    rows = []
+    try:
+        deadline = time.time() + 30
+        while time.time() < deadline and len(rows) < 5:
+            query.awaitTermination(2)
+            try:
+                rows = batches.read_batches(spark, f"{scratch}/gen").collect()
+            except AnalysisException:
+                rows = []  # no batch committed yet
+    finally:
+        query.stop()
+    rows = batches.read_batches(spark, f"{scratch}/gen").collect()
+    assert rows
+    assert {r["user_id"] for r in rows} <= set(generator.USERS)
+    assert {r["url"] for r in rows} <= set(generator.URLS)
+    assert len({r["seq"] for r in rows}) == len(rows)
+
+
+def test_follow_up_alerts_fire_once_per_click(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from tidemark.streaming import processors
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    _drop_file(spark, src, [_click(0, "tom", 0), _click(1, "tom", 1), _click(2, "ann", 2)], 0)
+    stream = _stream(spark, src).select("user_id", "seq")
+    alerts = processors.keyed_process(stream, "user_id", processors.FollowUpAlerts(2_000), processors.ALERT_SCHEMA,
+                                      time_mode="ProcessingTime")
+    query = batches.write_batches(alerts, f"{scratch}/out", f"{scratch}/ck", "append", available_now=False,
+                                  processing_time="1 second")
+    try:
+        deadline = time.time() + 40
+        while time.time() < deadline:
+            query.awaitTermination(2)
+            try:
+                kinds = [r["kind"] for r in batches.read_batches(spark, f"{scratch}/out").collect()]
+            except AnalysisException:
+                continue  # no batch committed yet
+            if kinds.count("fired") >= 3:
+                break
+    finally:
+        query.stop()
+    rows = batches.read_batches(spark, f"{scratch}/out").collect()
+    by_user = {}
+    for r in rows:
+        by_user.setdefault((r["user_id"], r["kind"]), []).append(r["at"])
+    assert len(by_user[("tom", "arrived")]) == 2 and len(by_user[("tom", "fired")]) == 2
+    assert len(by_user[("ann", "arrived")]) == 1 and len(by_user[("ann", "fired")]) == 1
+    gap = (min(by_user[("ann", "fired")]) - min(by_user[("ann", "arrived")])).total_seconds()
+    assert gap == 2.0
