@@ -131,14 +131,17 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_item_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per item in every 60-minute window sliding by 5 minutes."""
     return item_view_counts(behavior_records(spark, data_dir))
 
 
 def frequent_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more than two behaviour records on a UTC calendar day, with the day and the count."""
     return frequent_user_days(behavior_records(spark, data_dir)).select("day", "user_id", "cnt")
 
 
 def frequent_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One printable line per frequent user and day: ``Frequent User: <user> visit Count: <n>``."""
     days = frequent_user_days(behavior_records(spark, data_dir))
     return days.select(
         "day", "user_id",
@@ -148,11 +151,13 @@ def frequent_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid record, the first UTC midnight strictly after its event time (the report's timer time)."""
     rec = behavior_records(spark, data_dir)
     return rec.select("seq", "ts", next_midnight_expr("ts").alias("next_midnight"))
 
 
 def format_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid record as one labelled line of text, with its event time in epoch ms."""
     rec = behavior_records(spark, data_dir)
     return rec.select("seq", behavior_record_line().alias("line"))
 

@@ -206,11 +206,13 @@ def total_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earliest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the click with the smallest event time; on equal times the first to arrive."""
     c = with_user(clicks(spark, data_dir))
     return aggregates.earliest_per_key(c, "user_id", "ts", "seq", ["seq", "url", "ts"])
 
 
 def distinct_urls_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted set of distinct URLs each user visited, and its size."""
     c = with_url(with_user(clicks(spark, data_dir)))
     return aggregates.distinct_values_per_key(c, "user_id", "url", "urls", "url_count")
 
@@ -222,10 +224,12 @@ def approx_distinct_urls_per_user(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_user_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single user with most clicks; ties go to the user whose last click arrived last."""
     return aggregates.leader_by_count(with_user(clicks(spark, data_dir)), "user_id", "seq")
 
 
 def top_user_by_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user who visited most distinct URLs, with that sorted set; ties to the latest click."""
     c = with_url(with_user(clicks(spark, data_dir)))
     return aggregates.leader_by_distinct(c, "user_id", "url", "seq")
 
@@ -236,6 +240,7 @@ def tumbling_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_user_clicks_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One printable line per user and 10-second window with its last-arrived event time and count."""
     t = tumbling_user_counts(clicks(spark, data_dir))
     return t.select(
         "window_start", "user_id",
@@ -245,16 +250,19 @@ def tumbling_user_clicks_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def tumbling_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct URLs over all users per 10-second window."""
     c = with_url(clicks(spark, data_dir)).select("url", "ts")
     return windows.window_distinct_count(c, "ts", "url", TUMBLING)
 
 
 def sliding_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per user in every 60-second window sliding by 5 seconds."""
     c = with_user(clicks(spark, data_dir)).select("user_id", "ts")
     return windows.window_counts(c, "ts", ["user_id"], SLIDING_SIZE, SLIDING_SLIDE)
 
 
 def sliding_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct URLs over all users per 60-second window sliding by 5 seconds."""
     c = with_url(clicks(spark, data_dir)).select("url", "ts")
     return windows.window_distinct_count(c, "ts", "url", SLIDING_SIZE, SLIDING_SLIDE)
 
@@ -266,34 +274,41 @@ def approx_sliding_distinct_urls(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sliding_url_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per URL in every 60-second window sliding by 5 seconds."""
     return url_view_counts(clicks(spark, data_dir))
 
 
 def session_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per user session; a session ends after more than 5 seconds without a click."""
     c = with_user(clicks(spark, data_dir)).select("user_id", "ts")
     return windows.session_counts(c, "ts", "user_id", SESSION_GAP)
 
 
 def top_urls_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 URLs by clicks per 60-second window sliding by 5 seconds, one row per rank."""
     return top_urls_ranking(clicks(spark, data_dir))
 
 
 def top_urls_window_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same top 5 URLs, as one ordered list of (url, cnt) per window."""
     return ranking.ranking_lists(top_urls_ranking(clicks(spark, data_dir)), "url").select(
         "window_start", "window_end", "top"
     )
 
 
 def top_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One printable report per sliding window listing its top 5 URLs."""
     lists = ranking.ranking_lists(top_urls_ranking(clicks(spark, data_dir)), "url")
     return ranking.ranking_reports(lists, "url", "Url")
 
 
 def format_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click's event time as UTC text, milliseconds with trailing zeros trimmed."""
     return clicks(spark, data_dir).select("seq", format_instant("ts").alias("ts_text"))
 
 
 def format_click_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click as one labelled line of text, with null fields written as ``null``."""
     return clicks(spark, data_dir).select("seq", click_record_line().alias("line"))
 
 

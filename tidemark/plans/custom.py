@@ -61,6 +61,7 @@ def followup_alerts(c: DataFrame, delay_ms: int = FOLLOW_UP_MS) -> DataFrame:
 
 
 def click_followup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click's arrival notice and its follow-up 10 seconds of wall clock later, as rows and text."""
     return followup_alerts(clicks(spark, data_dir))
 
 

@@ -37,6 +37,7 @@ SELECT 'Source 2: ' || seq AS label FROM app_clicks
 
 
 def adult_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People aged 18 or more (unknown ages are dropped)."""
     return transforms.filter_min(people(spark, data_dir), "age", ADULT_AGE).select("seq", "name", "age")
 
 
@@ -57,10 +58,12 @@ def tag_adults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exact ``red`` twice and each exact ``white`` three times, numbered; other values drop out."""
     return transforms.repeat_by_value(color_words(spark, data_dir).select("seq", "value"), "value", COLOR_COPIES)
 
 
 def upper_case_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each colour word upper-cased by full Unicode rules ('weiß' becomes 'WEISS')."""
     return color_words(spark, data_dir).select("seq", to_upper("value").alias("value_upper"))
 
 
@@ -78,6 +81,7 @@ def label_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_click_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web and app clicks in one output of the same type, tagged with their feed."""
     cols = ["seq", "url", "user_id", "ts"]
     web = clicks(spark, data_dir).select(F.lit("web").alias("source"), *cols)
     app = app_clicks(spark, data_dir).select(F.lit("app").alias("source"), *cols)

@@ -46,16 +46,19 @@ def tumbling_user_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def tumbling_distinct_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct URLs per 10-second window on a stream, no allowed disorder, late clicks dropped."""
     job = windowed.distinct_job(TUMBLING, None, 0, "url", keep=F.col("url").isNotNull())
     return _run(spark, "tumbling_distinct_urls_stream", job, _clicks_stream(spark, data_dir))
 
 
 def sliding_user_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per user per sliding minute on a stream with 1 s of allowed disorder."""
     job = windowed.count_job(SLIDING_SIZE, SLIDING_SLIDE, "1 second", ["user_id"], keep=F.col("user_id").isNotNull())
     return _run(spark, "sliding_user_clicks_stream", job, _clicks_stream(spark, data_dir))
 
 
 def sliding_distinct_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct URLs per sliding minute on a stream, no allowed disorder."""
     job = windowed.distinct_job(SLIDING_SIZE, SLIDING_SLIDE, 0, "url", keep=F.col("url").isNotNull())
     return _run(spark, "sliding_distinct_urls_stream", job, _clicks_stream(spark, data_dir))
 
