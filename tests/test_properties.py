@@ -82,3 +82,26 @@ def test_sliding_counts_sum_to_twelve_per_row(spark, times):
     plain = windows.window_counts(df, "ts", ["k"], "60 seconds", "5 seconds", cnt="cnt")
     via_expand = df.groupBy(F.window("ts", "60 seconds", "5 seconds"), "k").count()
     assert plain.count() == via_expand.count()
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(0, 120_000), min_size=1, max_size=50), st.sampled_from([0, 1_000, 7_000]),
+       st.one_of(st.none(), st.integers(0, 60_000)))
+def test_on_time_pairs_equal_per_row_replay(spark, times, delay_ms, prior_ms):
+    from tidemark.operators.event_time import on_time_pairs
+
+    rows = [(i, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame([(i, _ms(t)) for i, t in rows], "seq bigint, ts timestamp")
+    prior_us = None if prior_ms is None else prior_ms * 1000
+    got = sorted((r["seq"], int((r["window_end"] - dt.datetime(1970, 1, 1)).total_seconds() * 1000))
+                 for r in on_time_pairs(df, "ts", "seq", "10 seconds", "5 seconds", delay_ms * 1000,
+                                        prior_max_us=prior_us).collect())
+    want, top = [], prior_ms
+    for seq, t in rows:
+        mark = None if top is None else top - delay_ms - 1
+        for k in range(2):
+            end = (t // 5_000 + 1 + k) * 5_000
+            if mark is None or mark < end - 1:
+                want.append((seq, end))
+        top = t if top is None else max(top, t)
+    assert got == sorted(want)
