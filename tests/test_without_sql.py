@@ -160,3 +160,26 @@ def test_flat_map_and_filter(spark, scratch):
     assert segs == [(0, 0, "product"), (0, 1, "12"), (2, 0, "cart")]
     kept = [(r["seq"], r["depth"]) for r in custom_jobs.custom_map_filter(spark, scratch).collect()]
     assert kept == [(0, 2)]
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 30])
+def test_associative_reduce_equals_plain_fold(spark, small_dir, buckets):
+    from tidemark.plans import custom as jobs
+
+    c = clicks.clicks(spark, small_dir).where("user_id IS NOT NULL").select("seq", "user_id", "url")
+    want = {}
+    last = {}
+    for r in sorted(c.collect(), key=lambda r: r["seq"]):
+        u = r["user_id"]
+        n = want.get(("n", u), 0) + (1 if u in last and last[u] != r["url"] else 0)
+        want[("n", u)] = n
+        want[r["seq"]] = n
+        last[u] = r["url"]
+    running = custom.reduce_per_key(c, "user_id", "seq", jobs._url_run, jobs._join_runs, lambda a: (a[2],),
+                                    "url_changes bigint", min_buckets=buckets)
+    assert {r["seq"]: r["url_changes"] for r in running.collect()} == {k: v for k, v in want.items()
+                                                                        if not isinstance(k, tuple)}
+    final = custom.reduce_per_key(c, "user_id", "seq", jobs._url_run, jobs._join_runs, lambda a: (a[2],),
+                                  "url_changes bigint", running=False, min_buckets=buckets)
+    assert {r["user_id"]: r["url_changes"] for r in final.collect()} == {k[1]: v for k, v in want.items()
+                                                                          if isinstance(k, tuple)}

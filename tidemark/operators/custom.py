@@ -9,6 +9,8 @@ pandas frames, never row by row through Spark's row-at-a-time UDF path.
 * :func:`flat_map` -- zero or more output rows per input row.
 * :func:`fold_per_key` -- a binary fold over each key's rows in arrival
   order, emitting the running value after every row or the final value.
+* :func:`reduce_per_key` -- the same for an associative reduction, split
+  over ranges of the order column so a heavy key spreads over tasks.
 * :func:`aggregate_per_key` -- an accumulator with separate input, state
   and output types. Partial accumulators are built in every input
   partition and only they are shuffled and merged, so a heavy key costs
@@ -237,3 +239,90 @@ def map_with_hooks(df: DataFrame, setup: Callable[[int], Any], fn: Callable[[Any
 def with_task_index(df: DataFrame) -> DataFrame:
     """The task (partition) index of every row, from a built-in expression."""
     return df.withColumn("task_index", F.spark_partition_id())
+
+
+def reduce_per_key(df: DataFrame, key: str, order: str, lift: Callable[[dict], Any],
+                   combine: Callable[[Any, Any], Any], result: Callable[[Any], tuple], schema: str,
+                   running: bool = True, rows_per_bucket: int | None = None,
+                   min_buckets: int | None = None) -> DataFrame:
+    """An ordered reduction per key with an associative ``combine`` (earlier value on the left).
+
+    ``lift(row)`` makes a value from one row; the value after a row is
+    ``combine`` of all earlier values of the key and the row's own, in
+    ``order``. Because ``combine`` is associative, the work splits like the
+    bucketed scan: every (key, range of ``order``) segment is reduced on
+    its own, each key's segment totals are combined into prefixes (one row
+    per segment), and every segment is replayed from its prefix. No task
+    handles all rows of a heavy key. Output columns are ``key``, with
+    ``running`` also ``order``, then ``result(value)`` as ``schema``.
+    """
+    from tidemark.operators import scan
+
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    key_type = df.schema[key].dataType.simpleString()
+    order_type = df.schema[order].dataType.simpleString()
+    b = scan.with_buckets(df, order, rows_per_bucket or scan.DEFAULT_ROWS_PER_BUCKET, min_buckets)
+    parts = scan.shuffle_partitions(df.sparkSession)
+
+    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc, out = None, None, []
+        for pdf in batches:
+            for rec in _records(pdf):
+                cell = (rec[key], rec[scan.BUCKET])
+                value = lift(rec)
+                if cell != current:
+                    if current is not None:
+                        out.append((*current, pickle.dumps(acc)))
+                    current, acc = cell, value
+                else:
+                    acc = combine(acc, value)
+            if out:
+                yield pd.DataFrame(out, columns=[key, scan.BUCKET, "_total"])
+                out = []
+        if current is not None:
+            yield pd.DataFrame([(*current, pickle.dumps(acc))], columns=[key, scan.BUCKET, "_total"])
+
+    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc, out, finals = None, None, [], []
+        for pdf in batches:
+            for k, bucket, blob in zip(pdf[key].tolist(), pdf[scan.BUCKET].tolist(), pdf["_total"].tolist()):
+                if k != current:
+                    if current is not None:
+                        finals.append((current, *result(acc)))
+                    current, acc = k, None
+                out.append((k, bucket, None if acc is None else pickle.dumps(acc)))
+                value = pickle.loads(blob)
+                acc = value if acc is None else combine(acc, value)
+            if running:
+                if out:
+                    yield pd.DataFrame(out, columns=[key, scan.BUCKET, "_prefix"])
+            elif finals:
+                yield pd.DataFrame(finals, columns=[key, *names])
+            out, finals = [], []
+        if not running and current is not None:
+            yield pd.DataFrame([(current, *result(acc))], columns=[key, *names])
+
+    cells = (b.repartition(parts, key, scan.BUCKET).sortWithinPartitions(key, scan.BUCKET, order)
+             .mapInPandas(totals, f"{key} {key_type}, {scan.BUCKET} long, _total binary"))
+    by_key = cells.repartition(parts, key).sortWithinPartitions(key, scan.BUCKET)
+    if not running:
+        return by_key.mapInPandas(prefixes, f"{key} {key_type}, {schema}")
+    starts = by_key.mapInPandas(prefixes, f"{key} {key_type}, {scan.BUCKET} long, _prefix binary")
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        for pdf in batches:
+            out = []
+            for rec in _records(pdf):
+                cell = (rec[key], rec[scan.BUCKET])
+                if cell != current:
+                    current = cell
+                    acc = None if rec["_prefix"] is None else pickle.loads(rec["_prefix"])
+                value = lift(rec)
+                acc = value if acc is None else combine(acc, value)
+                out.append((rec[key], rec[order], *result(acc)))
+            yield pd.DataFrame(out, columns=[key, order, *names])
+
+    joined = b.join(starts, [key, scan.BUCKET], "left")
+    ordered = joined.repartition(parts, key, scan.BUCKET).sortWithinPartitions(key, scan.BUCKET, order)
+    return ordered.mapInPandas(replay, f"{key} {key_type}, {order} {order_type}, {schema}")

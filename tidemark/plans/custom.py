@@ -121,16 +121,25 @@ def custom_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return custom.flat_map(c, _segments, "seq bigint, position int, segment string")
 
 
-def _url_changes(acc, rec):
-    changes, last = acc
-    return (changes + (1 if last is not None and rec["url"] != last else 0), rec["url"])
+def _url_run(rec):
+    """One click as (first url, last url, changes so far)."""
+    return (rec["url"], rec["url"], 0)
+
+
+def _join_runs(a, b):
+    """Two consecutive stretches of clicks; a change where the first ends on another url than the second starts."""
+    return (a[0], b[1], a[2] + b[2] + (1 if a[1] != b[0] else 0))
 
 
 def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A caller's fold per user in arrival order: how often the user's URL changed so far."""
+    """A caller's reduction per user in arrival order: how often the user's URL changed so far.
+
+    The reduction is associative, so each user's clicks are split over
+    ranges of seq and no task holds all clicks of a heavy user.
+    """
     c = clicks(spark, data_dir).where(F.col("user_id").isNotNull()).select("seq", "user_id", "url")
-    return custom.fold_per_key(c, "user_id", "seq", _url_changes, (0, None), lambda a: (a[0],),
-                               "url_changes bigint", running=True)
+    return custom.reduce_per_key(c, "user_id", "seq", _url_run, _join_runs, lambda a: (a[2],),
+                                 "url_changes bigint", running=True)
 
 
 ACTIVITY = custom.Accumulator(
