@@ -324,3 +324,21 @@ def test_follow_up_alerts_fire_once_per_click(spark, scratch):
     assert len(by_user[("ann", "arrived")]) == 1 and len(by_user[("ann", "fired")]) == 1
     gap = (min(by_user[("ann", "fired")]) - min(by_user[("ann", "arrived")])).total_seconds()
     assert gap == 2.0
+
+
+def test_strict_stream_ingest_fails_on_malformed_line(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from tidemark.sources import behavior as source
+
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    # Made-up log lines; the second is malformed.
+    spark.createDataFrame([(0, "u1,i1,c1,pv,100"), (1, "u1,i1")], "seq bigint, value string").coalesce(1).write.parquet(
+        f"{src}/part-0")
+    stream = spark.readStream.schema("seq bigint, value string").option("recursiveFileLookup", "true").parquet(src)
+    query = source.ingest_stream(stream, f"{scratch}/rec", f"{scratch}/bad", f"{scratch}/ckpt", strict=True)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    assert not os.path.exists(f"{scratch}/rec/_commits")
