@@ -31,11 +31,15 @@ def _markers(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The attempt id committed for ``batch_id``, or None."""
-    markers = _markers(spark, root)
-    if markers is None:
+    """The attempt id committed for ``batch_id``, or None.
+
+    Only that batch's marker folder is read, so the lookup does not grow
+    with the stream's history.
+    """
+    try:
+        row = spark.read.parquet(f"{root}/{MARKERS}/batch_id={batch_id}").select("attempt").first()
+    except AnalysisException:
         return None
-    row = markers.where(F.col("batch_id") == F.lit(batch_id)).select("attempt").first()
     return row["attempt"] if row else None
 
 
