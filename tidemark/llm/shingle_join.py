@@ -6,7 +6,8 @@ all tokens. The join uses several orders at once:
 
 1. Texts are posted under the prefix tokens of the first order; texts in
    one posting list are candidates.
-2. Candidates that share no prefix token under each further order are
+2. Similar texts share not just one but about half of their prefix tokens,
+   and do so under every order. Candidates that fail under any order are
    dropped before anything is verified.
 3. What remains is verified on the whole shingle sets.
 
@@ -15,8 +16,9 @@ so a passage that many documents share seldom reaches a prefix. They differ
 in how they break ties, which makes their filters nearly independent.
 
 Large groups of copies never become all pairs. Texts with equal shingle sets
-are one node from the start. Each posting list first links its members to
-one centre; after that only pairs from different components are compared.
+are one node from the start. Posting lists first link their members to
+common centres, in a few turns with other centres each; after that only pairs
+from different components are compared.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -34,8 +36,9 @@ from tidemark.llm.storage import stored
 from tidemark.llm.textbytes import SHINGLE_WORDS, Bytes, lists, mix, text_chunks
 from tidemark.operators.joins import join_small
 
-SKETCH_BITS = 18
-_SLICE = 1 << 12
+SKETCH_BITS = 20
+STAR_ROUNDS = 3
+_SLICE = 1 << 14
 _SEEDS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)
 
 
@@ -43,35 +46,48 @@ def _slot(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def common_classes(docs: DataFrame, text_col: str, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """How common shingles are: one small class number per sketch slot.
+def _described(docs: DataFrame, width: int) -> DataFrame:
+    """Each row's ``id, n_shingles, node`` (its shingle set's fingerprint), and sketch slices.
 
-    Every task counts its shingles in a fixed number of slots; the counts
-    are summed slice by slice on the executors, and only the finished sketch
-    (one byte per slot) is kept.
+    Every task also counts its shingles in a fixed number of slots and adds
+    the counts as rows with ``slice`` and ``counts`` set.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = Bytes(), np.zeros(1 << SKETCH_BITS, np.int64)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, counts = Bytes(), np.zeros(1 << SKETCH_BITS, np.uint32)
+        names = ["id", "n_shingles", "node", "slice", "counts"]
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                for tokens in hasher.shingles(data, offsets, width):
-                    np.add.at(counts, _slot(tokens), 1)
+            for first, end, data, offsets in text_chunks(batch.column(1)):
+                sets = list(hasher.shingles(data, offsets, width))
+                counts += np.bincount(_slot(np.concatenate(sets)), minlength=len(counts)).astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[first:end], pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([int(_fingerprint(s)) for s in sets], pa.int64()),
+                    pa.nulls(end - first, pa.int32()), pa.nulls(end - first, pa.binary())], names)
         slices = counts.reshape(-1, _SLICE)
+        none = pa.nulls(len(slices), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(slices)), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())],
-            ["slice", "counts"])
+            [none, none, none, pa.array(range(len(slices)), pa.int32()),
+             pa.array([s.tobytes() for s in slices], pa.binary())], names)
+
+    return docs.mapInArrow(describe, "id long, n_shingles long, node long, slice int, counts binary")
+
+
+def _fingerprint(tokens: np.ndarray) -> np.int64:
+    return mix(np.sum(mix(tokens), keepdims=True, dtype=np.uint64) + np.uint64(len(tokens))).view(np.int64)[0]
+
 
+def _common_classes(described: DataFrame) -> np.ndarray:
+    """How common shingles are: one small class number per sketch slot, a megabyte in all."""
     def add(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(_SLICE, np.int64)
         for frame in frames:
             for part in frame["counts"]:
-                total += np.frombuffer(part, np.int64)
+                total += np.frombuffer(part, np.uint32)
         yield pd.DataFrame({"slice": [key[0]], "counts": [total.tobytes()]})
 
-    kind = "slice int, counts binary"
-    rows = docs.select(text_col).mapInArrow(count, kind).groupBy("slice").applyInPandas(add, kind).collect()
+    slices = described.where("slice IS NOT NULL").select("slice", "counts")
     counts = np.zeros((1 << SKETCH_BITS) // _SLICE * _SLICE, np.int64)
-    for row in rows:
+    for row in slices.groupBy("slice").applyInPandas(add, "slice int, counts binary").collect():
         counts[row["slice"] * _SLICE:(row["slice"] + 1) * _SLICE] = np.frombuffer(row["counts"], np.int64)
     return np.minimum(255, 8 * np.log2(1 + counts / max(1.0, counts.mean()))).astype(np.uint8)
 
@@ -86,53 +102,56 @@ def _prefix(tokens: np.ndarray, classes: np.ndarray, order: int, percent: int) -
     return tokens[np.argpartition(rank, size - 1)[:size]]
 
 
-def _described(docs: DataFrame, id_col: str, text_col: str, classes: np.ndarray, percent: int, width: int) -> DataFrame:
-    """Per row: ``id, n_shingles, node`` (the shingle set's fingerprint) and the first order's prefix."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_prefixes(docs: DataFrame, classes: np.ndarray, percent: int, width: int) -> DataFrame:
+    """Per row with shingles: ``node, n`` and its prefix under the first order."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Bytes()
         for batch in batches:
-            for first, end, data, offsets in text_chunks(batch.column(1)):
-                sets = list(hasher.shingles(data, offsets, width))
-                nodes = np.array([np.sum(mix(s), dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
+            for _, _, data, offsets in text_chunks(batch.column(1)):
+                sets = [s for s in hasher.shingles(data, offsets, width) if len(s)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[first:end],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(mix(nodes).view(np.int64)),
-                    lists([_prefix(s, classes, 0, percent).view(np.int64) if len(s) else s.view(np.int64)
-                           for s in sets], pa.int64()),
-                ], ["id", "n_shingles", "node", "prefix"])
+                    pa.array([int(_fingerprint(s)) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
+                    lists([_prefix(s, classes, 0, percent).view(np.int64) for s in sets], pa.int64())],
+                    ["node", "n", "prefix"])
 
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return rows.mapInArrow(describe, "id long, n_shingles long, node long, prefix array<long>")
+    return docs.mapInArrow(build, "node long, n int, prefix array<long>")
 
 
-def _token_sets(docs: DataFrame, classes: np.ndarray, percent: int, width: int) -> DataFrame:
-    """Per node: its whole shingle set and its prefixes under the further orders."""
+def _token_sets(texts: DataFrame, classes: np.ndarray, percent: int, width: int) -> DataFrame:
+    """Per node: the size of its shingle set, the other orders' prefixes and the whole set.
+
+    Half of each hash is enough for a prefix, which only filters.
+    """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Bytes()
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(1)):
                 sets = list(hasher.shingles(data, offsets, width))
-                prefixes = [lists([_prefix(s, classes, order, percent).view(np.int64) for s in sets], pa.int64())
-                            for order in range(1, len(_SEEDS))]
+                prefixes = [lists([np.unique(_prefix(s, classes, order, percent).astype(np.uint32)).view(np.int32)
+                                   for s in sets], pa.int32()) for order in range(1, len(_SEEDS))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:end], *prefixes, lists([s.view(np.int64) for s in sets], pa.int64())],
-                    ["node", "second", "third", "tokens"])
+                    [batch.column(0)[first:end], pa.array([len(s) for s in sets], pa.int32()), *prefixes,
+                     lists([s.view(np.int64) for s in sets], pa.int64())], ["node", "n", "second", "third", "tokens"])
+
+    return texts.mapInArrow(build, "node long, n int, second array<int>, third array<int>, tokens array<long>")
 
-    return docs.mapInArrow(build, "node long, second array<long>, third array<long>, tokens array<long>")
 
+def _side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the candidate pairs ``(a, b)`` whose similarity reaches the threshold."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
-    near = (pairs.join(side("a", "second", "third"), "a").join(side("b", "second", "third"), "b")
-            .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-            .select("a", "b"))
-    both = near.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return both.where(100 * shared >= percent * (F.size("a_tokens") + F.size("b_tokens") - shared)).select("a", "b")
+def _enough(shared: Column, n_a: Column, n_b: Column, rest: Column, percent: int) -> Column:
+    """Whether two sets of ``n_a`` and ``n_b`` tokens with ``shared`` common prefix tokens can be similar.
+
+    Under any one order, common tokens outside the common part of the
+    prefixes all lie behind the prefix of one of the two sets, so there are
+    at most ``rest`` of them: the larger number of tokens behind a prefix.
+    """
+    return (100 + percent) * (shared + rest) >= percent * (n_a + n_b)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -150,33 +169,49 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     never name a component unless all its ids are null. Other columns are
     ignored. Comparison uses 64-bit hashes of shingles.
     """
-    classes = common_classes(docs, text_col, width)
-    rows = stored(_described(docs, id_col, text_col, classes, percent, width), "shingle_rows")
-
-    nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    posted = nodes.select(F.explode("prefix").alias("token"), "node", "n", band.alias("band"))
-    by_token = Window.partitionBy("token").orderBy("band", "node")
-    by_band = Window.partitionBy("token", "band").orderBy("node")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    described = stored(_described(docs, width), "shingle_rows")
+    classes = _common_classes(described)
+    rows = described.where("slice IS NULL").select("id", "n_shingles", "node")
+
+    nodes = _first_prefixes(docs, classes, percent, width).groupBy("node").agg(
+        F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    posted = nodes.select(F.explode("prefix").alias("token"), "node", "n").repartition("token")
+    by_token = Window.partitionBy("token").orderBy("node")
     shared = stored(
-        posted.repartition("token")
-        .withColumn("alone", F.lag("node").over(by_token).isNull() & F.lead("node").over(by_token).isNull())
-        .where("NOT alone").withColumn("centre", F.first("node").over(by_band)).drop("alone"), "shingle_postings")
-
-    wanted = stored(shared.select("node").distinct(), "shingle_nodes")
-    keys = stored(join_small(rows.select("node", "id"), wanted, "node").groupBy("node").agg(F.min("id").alias("id")),
-                  "shingle_keys")
-    texts = join_small(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), keys, "id")
-    sets = stored(_token_sets(texts.select("node", "text"), classes, percent, width), "shingle_sets")
-
-    stars = shared.where("centre <> node").groupBy(F.col("node").alias("b")).agg(F.min("centre").alias("a"))
-    links = stored(_links(stars, sets, percent), "shingle_links")
-    roots = connected_components(links)
-
-    pairs = stored(_between_components(shared, roots, percent), "shingle_pairs")
-    more = stored(_links(pairs, sets, percent), "shingle_links")
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        posted.withColumn("alone", F.lag("node").over(by_token).isNull() & F.lead("node").over(by_token).isNull())
+        .where("NOT alone").drop("alone"), "shingle_postings")
+
+    keys = rows.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        found = stored(keys.join(wanted, "node"), "shingle_nodes")
+        return join_small(docs, found, "id").select("node", "text")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The candidate pairs ``(a, b)`` that pass the other orders' filters and are similar."""
+        sets = stored(_token_sets(texts_of(_ends(pairs)), classes, percent, width), "shingle_sets")
+        near = pairs
+        for end in ("a", "b"):
+            near = near.join(_side(sets, end, "n", "second", "third"), end)
+        for order in ("second", "third"):
+            a, b = F.col(f"a_{order}"), F.col(f"b_{order}")
+            rest = F.greatest(F.col("a_n") - F.size(a), F.col("b_n") - F.size(b))
+            near = near.where(_enough(F.size(F.array_intersect(a, b)), F.col("a_n"), F.col("b_n"), rest, percent))
+        both = near.select("a", "b").join(_side(sets, "a", "tokens"), "a").join(_side(sets, "b", "tokens"), "b")
+        common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+        return both.where(100 * common >= percent * (F.size("a_tokens") + F.size("b_tokens") - common)).select("a", "b")
+
+    found = rows.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    roots = connected_components(found)
+    for turn in range(STAR_ROUNDS):
+        fresh = stored(links(stored(_stars(shared, roots, turn, percent), "shingle_pairs")), "shingle_links")
+        if fresh.isEmpty():
+            break
+        found = found.union(fresh)
+        roots = connected_components(found)
+    rest = links(stored(_between_components(shared, roots, percent), "shingle_pairs"))
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
     rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     linked = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("component_id"))
@@ -185,20 +220,51 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
+def _behind(n: Column, percent: int) -> Column:
+    """How many of ``n`` tokens lie behind the prefix."""
+    return F.ceil(percent * n / 100).cast("int") - 1
+
+
+def _rooted(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    return shared.join(roots, "node", "left").select("token", "node", "n", F.coalesce("root", "node").alias("root"))
+
+
+def _stars(shared: DataFrame, roots: DataFrame, turn: int, percent: int) -> DataFrame:
+    """One candidate link per node: the centre with which it shares most prefix tokens.
+
+    A posting list has one centre per range of set sizes, drawn anew in each
+    turn, and only members of other components than the centre's look at it.
+    """
+    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + turn / 2)
+    group = Window.partitionBy("token", "band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+    centred = _rooted(shared, roots).withColumn("band", band).select(
+        "node", "n", "root", F.first(F.struct("node", "n", "root")).over(group).alias("centre"))
+    met = centred.where("root <> centre.root").groupBy("node", F.col("centre.node").alias("centre")).agg(
+        F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.first("centre.n").alias("centre_n"))
+    rest = _behind(F.greatest("n", "centre_n"), percent)
+    likely = met.where(_enough(F.col("shared"), F.col("n"), F.col("centre_n"), rest, percent))
+    return likely.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("shared", "centre"))["centre"].alias("a"))
+
+
 def _between_components(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs from one posting list but different components.
+    """Candidate pairs from different components that share enough prefix tokens to be similar.
 
-    In each list, members outside its largest component are paired with all
-    members of other components. Any two members of different components
-    include such a one, and a list within one component gives nothing.
+    In each posting list, members outside its largest component are paired
+    with all members of other components. Any two members of different
+    components include such a one, and a list within one component gives
+    nothing.
     """
-    rooted = shared.join(roots, "node", "left").select("token", "node", "n", F.coalesce("root", "node").alias("root"))
+    rooted = _rooted(shared, roots)
     sizes = rooted.groupBy("token", "root").count()
     largest = sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
                                          F.count(F.lit(1)).alias("roots")).where("roots > 1")
     mixed = stored(rooted.join(largest.select("token", "main"), "token"), "shingle_mixed")
     outside = mixed.where("root <> main").select("token", F.col("node").alias("x"), F.col("root").alias("x_root"),
                                                  F.col("n").alias("x_n"))
-    met = outside.join(mixed, "token").where(F.col("x_root") != F.col("root")).where(
-        100 * F.least("x_n", "n") >= percent * F.greatest("x_n", "n"))
-    return met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    met = outside.join(mixed, "token").where(
+        (F.col("x_root") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("x") < F.col("node")))
+        & (100 * F.least("x_n", "n") >= percent * F.greatest("x_n", "n")))
+    pairs = met.groupBy(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.first(F.col("n") + F.col("x_n")).alias("both"),
+        F.first(F.greatest("n", "x_n")).alias("larger"))
+    return pairs.where(_enough(F.col("shared"), F.col("both"), F.lit(0), _behind(F.col("larger"), percent), percent)).select("a", "b")
