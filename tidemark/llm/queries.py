@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import shingle_join
+from tidemark.llm import decontamination, line_dedup, mixing, shingle_join
 from tidemark.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of distinct five-word shingles and its near-duplicate group."""
     return shingle_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's line counts, and the SHA-256 of its text without lines that many documents share."""
+    kept = line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text.cast("binary"), 256).alias("kept_sha256"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it is there."""
+    return decontamination.contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of weighted sources takes."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
