@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, line_dedup, mixing, shingle_join
+from tidemark.llm import decontamination, line_dedup, mixing, quality, shingle_join, toxicity
 from tidemark.sources.tables import read_table
 
 
@@ -30,3 +30,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of weighted sources takes."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _fold(folds: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality, learnt from four fifths of the labels."""
+    held_out = _fold(5) == 0
+    scores = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from four fifths of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    scores = toxicity.score_toxicity(docs, toxicity.train(docs, read_table(spark, data_dir, "labels"), ~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
