@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, line_dedup, mixing, quality, shingle_join, toxicity
+from tidemark.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    mixing,
+    quality,
+    shingle_join,
+    token_lengths,
+    toxicity,
+    vector_search,
+)
 from tidemark.sources.tables import read_table
 
 
@@ -48,3 +58,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     scores = toxicity.score_toxicity(docs, toxicity.train(docs, read_table(spark, data_dir, "labels"), ~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from three quarters of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    found = language.identify_languages(docs, language.learn(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def token_totals_by_context_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals, truncated totals and quantiles of all documents for every context limit."""
+    return token_lengths.length_histogram(token_lengths.encoded_lengths(read_table(spark, data_dir, "documents")))
