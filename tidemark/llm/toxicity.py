@@ -28,16 +28,16 @@ WORDS, GRAMS, WIDTH, HIDDEN = 1 << 13, 1 << 12, 8, 8
 def _inputs(hasher: Bytes, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word slots, trigram slots with the word each belongs to, and each text's word range."""
     starts, ends, bounds = hasher.words(data, offsets)
-    words = (hasher.range_hashes(data, starts, ends) % np.uint64(WORDS)).astype(np.int64)
+    words = (hasher.range_hashes(data, starts, ends) % np.uint64(WORDS)).astype(np.int32)
     lengths = ends - starts
-    owner = np.repeat(np.arange(len(starts)), lengths)
+    owner = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
     places = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(starts, lengths)
     left = np.repeat(ends, lengths) - places
     values, padded = hasher.values, np.concatenate([data, np.zeros(2, np.uint8)])
     code = values[padded[places]] * np.uint64(3)
     code += np.where(left > 1, values[padded[places + 1]], np.uint64(0)) * np.uint64(5)
     code += np.where(left > 2, values[padded[places + 2]], np.uint64(0)) * np.uint64(7)
-    return words, (code >> np.uint64(52)).astype(np.int64), owner, bounds
+    return words, (code >> np.uint64(52)).astype(np.int32), owner, bounds
 
 
 def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +71,7 @@ class Network:
     def embed(self, words: np.ndarray, grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
         if not len(words):
             return np.zeros((0, WIDTH), np.float32)
-        first = np.searchsorted(owner, np.arange(len(words)))
+        first = np.searchsorted(owner, np.arange(len(words), dtype=owner.dtype))
         sizes = np.diff(np.append(first, len(owner)))
         return self.p["words"][words] + np.add.reduceat(self.p["grams"][grams], first, axis=0) / sizes[:, None].astype(np.float32)
 
@@ -133,26 +133,36 @@ class Detector:
     """A trained network with the calibration from a text's highest logit to a probability."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray, weights: np.ndarray, seed: int = 0, rounds: int = 8) -> None:
-        hasher, parts = Bytes(), []
         self.network, self.slope, self.shift = Network(seed), 1.0, 0.0
-        joined = pa.array(texts, pa.large_string())
-        for _, _, data, offsets in text_chunks(joined, 1 << 40):
+        random, hasher, moments = np.random.default_rng(seed), Bytes(), {}
+        order = random.permutation(len(texts))
+        toxic, weights = toxic[order], weights[order]
+        chunks = []
+        for first, _, data, offsets in text_chunks(pa.array([texts[i] for i in order], pa.large_string())):
             parts = _inputs(hasher, data, offsets)
-        if not len(texts) or not len(parts[0]) or toxic.min() == toxic.max():
+            text, at, sizes = _windows(parts[3])
+            if len(text):
+                chunks.append((parts, text + first, at, sizes))
+        if not chunks or toxic.min() == toxic.max():
             self.slope, self.shift = 0.0, float(np.log((toxic @ weights + 0.5) / ((1 - toxic) @ weights + 0.5)))
             return
-        text, at, sizes = _windows(parts[3])
-        random, moments = np.random.default_rng(seed), {}
         balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
-        chosen = random.permutation(len(text))[:40_000]
-        for turn in range(rounds):
-            for batch in np.array_split(chosen, max(1, len(chosen) // 256)):
-                self._learn(parts, at[batch], sizes[batch], toxic[text[batch]], balance[text[batch]], moments)
-            logits = self._logits(parts, at, sizes)
-            order = np.lexsort((logits, text))
-            chosen = random.permutation(np.repeat(order[np.append(text[order][1:] != text[order][:-1], True)], 2))
+        share = min(1.0, 40_000 / sum(len(chunk[1]) for chunk in chunks))
+        chosen = [random.permutation(len(text))[:max(1, int(share * len(text)))] for _, text, _, _ in chunks]
         best = np.full(len(texts), -np.inf)
-        np.maximum.at(best, text, logits)
+        for _ in range(rounds):
+            batches = [(chunk, batch) for chunk, picked in zip(chunks, chosen)
+                       for batch in np.array_split(picked, max(1, len(picked) // 256))]
+            for turn in random.permutation(len(batches)):
+                (parts, text, at, sizes), batch = batches[turn]
+                self._learn(parts, at[batch], sizes[batch], toxic[text[batch]], balance[text[batch]], moments)
+            best[:], chosen = -np.inf, []
+            for parts, text, at, sizes in chunks:
+                logits = self._logits(parts, at, sizes)
+                np.maximum.at(best, text, logits)
+                by_text = np.lexsort((logits, text))
+                top = by_text[np.append(text[by_text][1:] != text[by_text][:-1], True)]
+                chosen.append(random.permutation(np.repeat(top, 2)))
         self._calibrate(best, toxic, weights)
 
     def _logits(self, parts: tuple, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -162,7 +172,7 @@ class Detector:
 
     def _learn(self, parts: tuple, at: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, balance: np.ndarray, moments: dict) -> None:
         words, grams, owner, _ = parts
-        used = np.concatenate([np.arange(a, a + n) for a, n in zip(at, sizes)])
+        used = np.concatenate([np.arange(a, a + n, dtype=owner.dtype) for a, n in zip(at, sizes)])
         first = np.searchsorted(owner, used)
         counts = np.searchsorted(owner, used, "right") - first
         mine = np.repeat(np.arange(len(used)), counts)
