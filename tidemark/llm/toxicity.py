@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.textbytes import Bytes, text_chunks
 
 WINDOW, STRIDE = 32, 24
+STEPS = 60  # least number of training steps a round
 WORDS, GRAMS, WIDTH, HIDDEN = 1 << 13, 1 << 12, 8, 8
 
 
@@ -153,6 +154,7 @@ class Detector:
         for _ in range(rounds):
             batches = [(chunk, batch) for chunk, picked in zip(chunks, chosen)
                        for batch in np.array_split(picked, max(1, len(picked) // 256))]
+            batches *= -(-STEPS // len(batches))
             for turn in random.permutation(len(batches)):
                 (parts, text, at, sizes), batch = batches[turn]
                 self._learn(parts, at[batch], sizes[batch], toxic[text[batch]], balance[text[batch]], moments)
