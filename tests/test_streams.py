@@ -6,8 +6,11 @@ import time
 from pyspark.sql import functions as F
 
 from tests.tables import CLICKS, ms, utc
+from tidemark.operators.aggregates import approx_distinct_per_key
 from tidemark.plans import late
-from tidemark.sinks import batches, rolling_text
+from tidemark.sinks import batches, commits, rolling_text
+from tidemark.sources.behavior import is_valid_behavior_line
+from tidemark.sources.tables import read_table_stream
 from tidemark.sources.text import read_text_lines
 from tidemark.streaming import windowed
 
@@ -342,3 +345,34 @@ def test_strict_stream_ingest_fails_on_malformed_line(spark, scratch):
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
     assert not os.path.exists(f"{scratch}/rec/_commits")
+
+
+def test_commit_cut_short_between_two_outputs_is_completed(spark, scratch):
+    roots = [f"{scratch}/state", f"{scratch}/output"]
+    attempt = commits.new_attempt()
+    for root in roots:
+        spark.range(3).write.parquet(commits.attempt_path(root, 0, attempt))
+    commits.commit(spark, roots[0], 0, attempt)
+    assert commits.is_finished(spark, roots, 0)
+    assert commits.read_committed(spark, roots[1]).count() == 3
+    assert not commits.is_finished(spark, roots, 1)
+
+
+def test_folder_table_streams_in_several_batches(spark, scratch):
+    spark.range(100).repartition(5).write.parquet(f"{scratch}/numbers.parquet")
+    seen = []
+    query = (read_table_stream(spark, scratch, "numbers", max_files_per_trigger=2).writeStream
+             .foreachBatch(lambda batch, batch_id: seen.append(batch.count()))
+             .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert len(seen) == 3 and sum(seen) == 100
+
+
+def test_time_field_ending_in_a_carriage_return_is_malformed(spark):
+    rows = spark.createDataFrame([("1,2,3,pv,100",), ("1,2,3,pv,100\r",)], "value string")
+    assert [r[0] for r in rows.select(is_valid_behavior_line("value")).collect()] == [True, False]
+
+
+def test_sketch_counts_an_empty_string(spark):
+    rows = spark.createDataFrame([("a", ""), ("a", None)], "user string, url string")
+    assert approx_distinct_per_key(rows, "user", "url", "n").first()["n"] == 1

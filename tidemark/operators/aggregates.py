@@ -45,9 +45,12 @@ def distinct_values_per_key(df: DataFrame, key: str, value: str, out: str = "url
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str, lg_k: int = 12) -> DataFrame:
-    """Approximate distinct ``value`` per key from an HLL sketch of fixed size per key."""
+    """Approximate distinct ``value`` per key from an HLL sketch of fixed size per key.
+
+    The sketch is fed hashes, since it leaves out empty strings.
+    """
     return df.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).cast("long").alias(out)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(value).isNotNull(), F.xxhash64(value)), lg_k)).cast("long").alias(out)
     )
 
 

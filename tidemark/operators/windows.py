@@ -155,7 +155,7 @@ def window_approx_distinct(df: DataFrame, ts: str, value: str, size: str, slide:
     panes = (
         df.where(F.col(value).isNotNull())
         .groupBy(F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).alias("_pane"))
-        .agg(F.hll_sketch_agg(F.col(value), lg_k).alias("_sk"))
+        .agg(F.hll_sketch_agg(F.xxhash64(value), lg_k).alias("_sk"))
     )
     per = size_us // slide_us
     spread = panes.select(

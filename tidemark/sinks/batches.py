@@ -27,7 +27,9 @@ def write_batches(stream: DataFrame, output: str, checkpoint: str, output_mode:
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if commits.committed_attempt(spark, out, batch_id) is not None:
-            return  # replayed batch, already written
+            # A replayed batch is already written, but its stateful operators still have to commit their state.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         attempt = commits.new_attempt()
         rows = transform(batch) if transform is not None else batch
         rows.write.parquet(commits.attempt_path(out, batch_id, attempt))

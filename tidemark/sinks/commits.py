@@ -53,6 +53,27 @@ def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
     )
 
 
+def commit_all(spark: SparkSession, roots: list[str], batch_id: int, attempt: str) -> None:
+    """Commit one attempt that wrote to several outputs; the marker of the first decides.
+
+    Call it when all outputs are written. After a stop between two markers,
+    :func:`is_finished` adds those that are missing.
+    """
+    for root in roots:
+        try:
+            spark.read.parquet(f"{root}/{MARKERS}/batch_id={batch_id}/attempt={attempt}")
+        except AnalysisException:
+            commit(spark, root, batch_id, attempt)
+
+
+def is_finished(spark: SparkSession, roots: list[str], batch_id: int) -> bool:
+    """Whether the batch was committed to all ``roots``, completing a commit that was cut short."""
+    attempt = committed_attempt(spark, roots[0], batch_id)
+    if attempt is not None:
+        commit_all(spark, roots, batch_id, attempt)
+    return attempt is not None
+
+
 def read_committed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """All committed rows under ``root``, with their ``batch_id``."""
     markers = _markers(spark, root)

@@ -26,9 +26,10 @@ def records_per_part(max_line_bytes: int, limit_bytes: int = PART_LIMIT_BYTES) -
 
 
 def _lines(df: DataFrame, line: str, ts: str) -> DataFrame:
-    return df.select(F.col(line).alias("value"),
-                     F.date_format(F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / 3_600_000_000) * 3_600_000_000),
-                                   "yyyy-MM-dd--HH").alias("event_hour"))
+    hours = F.floor(F.unix_micros(F.col(ts)) / 3_600_000_000)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hours / 24).cast("int"))
+    hour = F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0")
+    return df.select(F.col(line).alias("value"), F.concat_ws("--", day.cast("string"), hour).alias("event_hour"))
 
 
 def write_rolling_text(df: DataFrame, folder: str, line: str, ts: str, max_line_bytes: int, writers: int = 4,

@@ -37,7 +37,7 @@ def is_valid_behavior_line(value: Column | str = "value") -> Column:
     significant = F.regexp_replace(secs, "^0+", "")
     return F.coalesce(
         (F.size(fields) >= 5)
-        & secs.rlike("^[0-9]+$")
+        & secs.rlike(r"^[0-9]+\z")
         & (F.length(significant) <= 12)
         & (F.when(significant == "", F.lit(0)).otherwise(significant.try_cast("long")) < F.lit(MAX_EPOCH_SECONDS)),
         F.lit(False),
@@ -117,9 +117,11 @@ def ingest_stream(lines: DataFrame, records_path: str, quarantine_path: str, che
     """
     from tidemark.sinks import commits
 
+    outputs = [records_path] if strict else [records_path, quarantine_path]
+
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if commits.committed_attempt(spark, records_path, batch_id) is not None:
+        if commits.is_finished(spark, outputs, batch_id):
             return  # replayed batch, already written
         attempt = commits.new_attempt()
         batch.persist()
@@ -127,8 +129,7 @@ def ingest_stream(lines: DataFrame, records_path: str, quarantine_path: str, che
         parsed.write.parquet(commits.attempt_path(records_path, batch_id, attempt))
         if not strict:
             malformed(batch, value).write.parquet(commits.attempt_path(quarantine_path, batch_id, attempt))
-            commits.commit(spark, quarantine_path, batch_id, attempt)
-        commits.commit(spark, records_path, batch_id, attempt)
+        commits.commit_all(spark, outputs, batch_id, attempt)
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

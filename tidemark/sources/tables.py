@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+MAX_FILES_PER_TRIGGER = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -24,24 +26,18 @@ def read_table_stream(
     data_dir: str,
     name: str,
     schema: StructType | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Read a stored table as a stream.
+    """Read a stored table as a stream, at most ``max_files_per_trigger`` files a micro-batch.
 
     A table may be a single Parquet file or a folder of part files. A file
-    stream needs a folder, so a single file is read through its parent
-    folder with a glob filter on its name. New part files dropped into a
-    folder table are picked up as they appear.
+    stream takes either when the path is a pattern, so the last letter of the
+    name is written as one; the table's own file system resolves it. New part
+    files dropped into a folder table are picked up as they appear. Files
+    must arrive in the order of their rows' ``seq``.
     """
-    import os
-
     path = table_path(data_dir, name)
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    folder, file_name = os.path.split(path)
-    return reader.option("pathGlobFilter", file_name).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -13,8 +13,8 @@ def read_text_lines(spark: SparkSession, folder: str, streaming: bool = False,
     checkpointed log makes sure a restarted query reads no file twice.
     """
     if not streaming:
-        return spark.read.text(folder)
-    reader = spark.readStream.format("text")
+        return spark.read.text(folder, lineSep="\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)

@@ -76,11 +76,23 @@ class WindowedStreamJob:
         if attempt is None:
             raise RuntimeError(f"batch {batch_id - 1} has no committed window state")
         base = commits.attempt_path(self._state, batch_id - 1, attempt)
-        return spark.read.parquet(f"{base}/open"), spark.read.parquet(f"{base}/clock").first()["max_us"]
+        carried, clock = spark.read.parquet(f"{base}/open"), f"{base}/clock"
+        closed = commits.committed_attempt(spark, self._closed, batch_id - 1)
+        if closed is not None:  # every window was emitted at an earlier end of input
+            carried, clock = carried.limit(0), commits.attempt_path(self._closed, batch_id - 1, closed)
+        return carried, spark.read.parquet(clock).first()["max_us"]
+
+    @property
+    def _closed(self) -> str:
+        return f"{self._state}_closed"
+
+    @property
+    def _outputs(self) -> list[str]:
+        return [self._state, self._output, *([f"{self._output}_side"] if self.side_output is not None else [])]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if commits.committed_attempt(spark, self._state, batch_id) is not None:
+        if commits.is_finished(spark, self._outputs, batch_id):
             return  # replayed batch, already written
         attempt = commits.new_attempt()
         state_path = commits.attempt_path(self._state, batch_id, attempt)
@@ -102,10 +114,7 @@ class WindowedStreamJob:
         self.finish(merged.where(closed_cond)).write.parquet(commits.attempt_path(self._output, batch_id, attempt))
         merged.where(~closed_cond).write.parquet(f"{state_path}/open")
         spark.createDataFrame([(now,)], "max_us bigint").write.parquet(f"{state_path}/clock")
-        commits.commit(spark, self._output, batch_id, attempt)
-        if self.side_output is not None:
-            commits.commit(spark, f"{self._output}_side", batch_id, attempt)
-        commits.commit(spark, self._state, batch_id, attempt)
+        commits.commit_all(spark, self._outputs, batch_id, attempt)
         merged.unpersist()
         rows.unpersist()
 
@@ -125,20 +134,23 @@ class WindowedStreamJob:
         return writer.start()
 
     def flush(self, spark: SparkSession) -> None:
-        """End of input: emit every window still open after the last committed batch."""
+        """End of input: emit every window still open after the last committed batch, and close it for good."""
         try:
             done = spark.read.parquet(f"{self._state}/{commits.MARKERS}")
         except AnalysisException:
             return  # no batch has run, so nothing is open
         last = done.agg(F.max("batch_id")).first()[0]
-        final = last + 1
-        if commits.committed_attempt(spark, self._output, final) is not None:
+        if commits.is_finished(spark, [self._closed, self._output], last):
             return
         attempt = commits.committed_attempt(spark, self._state, last)
-        remaining = spark.read.parquet(f"{commits.attempt_path(self._state, last, attempt)}/open")
+        base = commits.attempt_path(self._state, last, attempt)
+        remaining = spark.read.parquet(f"{base}/open")
+        ends = remaining.agg((F.max(F.unix_micros("window_end")) + F.lit(duration_us(self.delay))).alias("max_us"))
+        clock = ends.union(spark.read.parquet(f"{base}/clock")).agg(F.max("max_us").alias("max_us"))
         mine = commits.new_attempt()
-        self.finish(remaining).write.parquet(commits.attempt_path(self._output, final, mine))
-        commits.commit(spark, self._output, final, mine)
+        self.finish(remaining).write.parquet(commits.attempt_path(self._output, last, mine))
+        clock.write.parquet(commits.attempt_path(self._closed, last, mine))
+        commits.commit_all(spark, [self._closed, self._output], last, mine)
 
     def run_to_end(self, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
         """Process everything available, close all windows and return the emitted rows."""
