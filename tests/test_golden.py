@@ -16,18 +16,16 @@ def rows(df, *cols):
 
 # ---------------------------------------------------------------- words
 
-WORDS = "cat dog tiger tiger cat cat cat dog dog"
+FRUIT = "kiwi plum kiwi fig plum kiwi"
 
 
 def test_word_counts(spark, scratch):
-    write_lines(spark, scratch, "text_lines", [WORDS])
-    assert sorted(rows(running.word_count(spark, scratch), "word", "cnt")) == [("cat", 4), ("dog", 3), ("tiger", 2)]
+    write_lines(spark, scratch, "text_lines", [FRUIT])
+    assert sorted(rows(running.word_count(spark, scratch), "word", "cnt")) == [("fig", 1), ("kiwi", 3), ("plum", 2)]
     run = running.word_count_running(spark, scratch).orderBy("seq", "pos")
-    assert [r["cnt"] for r in run.collect()] == [1, 1, 1, 2, 2, 3, 4, 2, 3]
+    assert [r["cnt"] for r in run.collect()] == [1, 1, 2, 1, 2, 3]
     log = running.word_count_sql_changelog(spark, scratch)
-    assert sorted(rows(log, "is_add", "word", "cnt")) == sorted(
-        [(True, "tiger", 2), (True, "cat", 2), (True, "cat", 3), (True, "cat", 4), (True, "dog", 2), (True, "dog", 3)]
-    )
+    assert sorted(rows(log, "is_add", "word", "cnt")) == [(True, "kiwi", 2), (True, "kiwi", 3), (True, "plum", 2)]
 
 
 @pytest.mark.parametrize("line, tokens", [
@@ -48,15 +46,15 @@ def test_tokenizer_edges(spark, line, tokens):
 
 def test_people_filters_and_tags(spark, scratch):
     write(spark, scratch, "people",
-          [(0, "David", 34), (1, "Tom", 3), (2, "Bob", 19), (3, "Ann", 17), (4, "Eve", 18), (5, None, 40),
-           (6, "Zed", None), (7, "Neg", -1), (8, "Old", 130), (9, "Bob", 19)], "seq bigint, name string, age int")
+          [(0, "Mira", 52), (1, "Ilya", 9), (2, "Sana", 23), (3, "Ann", 17), (4, "Eve", 18), (5, None, 40),
+           (6, "Zed", None), (7, "Neg", -1), (8, "Old", 130), (9, "Sana", 23)], "seq bigint, name string, age int")
     adults = rows(people.adult_people(spark, scratch).orderBy("seq"), "seq")
     assert adults == [(0,), (2,), (4,), (5,), (8,), (9,)]
     tags = dict(rows(people.tag_age_group(spark, scratch), "seq", "tag"))
     assert tags == {0: "adult", 1: "child", 2: "adult", 3: "child", 4: "adult", 5: "adult", 7: "child",
                     8: "adult", 9: "adult"}
     kept = rows(people.tag_adults(spark, scratch).orderBy("seq"), "seq", "name", "tag")
-    assert kept[0] == (0, "David", "adult") and all(t == "adult" for _, _, t in kept)
+    assert kept[0] == (0, "Mira", "adult") and all(t == "adult" for _, _, t in kept)
 
 
 def test_colours(spark, scratch):
@@ -72,57 +70,47 @@ def test_colours(spark, scratch):
 
 
 def test_two_sources(spark, scratch):
-    write(spark, scratch, "people", [(i, "p", a) for i, a in enumerate([1, 2, 3, 4, 5, 6])],
-          "seq bigint, name string, age int")
-    write_clicks(spark, scratch, [(s, "/x", "u", 0) for s in range(6, 11)], name="app_clicks")
+    write(spark, scratch, "people", [(0, "p", 40), (1, "q", 7), (2, "r", 7)], "seq bigint, name string, age int")
+    write_clicks(spark, scratch, [(3, "/x", "u", 0), (12, "/y", "u", 0)], name="app_clicks")
     got = sorted(r["label"] for r in people.label_two_sources(spark, scratch).collect())
-    assert got == sorted([f"Source 1: {i}" for i in range(1, 7)] + [f"Source 2: {i}" for i in range(6, 11)])
+    assert got == ["Source 1: 40", "Source 1: 7", "Source 1: 7", "Source 2: 12", "Source 2: 3"]
 
 
 # ---------------------------------------------------------------- clicks: running forms
 
-FX5 = [(0, "/cart", "Tom", 1000), (1, "/fav", "Tom", 2000), (2, "/home", "Ben", 3000), (3, "/order", "Nancy", 4000),
-       (4, "/close", "Carl", 5000), (5, "/refund", "Tom", 600), (6, "/order", "Nancy", 4000),
-       (7, "/home", "Nancy", 4000), (8, "/order", "Nancy", 4000), (9, "/refund", "Nancy", 4000)]
+# Two visitors overtake each other; both return to a page, and one click arrives after a later one.
+VISITS = [(0, "/search", "kim", 500), (1, "/item/1", "lee", 700), (2, "/search", "kim", 900),
+          (3, "/item/2", "lee", 650), (4, "/help", "kim", 1200), (5, "/item/1", "lee", 1300), (6, "/item/3", "lee", 1400)]
 
 
 def test_click_counts_and_leader(spark, scratch):
-    write_clicks(spark, scratch, FX5)
+    write_clicks(spark, scratch, VISITS)
     led = running.running_clicks_leader(spark, scratch).orderBy("seq")
-    assert [r["cnt"] for r in led.collect()] == [1, 2, 1, 1, 1, 3, 2, 3, 4, 5]
+    assert [r["cnt"] for r in led.collect()] == [1, 1, 2, 2, 3, 3, 4]
     assert rows(led, "leader_user_id", "leader_cnt") == [
-        ("Tom", 1), ("Tom", 2), ("Tom", 2), ("Tom", 2), ("Tom", 2), ("Tom", 3), ("Tom", 3), ("Nancy", 3),
-        ("Nancy", 4), ("Nancy", 5)]
-    assert sorted(rows(clicks.clicks_per_user(spark, scratch), "user_id", "cnt")) == [
-        ("Ben", 1), ("Carl", 1), ("Nancy", 5), ("Tom", 3)]
-    assert rows(clicks.top_user_by_clicks(spark, scratch), "user_id", "cnt") == [("Nancy", 5)]
+        ("kim", 1), ("lee", 1), ("kim", 2), ("lee", 2), ("kim", 3), ("lee", 3), ("lee", 4)]
+    assert sorted(rows(clicks.clicks_per_user(spark, scratch), "user_id", "cnt")) == [("kim", 3), ("lee", 4)]
+    assert rows(clicks.top_user_by_clicks(spark, scratch), "user_id", "cnt") == [("lee", 4)]
 
 
 def test_url_sets_and_leader(spark, scratch):
-    fx6 = FX5[:-1] + [(9, "/order", "Nancy", 4000)]
-    write_clicks(spark, scratch, fx6)
+    write_clicks(spark, scratch, VISITS)
     led = running.running_url_set_leader(spark, scratch).orderBy("seq")
-    assert rows(led, "leader_user_id") == [("Tom",)] * 10
-    assert [r["leader_url_count"] for r in led.collect()] == [1, 2, 2, 2, 2, 3, 3, 3, 3, 3]
+    assert rows(led, "leader_user_id", "leader_url_count") == [
+        ("kim", 1), ("lee", 1), ("kim", 1), ("lee", 2), ("kim", 2), ("lee", 2), ("lee", 3)]
     sets = {r["user_id"]: r["urls"] for r in clicks.distinct_urls_per_user(spark, scratch).collect()}
-    assert sets == {"Tom": ["/cart", "/fav", "/refund"], "Nancy": ["/home", "/order"], "Ben": ["/home"],
-                    "Carl": ["/close"]}
-    write_clicks(spark, scratch, FX5)
-    last = running.running_url_set_leader(spark, scratch).orderBy(F.desc("seq")).first()
-    assert (last["leader_user_id"], last["leader_url_count"]) == ("Nancy", 3)
+    assert sets == {"kim": ["/help", "/search"], "lee": ["/item/1", "/item/2", "/item/3"]}
     flags = running.running_url_set(spark, scratch).orderBy("seq")
-    assert [r["is_new"] for r in flags.collect()] == [True, True, True, True, True, True, False, True, False, True]
+    assert [r["is_new"] for r in flags.collect()] == [True, True, False, True, True, False, True]
 
 
 def test_earliest_click(spark, scratch):
-    fx7 = [(0, "/cart", "Tom", 1000), (1, "/fav", "Tom", 2000), (2, "/home", "Ben", 3000), (3, "/order", "Tom", 4000),
-           (4, "/close", "Tom", 5000), (5, "/refund", "Tom", 600), (6, None, "Ann", 50), (7, "/a", "Ann", 50)]
-    write_clicks(spark, scratch, fx7)
+    write_clicks(spark, scratch, [*VISITS, (7, None, "joe", 50), (8, "/a", "joe", 50)])
     run = running.earliest_click_running(spark, scratch).orderBy("seq")
-    assert rows(run, "earliest_url") == [("/cart",), ("/cart",), ("/home",), ("/cart",), ("/cart",), ("/refund",),
-                                         (None,), (None,)]
+    assert rows(run, "earliest_url") == [("/search",), ("/item/1",), ("/search",), ("/item/2",), ("/search",),
+                                         ("/item/2",), ("/item/2",), (None,), (None,)]
     final = {r["user_id"]: (r["seq"], r["url"]) for r in clicks.earliest_event_per_user(spark, scratch).collect()}
-    assert final == {"Tom": (5, "/refund"), "Ben": (2, "/home"), "Ann": (6, None)}
+    assert final == {"kim": (0, "/search"), "lee": (3, "/item/2"), "joe": (7, None)}
 
 
 def test_running_scan_does_not_depend_on_buckets(spark, scratch):
@@ -233,10 +221,10 @@ def test_hot_items_and_daily_users(spark, scratch):
 
 
 def test_record_and_time_text(spark, scratch):
-    write_clicks(spark, scratch, [(0, "/order", "Nancy", 4000), (1, None, "Tom", 1_772_409_600_120),
+    write_clicks(spark, scratch, [(0, "/faq", "kim", 7000), (1, None, "lee", 1_772_409_600_120),
                                   (2, "/x", None, 1_772_409_600_123)])
     lines = dict(rows(clicks.format_click_records(spark, scratch), "seq", "line"))
-    assert lines[0] == "Event{url='/order', user='Nancy', timestamp=4000}"
-    assert lines[1] == "Event{url='null', user='Tom', timestamp=1772409600120}"
+    assert lines[0] == "Event{url='/faq', user='kim', timestamp=7000}"
+    assert lines[1] == "Event{url='null', user='lee', timestamp=1772409600120}"
     times = dict(rows(clicks.format_event_times(spark, scratch), "seq", "ts_text"))
-    assert times == {0: "1970-01-01 00:00:04.0", 1: "2026-03-02 00:00:00.12", 2: "2026-03-02 00:00:00.123"}
+    assert times == {0: "1970-01-01 00:00:07.0", 1: "2026-03-02 00:00:00.12", 2: "2026-03-02 00:00:00.123"}
