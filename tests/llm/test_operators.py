@@ -67,6 +67,26 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_large_groups_of_edited_copies_match_all_pairs(spark):
+    # Copies of one made-up text with up to 20 words changed, left out or added: many are near the threshold.
+    rnd, rows = random.Random(11), []
+    base = [f"b{i}" for i in range(150)]
+    for i in range(160):
+        copy = list(base)
+        for _ in range(rnd.randrange(20) if i else 0):
+            at = rnd.randrange(len(copy))
+            copy[at:at + 1] = rnd.choice([["x", str(rnd.randrange(9))], [], [f"y{rnd.randrange(99)}"]])
+        rows.append((i, " ".join(copy)))
+    sets, root = [shingles(t) for _, t in rows], list(range(len(rows)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    got = dict(shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect())
+    assert got == dict(enumerate(root)) and 1 < len(set(root)) < 160
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a long, b long")
     assert dict(components.connected_components(links).collect()) == {i: 0 for i in range(1, 41)} | {51: 50}

@@ -17,8 +17,13 @@ in how they break ties, which makes their filters nearly independent.
 
 Large groups of copies never become all pairs. Texts with equal shingle sets
 are one node from the start. Posting lists first link their members to
-common centres, in a few turns with other centres each; after that only pairs
-from different components are compared.
+common centres; after that only pairs from different components are compared.
+
+Copies with many edits each may be near their centre without being similar to
+one another. Members of a large group are therefore compared by how they
+differ from the centre: two of them that aren't both similar to it can only be
+similar if they share about half of these differences, which separate edits
+don't.
 """
 
 from __future__ import annotations
@@ -37,7 +42,8 @@ from tidemark.llm.textbytes import SHINGLE_WORDS, Bytes, lists, mix, text_chunks
 from tidemark.operators.joins import join_small
 
 SKETCH_BITS = 20
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+LARGE_GROUP = 8  # members from which a group is compared by differences from its centre
 _SLICE = 1 << 14
 _SEEDS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)
 
@@ -150,6 +156,20 @@ def _enough(shared: Column, n_a: Column, n_b: Column, rest: Column, percent: int
     return (100 + percent) * (shared + rest) >= percent * (n_a + n_b)
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidate pairs ``(a, b)`` that pass the other orders' filters and are similar."""
+    near = pairs
+    for end in ("a", "b"):
+        near = near.join(_side(sets, end, "n", "second", "third"), end)
+    for order in ("second", "third"):
+        a, b = F.col(f"a_{order}"), F.col(f"b_{order}")
+        rest = F.greatest(F.col("a_n") - F.size(a), F.col("b_n") - F.size(b))
+        near = near.where(_enough(F.size(F.array_intersect(a, b)), F.col("a_n"), F.col("b_n"), rest, percent))
+    both = near.select("a", "b").join(_side(sets, "a", "tokens"), "a").join(_side(sets, "b", "tokens"), "b")
+    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return both.where(100 * common >= percent * (F.size("a_tokens") + F.size("b_tokens") - common)).select("a", "b")
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
@@ -181,6 +201,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stored(
         posted.withColumn("alone", F.lag("node").over(by_token).isNull() & F.lead("node").over(by_token).isNull())
         .where("NOT alone").drop("alone"), "shingle_postings")
+    shared = stored(shared.join(shared.groupBy("node").agg(F.count(F.lit(1)).alias("common")), "node"), "shingle_postings")
 
     keys = rows.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
 
@@ -188,30 +209,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = stored(keys.join(wanted, "node"), "shingle_nodes")
         return join_small(docs, found, "id").select("node", "text")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """The candidate pairs ``(a, b)`` that pass the other orders' filters and are similar."""
-        sets = stored(_token_sets(texts_of(_ends(pairs)), classes, percent, width), "shingle_sets")
-        near = pairs
-        for end in ("a", "b"):
-            near = near.join(_side(sets, end, "n", "second", "third"), end)
-        for order in ("second", "third"):
-            a, b = F.col(f"a_{order}"), F.col(f"b_{order}")
-            rest = F.greatest(F.col("a_n") - F.size(a), F.col("b_n") - F.size(b))
-            near = near.where(_enough(F.size(F.array_intersect(a, b)), F.col("a_n"), F.col("b_n"), rest, percent))
-        both = near.select("a", "b").join(_side(sets, "a", "tokens"), "a").join(_side(sets, "b", "tokens"), "b")
-        common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-        return both.where(100 * common >= percent * (F.size("a_tokens") + F.size("b_tokens") - common)).select("a", "b")
+    def token_sets(pairs: DataFrame) -> DataFrame:
+        return stored(_token_sets(texts_of(_ends(pairs)), classes, percent, width), "shingle_sets")
 
     found = rows.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    roots = connected_components(found)
+    roots, centres = found.select(F.col("a").alias("node"), F.col("b").alias("root")), None
     for turn in range(STAR_ROUNDS):
-        fresh = stored(links(stored(_stars(shared, roots, turn, percent), "shingle_pairs")), "shingle_links")
-        if fresh.isEmpty():
-            break
-        found = found.union(fresh)
+        pairs = stored(_stars(shared, roots, turn, percent), "shingle_pairs")
+        centres = pairs if centres is None else centres
+        likely = pairs.where("likely").select("a", "b")
+        found = stored(found.union(_similar(likely, token_sets(likely), percent)), "shingle_links")
         roots = connected_components(found)
-    rest = links(stored(_between_components(shared, roots, percent), "shingle_pairs"))
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
+
+    large = stored(_large_groups(centres, roots), "shingle_groups")
+    differences = stored(_differences(large, token_sets(large)), "shingle_differences")
+    rest = _within_groups(differences, roots, percent).union(_between_groups(shared, roots, differences, percent))
+    rest = stored(rest.distinct(), "shingle_pairs")
+    to_centre = differences.where(~_dissimilar(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    roots = connected_components(found.union(to_centre).union(_similar(rest, token_sets(rest), percent)))
 
     rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     linked = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("component_id"))
@@ -226,43 +241,107 @@ def _behind(n: Column, percent: int) -> Column:
 
 
 def _rooted(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    return shared.join(roots, "node", "left").select("token", "node", "n", F.coalesce("root", "node").alias("root"))
+    return shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _stars(shared: DataFrame, roots: DataFrame, turn: int, percent: int) -> DataFrame:
-    """One candidate link per node: the centre with which it shares most prefix tokens.
+    """One pair per node ``b``: the centre ``a`` with which it shares most prefix tokens, and whether they can be similar.
 
-    A posting list has one centre per range of set sizes, drawn anew in each
-    turn, and only members of other components than the centre's look at it.
+    A posting list has one centre per range of set sizes, with ranges that
+    overlap by half. In the first turn it is the member with the fewest
+    tokens of its own, which is nearest to what the others have in common;
+    later turns draw it. Only members of other components look at it.
     """
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + turn / 2)
-    group = Window.partitionBy("token", "band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-    centred = _rooted(shared, roots).withColumn("band", band).select(
-        "node", "n", "root", F.first(F.struct("node", "n", "root")).over(group).alias("centre"))
+    own = F.col("n") - _behind(F.col("n"), percent) - F.col("common")
+    rank = own.cast("long") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    size = 2 * F.log("n") / F.log(F.lit(100 / percent))
+    bands = F.array(*[F.struct(F.lit(half).alias("half"), F.floor((size + half) / 2).alias("band")) for half in (0, 1)])
+    group = Window.partitionBy("token", "at").orderBy("rank", "node")
+    centred = _rooted(shared, roots).withColumn("rank", rank).withColumn("at", F.explode(bands)).select(
+        "at.half", "node", "n", "root", F.first(F.struct("rank", "node", "n", "root")).over(group).alias("centre"))
     met = centred.where("root <> centre.root").groupBy("node", F.col("centre.node").alias("centre")).agg(
-        F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.first("centre.n").alias("centre_n"))
-    rest = _behind(F.greatest("n", "centre_n"), percent)
-    likely = met.where(_enough(F.col("shared"), F.col("n"), F.col("centre_n"), rest, percent))
-    return likely.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("shared", "centre"))["centre"].alias("a"))
+        F.greatest(F.count_if(F.col("half") == 0), F.count_if(F.col("half") == 1)).alias("shared"), F.first("n").alias("n"), F.first("centre.n").alias("centre_n"),
+        F.first("centre.rank").alias("rank"))
+    best = met.groupBy("node").agg(F.min(F.struct((-F.col("shared")).alias("shared"), "rank", "centre", "n", "centre_n")).alias("best"))
+    rest = _behind(F.greatest("best.n", "best.centre_n"), percent)
+    likely = _enough(-F.col("best.shared"), F.col("best.n"), F.col("best.centre_n"), rest, percent)
+    return best.select(F.col("best.centre").alias("a"), F.col("node").alias("b"), likely.alias("likely"))
 
 
-def _between_components(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs from different components that share enough prefix tokens to be similar.
+def _large_groups(centres: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs of ``centres`` whose centre has many members, not all of them in its component."""
+    rooted = centres.select("a", "b")
+    for end in ("a", "b"):
+        rooted = rooted.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    apart = F.coalesce("a_root", "a") != F.coalesce("b_root", "b")
+    large = rooted.groupBy("a").agg(F.count(F.lit(1)).alias("members"), F.max(apart).alias("apart"))
+    return centres.select("a", "b").join(large.where(F.col("apart") & (F.col("members") >= LARGE_GROUP)).select("a"), "a")
 
-    In each posting list, members outside its largest component are paired
-    with all members of other components. Any two members of different
-    components include such a one, and a list within one component gives
-    nothing.
+
+def _differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``centre, node, centre_n, n, tokens``: the tokens that only one of a node and its centre has.
+
+    Nodes that have less than half of their tokens in common with the centre are left out.
+    """
+    both = groups.join(_side(sets, "a", "tokens"), "a").join(_side(sets, "b", "tokens"), "b")
+    tokens = F.concat(F.array_except("a_tokens", "b_tokens"), F.array_except("b_tokens", "a_tokens"))
+    return both.select(F.col("a").alias("centre"), F.col("b").alias("node"), F.size("a_tokens").alias("centre_n"),
+                       F.size("b_tokens").alias("n"), tokens.alias("tokens")).where(2 * F.size("tokens") <= F.col("n") + F.col("centre_n"))
+
+
+def _dissimilar(percent: int) -> Column:
+    """Whether a node of ``_differences`` isn't similar to its centre."""
+    return (100 + percent) * F.size("tokens") > (100 - percent) * (F.col("n") + F.col("centre_n"))
+
+
+def _within_groups(differences: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of nodes with one centre, from different components.
+
+    With ``r = (100 - percent) / (100 + percent)``, sets ``x`` and ``y`` are
+    similar when they differ in at most ``r * (|x| + |y|)`` tokens. Let ``dx``
+    and ``dy`` be their differences from the centre ``c``. One of the two, say
+    ``x``, isn't similar to ``c``, so ``|dx| > r * (|x| + |c|)``. As ``x`` and
+    ``y`` differ in ``|dx| + |dy| - 2 * |dx & dy|`` tokens, they are only
+    similar if ``2 * |dx & dy| > |dy| + r * (|c| - |y|)``. Any part of ``dy``
+    that leaves fewer tokens than that outside must then meet ``dx``; the part
+    used is the one with the rarest tokens.
+    """
+    near, far = 100 + percent, 100 - percent
+    size = F.size("tokens")
+    rows = _rooted(differences, roots).withColumn(
+        "part", size - F.floor((near * size + far * (F.col("centre_n") - F.col("n"))) / (2 * near)))
+    tokens = rows.select("centre", "node", "root", "part", F.explode("tokens").alias("token"))
+    rarest = Window.partitionBy("centre", "node").orderBy("count", "token")
+    posted = (tokens.join(tokens.groupBy("centre", "token").count(), ["centre", "token"])
+              .withColumn("place", F.row_number().over(rarest)).where("place <= part")
+              .select("centre", "token", F.col("node").alias("y"), F.col("root").alias("y_root")))
+    asked = rows.where(_dissimilar(percent)).select("centre", "node", "root", F.explode("tokens").alias("token"))
+    met = asked.join(posted, ["centre", "token"]).where("root <> y_root")
+    return met.select(F.least("node", "y").alias("a"), F.greatest("node", "y").alias("b")).distinct()
+
+
+def _between_groups(shared: DataFrame, roots: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs from different components and groups that share enough prefix tokens to be similar.
+
+    A node's group is its centre's, or else its component. In each posting
+    list, members outside its largest group are paired with all members of
+    other groups. Any two members of different groups include such a one, and
+    a list within one group gives nothing.
     """
-    rooted = _rooted(shared, roots)
-    sizes = rooted.groupBy("token", "root").count()
-    largest = sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
-                                         F.count(F.lit(1)).alias("roots")).where("roots > 1")
+    members = differences.select("node", "centre")
+    members = members.join(members.select(F.col("centre").alias("node")), "node", "left_anti").union(
+        members.select(F.col("centre").alias("node"), "centre").distinct())
+    group = F.struct(F.col("centre").isNull().alias("loose"), F.coalesce("centre", "root").alias("id"))
+    rooted = _rooted(shared, roots).join(members, "node", "left").select("token", "node", "n", "root", group.alias("group"))
+    sizes = rooted.groupBy("token", "group").count()
+    largest = sizes.groupBy("token").agg(F.max_by("group", F.struct("count", "group")).alias("main"),
+                                         F.count(F.lit(1)).alias("groups")).where("groups > 1")
     mixed = stored(rooted.join(largest.select("token", "main"), "token"), "shingle_mixed")
-    outside = mixed.where("root <> main").select("token", F.col("node").alias("x"), F.col("root").alias("x_root"),
-                                                 F.col("n").alias("x_n"))
+    outside = mixed.where("group <> main").select(
+        "token", F.col("node").alias("x"), F.col("root").alias("x_root"), F.col("group").alias("x_group"), F.col("n").alias("x_n"))
     met = outside.join(mixed, "token").where(
-        (F.col("x_root") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("x") < F.col("node")))
+        (F.col("x_group") != F.col("group")) & (F.col("x_root") != F.col("root"))
+        & ((F.col("group") == F.col("main")) | (F.col("x") < F.col("node")))
         & (100 * F.least("x_n", "n") >= percent * F.greatest("x_n", "n")))
     pairs = met.groupBy(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.first(F.col("n") + F.col("x_n")).alias("both"),
