@@ -12,9 +12,11 @@ all windows, each document teaches by the window the network finds most toxic.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -215,19 +217,31 @@ class Detector:
 
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", max_per_class: int = 1500, max_chars: int = 20_000) -> Detector:
-    """Train on a sample of labelled documents: at most ``max_per_class`` of each label, each of at most ``max_chars``."""
-    known = labels.where(learn_from).where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("_label"))
-    totals = {row[0]: row[1] for row in known.groupBy("_label").count().collect()}
-    texts, toxic, weights = [], [], []
-    for label, total in sorted(totals.items()):
-        picked = known.where(F.col("_label") == label).orderBy(F.xxhash64(id_col), id_col).limit(max_per_class)
-        rows = docs.select(id_col, text_col).join(F.broadcast(picked), id_col).where(F.length(text_col) <= max_chars)
-        found = sorted(row[0] for row in rows.select(text_col).limit(2 * max_per_class).collect())
-        texts += found
-        toxic += [label] * len(found)
-        weights += [total / len(found)] * len(found) if found else []
-    scale = len(weights) / max(1e-9, sum(weights))
-    return Detector(texts, np.array(toxic, float), np.array(weights, float) * scale)
+    """Train on a sample of labelled documents: at most ``max_per_class`` of each label, each of at most ``max_chars``.
+
+    The sample's size has this bound whatever the corpus, so one task fits
+    the network; only the network comes to Spark's driver. Without labelled
+    texts every text with words scores one half.
+    """
+    known = labels.where(learn_from).where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("int").alias("toxic"))
+    totals = {row[0]: row[1] for row in known.groupBy("toxic").count().collect()}
+    sample = docs.select(F.col(text_col).alias("text"), F.lit(0).alias("toxic")).limit(0)
+    for label in sorted(totals):
+        picked = known.where(F.col("toxic") == label).orderBy(F.xxhash64(id_col), id_col).limit(max_per_class)
+        rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(picked), id_col).where(F.length("text") <= max_chars)
+        sample = sample.union(rows.select("text", "toxic").limit(2 * max_per_class))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["toxic", "text"])
+        weights = rows["toxic"].map(totals) / rows.groupby("toxic")["text"].transform("size")
+        model = Detector(rows["text"].tolist(), rows["toxic"].to_numpy(float), (weights / weights.mean()).to_numpy(float))
+        return pd.DataFrame({"model": [pickle.dumps((model.network.p, model.slope, model.shift))]})
+
+    fitted = sample.groupBy().applyInPandas(fit, "model binary").first()
+    model = Detector([], np.zeros(0), np.zeros(0))
+    if fitted:
+        model.network.p, model.slope, model.shift = pickle.loads(fitted["model"])
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: Detector, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
