@@ -5,7 +5,7 @@ the first ``n - ceil(t * n) + 1`` of their ``n`` tokens under *any* order of
 all tokens. The join uses several orders at once:
 
 1. Texts are posted under the prefix tokens of the first order; texts in
-   one posting list are candidates.
+   one posting list are candidates if their sizes allow enough overlap.
 2. Similar texts share not just one but about half of their prefix tokens,
    and do so under every order. Candidates that fail under any order are
    dropped before anything is verified.
@@ -197,11 +197,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = _first_prefixes(docs, classes, percent, width).groupBy("node").agg(
         F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     posted = nodes.select(F.explode("prefix").alias("token"), "node", "n").repartition("token")
-    by_token = Window.partitionBy("token").orderBy("node")
+    by_size = Window.partitionBy("token").orderBy("n", "node")
+    fits_smaller = 100 * F.lag("n").over(by_size) >= percent * F.col("n")
+    fits_larger = 100 * F.col("n") >= percent * F.lead("n").over(by_size)
     shared = stored(
-        posted.withColumn("alone", F.lag("node").over(by_token).isNull() & F.lead("node").over(by_token).isNull())
-        .where("NOT alone").drop("alone"), "shingle_postings")
-    shared = stored(shared.join(shared.groupBy("node").agg(F.count(F.lit(1)).alias("common")), "node"), "shingle_postings")
+        posted.withColumn("paired", F.coalesce(fits_smaller, F.lit(False)) | F.coalesce(fits_larger, F.lit(False)))
+        .where("paired").drop("paired").withColumn("common", F.count(F.lit(1)).over(Window.partitionBy("node"))),
+        "shingle_postings")
 
     keys = rows.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
 
