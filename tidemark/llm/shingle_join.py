@@ -306,20 +306,25 @@ def _within_groups(differences: DataFrame, roots: DataFrame, percent: int) -> Da
     ``y`` differ in ``|dx| + |dy| - 2 * |dx & dy|`` tokens, they are only
     similar if ``2 * |dx & dy| > |dy| + r * (|c| - |y|)``. Any part of ``dy``
     that leaves fewer tokens than that outside must then meet ``dx``; the part
-    used is the one with the rarest tokens.
+    used is the one with the rarest tokens. At the first token that ``dx`` and
+    ``dy`` share, from the rarest on, neither may have too few tokens left for
+    the overlap that the two need.
     """
     near, far = 100 + percent, 100 - percent
     size = F.size("tokens")
-    rows = _rooted(differences, roots).withColumn(
-        "part", size - F.floor((near * size + far * (F.col("centre_n") - F.col("n"))) / (2 * near)))
-    tokens = rows.select("centre", "node", "root", "part", F.explode("tokens").alias("token"))
+    rows = _rooted(differences, roots).select(
+        "centre", "node", "root", "n", size.alias("size"), _dissimilar(percent).alias("outer"), "tokens",
+        (size - F.floor((near * size + far * (F.col("centre_n") - F.col("n"))) / (2 * near))).alias("part"))
+    tokens = rows.withColumn("token", F.explode("tokens")).drop("tokens")
     rarest = Window.partitionBy("centre", "node").orderBy("count", "token")
-    posted = (tokens.join(tokens.groupBy("centre", "token").count(), ["centre", "token"])
-              .withColumn("place", F.row_number().over(rarest)).where("place <= part")
-              .select("centre", "token", F.col("node").alias("y"), F.col("root").alias("y_root")))
-    asked = rows.where(_dissimilar(percent)).select("centre", "node", "root", F.explode("tokens").alias("token"))
-    met = asked.join(posted, ["centre", "token"]).where("root <> y_root")
-    return met.select(F.least("node", "y").alias("a"), F.greatest("node", "y").alias("b")).distinct()
+    placed = stored(tokens.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("centre", "token")))
+                    .withColumn("left", F.col("size") - F.row_number().over(rarest) + 1), "shingle_differences")
+    posted = placed.where("size - left < part").select(
+        "centre", "token", *[F.col(c).alias(f"y_{c}") for c in ("node", "root", "n", "size", "left")])
+    needed = near * (F.col("size") + F.col("y_size")) - far * (F.col("n") + F.col("y_n"))
+    met = placed.where("outer").join(posted, ["centre", "token"]).where(
+        (F.col("root") != F.col("y_root")) & (2 * near * F.least("left", "y_left") >= needed))
+    return met.select(F.least("node", "y_node").alias("a"), F.greatest("node", "y_node").alias("b")).distinct()
 
 
 def _between_groups(shared: DataFrame, roots: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
