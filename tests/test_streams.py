@@ -368,6 +368,35 @@ def test_folder_table_streams_in_several_batches(spark, scratch):
     assert len(seen) == 3 and sum(seen) == 100
 
 
+def test_folder_table_with_files_out_of_order_streams_by_seq(spark, scratch, monkeypatch):
+    from tidemark.plans import streams
+    from tidemark.sources import tables
+
+    monkeypatch.setattr(tables.read_table_in_order, "__defaults__", (2,))
+    table = f"{scratch}/click_stream.parquet"
+    for i in range(6):  # the newest clicks lie in the oldest file
+        rows = [_click(10 * i + j, f"u{j % 2}", 20_000 * i + 1000 * j) for j in range(10)]
+        spark.createDataFrame(rows, CLICKS).coalesce(1).write.mode("append").parquet(table)
+        for f in set(os.listdir(table)) - {"_SUCCESS"}:
+            if f.endswith(".parquet") and os.path.getmtime(f"{table}/{f}") > 1_000_000:
+                os.utime(f"{table}/{f}", (1000 - i, 1000 - i))
+    got = streams.tumbling_user_clicks_stream(spark, scratch)
+    assert sorted((r["window_start"], r["user_id"], r["cnt"]) for r in got.collect()) == [
+        (utc(20_000 * i), f"u{u}", 5) for i in range(6) for u in range(2)]
+
+
+def test_batch_below_the_last_seq_fails(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    _drop_file(spark, src, [_click(5, "a", 50_000)], 0)
+    _drop_file(spark, src, [_click(1, "a", 1000)], 1)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        _sliding_counts_job().run_to_end(_stream(spark, src), f"{scratch}/out", f"{scratch}/ckpt")
+
+
 def test_time_field_ending_in_a_carriage_return_is_malformed(spark):
     rows = spark.createDataFrame([("1,2,3,pv,100",), ("1,2,3,pv,100\r",)], "value string")
     assert [r[0] for r in rows.select(is_valid_behavior_line("value")).collect()] == [True, False]

@@ -19,16 +19,16 @@ from tidemark.plans.running import tokens
 from tidemark.session import job_dir
 from tidemark.sinks import batches
 from tidemark.sources import behavior as behavior_source
-from tidemark.sources.tables import read_table_stream
+from tidemark.sources.tables import read_table_in_order, read_table_stream
 from tidemark.streaming import windowed
 
 
 def _clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_stream(spark, data_dir, "click_stream").select("seq", "url", "user_id", "ts")
+    return read_table_in_order(spark, data_dir, "click_stream").select("seq", "url", "user_id", "ts")
 
 
 def _behavior_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_stream(spark, data_dir, "behavior_lines").select("seq", "value")
+    return read_table_in_order(spark, data_dir, "behavior_lines").select("seq", "value")
 
 
 def _run(spark: SparkSession, name: str, job: windowed.WindowedStreamJob, stream: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def frequent_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def clicks_per_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user click counts updated each micro-batch; the latest count per user is the answer."""
     base = job_dir(spark, "clicks_per_user_stream")
-    counts = (_clicks_stream(spark, data_dir).where(F.col("user_id").isNotNull())
+    counts = (read_table_stream(spark, data_dir, "click_stream").where(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt")))
     batches.write_batches(counts, f"{base}/output", f"{base}/checkpoint", "update").awaitTermination()
     return batches.latest_per_key(spark, f"{base}/output", ["user_id"])
@@ -127,7 +127,7 @@ def _leader(batch: DataFrame) -> DataFrame:
 def top_user_by_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading user, recomputed from the complete per-user counts every micro-batch."""
     base = job_dir(spark, "top_user_by_clicks_stream")
-    per_user = (_clicks_stream(spark, data_dir).where(F.col("user_id").isNotNull())
+    per_user = (read_table_stream(spark, data_dir, "click_stream").where(F.col("user_id").isNotNull())
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("_last")))
     batches.write_batches(per_user, f"{base}/output", f"{base}/checkpoint", "complete",
                           transform=_leader).awaitTermination()

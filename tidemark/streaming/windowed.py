@@ -21,6 +21,9 @@ therefore neither loses nor repeats rows, and nothing is overwritten. The carrie
 windows only, so its size follows the event rate times the window length,
 not the stream's history.
 
+Batches must follow each other in ``seq``: one that starts below the last
+``seq`` seen fails, because its rows would wrongly count as late.
+
 At the end of a bounded input, :meth:`WindowedStreamJob.flush` closes the
 remaining windows.
 """
@@ -37,6 +40,7 @@ from pyspark.errors import AnalysisException
 from tidemark.functions.time import duration_us
 from tidemark.operators.event_time import on_time_pairs
 from tidemark.sinks import commits
+from tidemark.streaming import clock
 
 
 @dataclass
@@ -71,16 +75,16 @@ class WindowedStreamJob:
 
     def _previous(self, spark: SparkSession, batch_id: int):
         if batch_id == 0:
-            return None, None
+            return None, clock.Clock()
         attempt = commits.committed_attempt(spark, self._state, batch_id - 1)
         if attempt is None:
             raise RuntimeError(f"batch {batch_id - 1} has no committed window state")
         base = commits.attempt_path(self._state, batch_id - 1, attempt)
-        carried, clock = spark.read.parquet(f"{base}/open"), f"{base}/clock"
+        carried, path = spark.read.parquet(f"{base}/open"), f"{base}/clock"
         closed = commits.committed_attempt(spark, self._closed, batch_id - 1)
         if closed is not None:  # every window was emitted at an earlier end of input
-            carried, clock = carried.limit(0), commits.attempt_path(self._closed, batch_id - 1, closed)
-        return carried, spark.read.parquet(clock).first()["max_us"]
+            carried, path = carried.limit(0), commits.attempt_path(self._closed, batch_id - 1, closed)
+        return carried, clock.read(spark, path)
 
     @property
     def _closed(self) -> str:
@@ -99,21 +103,19 @@ class WindowedStreamJob:
         rows = self.prepare(batch).persist()
         if self.side_output is not None:
             self.side_output(batch).write.parquet(commits.attempt_path(f"{self._output}_side", batch_id, attempt))
-        carried, prior_max = self._previous(spark, batch_id)
-        pairs = on_time_pairs(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, prior_max)
+        carried, before = self._previous(spark, batch_id)
+        after = clock.advance(before, rows, self.ts, self.seq)
+        pairs = on_time_pairs(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
         fresh = self.partial(pairs)
         merged = self.merge(fresh if carried is None else carried.unionByName(fresh)).persist()
-        batch_max = rows.agg(F.max(F.unix_micros(F.col(self.ts)))).first()[0]
-        seen = [v for v in (prior_max, batch_max) if v is not None]
-        now = max(seen) if seen else None
         delay_us = duration_us(self.delay)
-        if now is None:
+        if after.max_us is None:
             closed_cond = F.lit(False)
         else:
-            closed_cond = F.unix_micros("window_end") + F.lit(delay_us) <= F.lit(now)
+            closed_cond = F.unix_micros("window_end") + F.lit(delay_us) <= F.lit(after.max_us)
         self.finish(merged.where(closed_cond)).write.parquet(commits.attempt_path(self._output, batch_id, attempt))
         merged.where(~closed_cond).write.parquet(f"{state_path}/open")
-        spark.createDataFrame([(now,)], "max_us bigint").write.parquet(f"{state_path}/clock")
+        clock.write(spark, after, f"{state_path}/clock")
         commits.commit_all(spark, self._outputs, batch_id, attempt)
         merged.unpersist()
         rows.unpersist()
@@ -145,11 +147,10 @@ class WindowedStreamJob:
         attempt = commits.committed_attempt(spark, self._state, last)
         base = commits.attempt_path(self._state, last, attempt)
         remaining = spark.read.parquet(f"{base}/open")
-        ends = remaining.agg((F.max(F.unix_micros("window_end")) + F.lit(duration_us(self.delay))).alias("max_us"))
-        clock = ends.union(spark.read.parquet(f"{base}/clock")).agg(F.max("max_us").alias("max_us"))
+        end = remaining.agg(F.max(F.unix_micros("window_end")) + F.lit(duration_us(self.delay))).first()[0]
         mine = commits.new_attempt()
         self.finish(remaining).write.parquet(commits.attempt_path(self._output, last, mine))
-        clock.write.parquet(commits.attempt_path(self._closed, last, mine))
+        clock.write(spark, clock.read(spark, f"{base}/clock").at_least(end), commits.attempt_path(self._closed, last, mine))
         commits.commit_all(spark, [self._closed, self._output], last, mine)
 
     def run_to_end(self, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
