@@ -329,6 +329,20 @@ def test_follow_up_alerts_fire_once_per_click(spark, scratch):
     assert gap == 2.0
 
 
+def test_click_alerts_wait_for_all_clicks_or_fail(spark, scratch, monkeypatch):
+    import pytest
+
+    from tests.tables import write_clicks
+    from tidemark.plans import custom
+
+    write_clicks(spark, scratch, [(0, "/u", "tom", 0), (1, "/u", "ann", 1), (2, "/u", None, 2)])
+    with pytest.raises(TimeoutError, match="of 2 clicks"):
+        custom.click_alerts_stream(spark, scratch, stall_s=0)
+    monkeypatch.setattr(custom, "FOLLOW_UP_MS", 1000)
+    kinds = [r["kind"] for r in custom.click_alerts_stream(spark, scratch).collect()]
+    assert sorted(kinds) == ["arrived"] * 2 + ["fired"] * 2
+
+
 def test_strict_stream_ingest_fails_on_malformed_line(spark, scratch):
     import pytest
     from pyspark.errors import StreamingQueryException

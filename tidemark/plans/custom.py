@@ -6,7 +6,6 @@ from __future__ import annotations
 import time
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,29 +64,34 @@ def click_followup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup_alerts(clicks(spark, data_dir))
 
 
-def click_alerts_stream(spark: SparkSession, data_dir: str, wait_s: float = 30.0) -> DataFrame:
-    """Live alerts with processing-time timers: run until every follow-up fired, then stop."""
+def click_alerts_stream(spark: SparkSession, data_dir: str, stall_s: float = 600.0) -> DataFrame:
+    """Live alerts with processing-time timers: run until every click has arrived and every follow-up fired, then stop.
+
+    However long that takes, the job goes on while new alerts come; after
+    ``stall_s`` seconds without any it fails.
+    """
     base = job_dir(spark, "click_alerts_stream")
+    expected = clicks(spark, data_dir).where(F.col("user_id").isNotNull()).count()
     stream = read_table_stream(spark, data_dir, "click_stream").where(F.col("user_id").isNotNull()).select(
         "user_id", "seq")
     alerts = processors.keyed_process(stream, "user_id", processors.FollowUpAlerts(FOLLOW_UP_MS),
                                       processors.ALERT_SCHEMA, time_mode="ProcessingTime")
     query = batches.write_batches(alerts, f"{base}/output", f"{base}/checkpoint", "append", available_now=False,
                                   processing_time="1 second")
-    deadline = time.time() + wait_s
+    written = lambda: batches.read_batches(spark, f"{base}/output", processors.ALERT_SCHEMA)
+    seen, changed = {}, time.monotonic()
     try:
-        while time.time() < deadline:
+        while not seen.get("arrived", 0) == seen.get("fired", 0) == expected:
+            if time.monotonic() - changed > stall_s:
+                raise TimeoutError(f"no new alert for {stall_s} s; of {expected} clicks, {seen.get('arrived', 0)} arrived "
+                                   f"and {seen.get('fired', 0)} follow-ups fired")
             query.awaitTermination(2)
-            try:
-                kinds = batches.read_batches(spark, f"{base}/output").groupBy("kind").count().collect()
-            except AnalysisException:
-                continue  # no batch written yet
-            seen = {r["kind"]: r["count"] for r in kinds}
-            if seen.get("arrived") and seen.get("arrived") == seen.get("fired"):
-                break
+            now = {r["kind"]: r["count"] for r in written().groupBy("kind").count().collect()}
+            if now != seen:
+                seen, changed = now, time.monotonic()
     finally:
         query.stop()
-    return batches.read_batches(spark, f"{base}/output").drop("batch_id")
+    return written().drop("batch_id")
 
 
 # ------------------------------------------------------------ caller functions
