@@ -35,8 +35,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    return _without(docs, shingle_join.near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep the document with the largest id of every near-duplicate group.
+
+    Repeated lines were left in the largest document that holds them, so the
+    smallest of a group may be the copy that lost them.
+    """
+    groups = stored(shingle_join.near_duplicates(docs), "near_duplicate_groups")
+    largest = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
+    return _without(docs, groups.join(largest, "doc_id", "left_anti"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

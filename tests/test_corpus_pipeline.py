@@ -1,0 +1,17 @@
+"""Stages of the corpus pipeline on small documents made up here."""
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string"
+
+
+def test_a_repeated_line_survives_near_duplicate_removal(spark, scratch):
+    line = "This line stands in several documents."
+    copy = " ".join(f"word{i}" for i in range(200))
+    texts = [(1, f"{copy}\n{line}"), (2, f"something else altogether\n{line}"), (3, f"{copy}\n{line}"), (4, None), (None, "no id")]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates):
+        docs = stage(spark, docs, scratch)
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert set(kept) == {2, 3, 4, None}
+    assert kept[3] == f"{copy}\n{line}"
