@@ -23,8 +23,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; all stay when the labels don't show what toxic means."""
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"), F.lit(True))
+    if not model.tells_apart:
+        return docs
     return _without(docs, toxicity.score_toxicity(docs, model).where("score >= 0.5"))
 
 

@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small documents made up here."""
 
+import pytest
+
 import corpus_pipeline
+from tests.tables import write
 
 SCHEMA = "doc_id long, text string"
 
@@ -15,3 +18,10 @@ def test_a_repeated_line_survives_near_duplicate_removal(spark, scratch):
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert set(kept) == {2, 3, 4, None}
     assert kept[3] == f"{copy}\n{line}"
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None)], [(99, 1), (98, 0)], [(1, 1)]])
+def test_all_documents_stay_without_labels_to_learn_from(spark, scratch, labels):
+    write(spark, scratch, "labels", labels, "doc_id long, toxic int")
+    docs = spark.createDataFrame([(1, "some words"), (2, "other words"), (3, None)], SCHEMA)
+    assert corpus_pipeline.remove_toxic(spark, docs, scratch).count() == 3

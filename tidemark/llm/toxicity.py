@@ -169,6 +169,11 @@ class Detector:
                 chosen.append(random.permutation(np.repeat(top, 2)))
         self._calibrate(best, toxic, weights)
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether there were texts of both labels to learn from; if not, all texts with words score the same."""
+        return self.slope > 0
+
     def _logits(self, parts: tuple, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         embedded = self.network.embed(*parts[:3])
         pieces = [self.network.forward(embedded, at[i:i + 4096], sizes[i:i + 4096]) for i in range(0, len(at), 4096)]
