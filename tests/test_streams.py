@@ -343,6 +343,23 @@ def test_click_alerts_wait_for_all_clicks_or_fail(spark, scratch, monkeypatch):
     assert sorted(kinds) == ["arrived"] * 2 + ["fired"] * 2
 
 
+def test_keyed_process_releases_every_record_of_every_day(spark, scratch):
+    from tidemark.plans import custom
+
+    day = 86_400
+    # Made-up log lines in files read one by one: a late record of the first day comes after the third day began.
+    files = [[("a", 10), ("a", day + 5), ("b", 20)], [("a", 2 * day + 1)], [("a", 30), ("b", 2 * day + 2)]]
+    for i, records in enumerate(files):
+        lines = [(10 * i + j, f"{user},1,2,pv,{t}") for j, (user, t) in enumerate(records)]
+        spark.createDataFrame(lines, "seq bigint, value string").coalesce(1).write.mode("append").parquet(
+            f"{scratch}/behavior_lines.parquet")
+        time.sleep(0.01)
+    got = custom.custom_keyed_process(spark, scratch, max_files_per_trigger=1).collect()
+    assert sorted((r["seq"], r["user_id"], r["ts"], r["released_at"]) for r in got) == [
+        (10 * i + j, user, utc(1000 * t), utc(1000 * day * (t // day + 1)))
+        for i, records in enumerate(files) for j, (user, t) in enumerate(records)]
+
+
 def test_strict_stream_ingest_fails_on_malformed_line(spark, scratch):
     import pytest
     from pyspark.errors import StreamingQueryException

@@ -16,7 +16,7 @@ from tidemark.plans.inputs import behavior_records, clicks
 from tidemark.session import job_dir
 from tidemark.sinks import batches, rolling_text
 from tidemark.sources import generator
-from tidemark.sources.tables import read_table_stream
+from tidemark.sources.tables import MAX_FILES_PER_TRIGGER, read_table_stream, table_path
 from tidemark.sources.text import read_text_lines
 from tidemark.streaming import processors
 
@@ -181,19 +181,36 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
                                   "window_start timestamp, window_end timestamp, url string, cnt bigint, line string")
 
 
-def custom_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A per-user processor with value state and event-time timers over behaviour records read as a stream."""
+def custom_keyed_process(spark: SparkSession, data_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A per-user processor with list state and event-time timers: every behaviour record, released when its UTC day is over.
+
+    Timers fire as event time passes. At the end of the input, a last row
+    from the far future fires those still pending.
+    """
     from tidemark.sources import behavior as behavior_source
 
     base = job_dir(spark, "custom_keyed_process")
-    lines = read_table_stream(spark, data_dir, "behavior_lines").select("seq", "value")
-    rec = (behavior_source.parse_valid(lines).withWatermark("ts", "1 second")
-           .select("seq", "user_id", "ts", F.unix_millis("ts").alias("ts_ms")))
-    processors.use_rocksdb(spark)
-    out = rec.groupBy("user_id").transformWithState(processors.MidnightCounter(2), processors.DAILY_SCHEMA,
-                                                    "Append", "EventTime")
-    batches.write_batches(out, f"{base}/output", f"{base}/checkpoint", "append").awaitTermination()
-    return batches.read_batches(spark, f"{base}/output").drop("batch_id")
+    end = spark.createDataFrame([("9999-12-31",)], "ts string").select(F.col("ts").cast("timestamp"))
+    end.limit(0).write.parquet(table_path(base, "end"))
+    day_ms = 86_400_000
+
+    def run() -> None:
+        lines = read_table_stream(spark, data_dir, "behavior_lines", max_files_per_trigger=max_files_per_trigger)
+        records = behavior_source.parse_valid(lines.select("seq", "value")).select("seq", "user_id", "ts")
+        timed = records.unionByName(read_table_stream(spark, base, "end", end.schema), allowMissingColumns=True)
+        ts_ms = F.unix_millis("ts")
+        # Without the event-time column itself, Spark drops no late record.
+        rows = timed.withWatermark("ts", "1 second").select(
+            "seq", "user_id", ts_ms.alias("ts_ms"), ((F.floor(ts_ms / day_ms) + 1) * day_ms).alias("midnight_ms"))
+        processors.use_rocksdb(spark)
+        out = rows.groupBy("user_id", "midnight_ms").transformWithState(
+            processors.HeldUntilMidnight(), processors.HELD_SCHEMA, "Append", "EventTime")
+        batches.write_batches(out, f"{base}/output", f"{base}/checkpoint", "append").awaitTermination()
+
+    run()
+    end.write.mode("append").parquet(table_path(base, "end"))
+    run()
+    return batches.read_batches(spark, f"{base}/output", processors.HELD_SCHEMA).drop("batch_id")
 
 
 def _open(task_index: int) -> dict:

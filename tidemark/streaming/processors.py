@@ -7,6 +7,7 @@ sets it on the session before such a query starts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ALERT_SCHEMA = "user_id string, kind string, at timestamp"
-DAILY_SCHEMA = "user_id string, fire_time timestamp, first_seq bigint, cnt bigint"
+HELD_SCHEMA = "user_id string, released_at timestamp, seq bigint, ts timestamp"
 
 
 def use_rocksdb(spark) -> None:
@@ -67,36 +68,30 @@ class FollowUpAlerts(StatefulProcessor):
         pass
 
 
-class MidnightCounter(StatefulProcessor):
-    """Per user: count events until an event-time timer at the next UTC midnight fires,
-    report counts above ``threshold``, then reset. Spark fires the timer when its
-    watermark passes midnight. Input rows carry ``seq`` and ``ts_ms`` (epoch ms)."""
+class HeldUntilMidnight(StatefulProcessor):
+    """Per user and UTC day: keep the day's records in a list, and release them when a timer says the day is over.
 
-    DAY_MS = 86_400_000
-
-    def __init__(self, threshold: int = 2):
-        self.threshold = threshold
+    Keys are ``(user_id, midnight_ms)``. A record that comes after its day
+    was released follows on its own, so how rows are split into
+    micro-batches doesn't change the result. Rows without ``seq`` only move
+    event time.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("period", "cnt long, timer long, first_seq long")
+        self.held = handle.getListState("held", "seq long, ts_ms long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        current = self.state.get()
-        cnt, timer, first = current if current is not None else (0, None, None)
-        for r in sorted(rows, key=lambda r: r["seq"]):
-            cnt += 1
-            if timer is None:
-                timer, first = (r["ts_ms"] // self.DAY_MS + 1) * self.DAY_MS, r["seq"]
-                self.handle.registerTimer(timer)
-        self.state.update((cnt, timer, first))
+        records = ((r["seq"], r["ts_ms"]) for r in rows if r["seq"] is not None)
+        for some in batched(records, 10_000):
+            self.held.appendList(list(some))
+            self.handle.registerTimer(key[1])
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        current = self.state.get()
-        self.state.clear()
-        if current is not None and current[0] > self.threshold:
-            yield Row(user_id=key[0], fire_time=_ts(current[1]), first_seq=current[2], cnt=current[0])
+        for seq, ts_ms in self.held.get():
+            yield Row(user_id=key[0], released_at=_ts(key[1]), seq=seq, ts=_ts(ts_ms))
+        self.held.clear()
 
     def close(self) -> None:
         pass
