@@ -1,8 +1,8 @@
 """Test items that leaked into training documents, found by MinHash containment search.
 
 An item is contained in a document when at least ``percent`` % of its
-five-word shingles occur there. Items are partitioned by size, because the
-size decides how many MinHash values an item needs: of its ``n`` shingles at
+five-word shingles occur there. An item's exact size decides how many MinHash
+values it needs: of its ``n`` shingles at
 most ``n - ceil(percent * n)`` may be missing, so among one more than that
 with the smallest hashes, at least one is in every document that contains the
 item. These smallest hashes are the item's signature. Documents look up all
@@ -24,11 +24,9 @@ from tidemark.operators.joins import join_small
 
 
 def _signatures(items: DataFrame, percent: int) -> DataFrame:
-    """``item_id, hashes, n, needed`` with the item's MinHash signature, sized by its partition."""
+    """``item_id, hashes, n, needed`` with the item's MinHash signature, as long as its own size asks for."""
     n = F.size("hashes")
-    partition = F.ceil(F.log2(n))
-    upper = F.least(n, F.pow(F.lit(2), partition).cast("int"))
-    missing = upper - F.ceil(upper * percent / 100).cast("int")
+    missing = n - F.ceil(n * percent / 100).cast("int")
     return items.where(n > 0).select(
         "item_id", "hashes", n.alias("n"), F.ceil(n * percent / 100).cast("int").alias("needed"),
         F.slice(F.sort_array("hashes"), F.lit(1), missing + 1).alias("signature"))
