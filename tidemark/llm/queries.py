@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
+    fingerprints,
     language,
     line_dedup,
     mixing,
     quality,
     shingle_join,
+    token_alignment,
     token_lengths,
     toxicity,
+    vector_codes,
     vector_search,
 )
+from tidemark.llm.storage import stored
+from tidemark.operators.joins import join_small
 from tidemark.sources.tables import read_table
 
 
@@ -76,3 +83,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals_by_context_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals, truncated totals and quantiles of all documents for every context limit."""
     return token_lengths.length_histogram(token_lengths.encoded_lengths(read_table(spark, data_dir, "documents")))
+
+
+def close_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's 64-bit SimHash of four-word shingles and the group of documents within four bits."""
+    groups = fingerprints.fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's 16-byte code, its squared error, that of all vectors with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes, codebooks = vector_codes.compress_vectors(vectors)
+    numbers = ",".join(str(number) for book in codebooks for number in book.ravel().tolist())
+    by_label = stored(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label_errors")
+    joined = join_small(codes, by_label, F.col("label").eqNullSafe(F.col("_label")), "left")
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest())
+    return joined.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens in a byte-level vocabulary correspond to those of a sentence-piece model."""
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), hashed=True).documents
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), F.col("n_links").alias("n_groups"),
+                        "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.pieces import PieceCache, pieces
 from tidemark.llm.storage import stored
 
 VOCABULARY = "byte_bpe_50k.json"
-BATCH_TEXTS = 64
 
 
 def encoded_lengths(docs: DataFrame, text_col: str = "text", tokenizer_file: str | None = None) -> DataFrame:
@@ -26,7 +26,8 @@ def encoded_lengths(docs: DataFrame, text_col: str = "text", tokenizer_file: str
 
     ``tokenizer_file`` is a tokenizer in JSON form, read once by the caller
     and sent to the tasks. By default it is a byte-level vocabulary in the
-    folder that the environment variable ``TOKENIZER_DIR`` names.
+    folder that the environment variable ``TOKENIZER_DIR`` names. It must start
+    a new token at every space that follows a word, as byte-level ones do.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -37,11 +38,18 @@ def encoded_lengths(docs: DataFrame, text_col: str = "text", tokenizer_file: str
 
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True
+
+        def token_counts(texts: list[str]) -> list[int]:
+            return [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        words = PieceCache(lambda found: token_counts([" " + piece for piece in found]))
         for batch in batches:
-            for first in range(0, len(batch), BATCH_TEXTS):
-                texts = [text or "" for text in batch.column(0)[first:first + BATCH_TEXTS].to_pylist()]
-                lengths = [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["length"])
+            texts = [text.as_py() or "" for text in batch.column(0)]
+            lengths = token_counts([next(pieces(text))[0] for text in texts])
+            for row, text in enumerate(texts):
+                for number, run in enumerate(pieces(text)):
+                    lengths[row] += sum(words.look_up(run if number else run[1:]))
+            yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["length"])
 
     return docs.select(text_col).mapInArrow(encode, "length long")
 
