@@ -399,21 +399,69 @@ def test_folder_table_streams_in_several_batches(spark, scratch):
     assert len(seen) == 3 and sum(seen) == 100
 
 
-def test_folder_table_with_files_out_of_order_streams_by_seq(spark, scratch, monkeypatch):
+def test_table_streams_by_seq_whatever_its_files(spark, scratch, monkeypatch):
     from tidemark.plans import streams
-    from tidemark.sources import tables
-
-    monkeypatch.setattr(tables.read_table_in_order, "__defaults__", (2,))
-    table = f"{scratch}/click_stream.parquet"
-    for i in range(6):  # the newest clicks lie in the oldest file
-        rows = [_click(10 * i + j, f"u{j % 2}", 20_000 * i + 1000 * j) for j in range(10)]
-        spark.createDataFrame(rows, CLICKS).coalesce(1).write.mode("append").parquet(table)
-        for f in set(os.listdir(table)) - {"_SUCCESS"}:
-            if f.endswith(".parquet") and os.path.getmtime(f"{table}/{f}") > 1_000_000:
-                os.utime(f"{table}/{f}", (1000 - i, 1000 - i))
-    got = streams.tumbling_user_clicks_stream(spark, scratch)
-    assert sorted((r["window_start"], r["user_id"], r["cnt"]) for r in got.collect()) == [
-        (utc(20_000 * i), f"u{u}", 5) for i in range(6) for u in range(2)]
+    from tidemark.streaming.ordered import OrderedTable
+
+    monkeypatch.setattr(OrderedTable.__init__, "__defaults__", ("seq", 10))
+    rows = [_click(10 * i + j, f"u{j % 2}", 20_000 * i + 1000 * j) for i in range(6) for j in range(10)]
+    expected = [(utc(20_000 * i), f"u{u}", 5) for i in range(6) for u in range(2)]
+    for n_files in (1, 12):  # rows are dealt to files in no order
+        folder = f"{scratch}/{n_files}"
+        spark.createDataFrame(rows, CLICKS).repartition(n_files, F.xxhash64("seq")).write.parquet(f"{folder}/click_stream.parquet")
+        got = streams.tumbling_user_clicks_stream(spark, folder)
+        assert sorted((r["window_start"], r["user_id"], r["cnt"]) for r in got.collect()) == expected
+
+
+def test_ordered_table_keeps_its_ranges_over_a_restart(spark, scratch):
+    from tidemark.streaming.ordered import OrderedTable
+
+    table = spark.range(0, 100, 1, 7).selectExpr("id * 3 AS seq")
+    first = OrderedTable(table, f"{scratch}/order", rows_per_batch=20)
+    again = OrderedTable(table, f"{scratch}/order", rows_per_batch=1000)
+    assert first.bounds == again.bounds and len(first.bounds) == 5
+    read = [[r["seq"] for r in again.rows(i).orderBy("seq").collect()] for i in range(5)]
+    assert sum(read, []) == [3 * i for i in range(100)]
+    assert "PushedFilters: [IsNotNull(seq), GreaterThan(seq" in _plan(_stored(spark, table, scratch, again).rows(2))
+
+
+def _stored(spark, table, scratch, ranges):
+    from tidemark.streaming.ordered import OrderedTable
+
+    table.write.parquet(f"{scratch}/numbers")
+    return OrderedTable(spark.read.parquet(f"{scratch}/numbers"), ranges.turns.removesuffix("/turns"))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_every_click_is_in_a_session_or_late(spark, scratch):
+    # Gap 5 s, 2 s of disorder. u's clicks at 3 s and 12 s are joined by one that comes later; the click at 1 s comes too late.
+    batches_ = [[_click(0, "u", 3000), _click(1, "u", 12_000)], [_click(2, "u", 7500)], [_click(3, "u", 1000), _click(4, "v", 90_000)],
+                [_click(5, None, 200_000), _click(6, "v", 95_000)]]
+    expected = [("u", utc(3000), utc(17_000), 3), ("v", utc(90_000), utc(95_000), 1)]
+    for cuts in (batches_, [sum(batches_, [])]):
+        src = f"{scratch}/{len(cuts)}"
+        os.makedirs(f"{src}/in")
+        for i, rows in enumerate(cuts):
+            _drop_file(spark, f"{src}/in", rows, i)
+        got = windowed.session_job("user_id", "5 seconds", "2 seconds").run_to_end(_stream(spark, f"{src}/in"), f"{src}/out", f"{src}/ckpt")
+        assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_running_leader_goes_on_after_a_restart(spark, scratch):
+    from tidemark.streaming.running import start_running_counts
+
+    users = ["a", "b", "b", None, "a", "a", "c", "b", "b"]
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    os.makedirs(src)
+    for i in range(3):
+        _drop_file(spark, src, [_click(j, users[j], 0) for j in range(3 * i, 3 * i + 3)], i)
+        start_running_counts(_stream(spark, src).select("seq", "user_id"), out, f"{scratch}/ckpt", "user_id", ["seq"]).awaitTermination()
+    got = sorted(map(tuple, commits.read_committed(spark, out).drop("batch_id").collect()))
+    assert got == [(0, "a", 1, "a", 1), (1, "b", 1, "b", 1), (2, "b", 2, "b", 2), (4, "a", 2, "a", 2), (5, "a", 3, "a", 3),
+                   (6, "c", 1, "a", 3), (7, "b", 3, "b", 3), (8, "b", 4, "b", 4)]
 
 
 def test_batch_below_the_last_seq_fails(spark, scratch):

@@ -76,6 +76,15 @@ def _spread_panes(df: DataFrame, size_us: int, slide_us: int, *cols: str) -> Dat
     return df.select(F.explode(F.sequence(F.col("_pane") - F.lit(per - 1), F.col("_pane"))).alias("_m"), *cols)
 
 
+def spread_over_windows(panes: DataFrame, size: str | int, slide: str | int) -> DataFrame:
+    """Rows with the bounds of a slide-long pane, repeated with those of each window that contains it."""
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    others = [c for c in panes.columns if c not in WINDOW_COLUMNS]
+    pane = (F.unix_micros("window_start") / F.lit(slide_us)).cast("long").alias("_pane")
+    spread = _spread_panes(panes.select(pane, *others), size_us, slide_us, *others)
+    return spread.select(*window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *others)
+
+
 def _pane_of(ts: str, slide_us: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).alias("_pane")
 

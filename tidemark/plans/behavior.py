@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.records import behavior_record_line
 from tidemark.functions.time import next_midnight as next_midnight_expr
 from tidemark.functions.time import utc_day
-from tidemark.operators import ranking, timers, windows
-from tidemark.plans.inputs import behavior_lines, behavior_records
+from tidemark.operators import pairs, ranking, timers, windows
+from tidemark.plans.inputs import behavior_records
 from tidemark.session import job_dir
+from tidemark.sinks import commits
 from tidemark.sources import behavior as behavior_source
+from tidemark.sources.tables import read_table_stream
 
 HOT_ITEMS_SIZE = "60 minutes"
 HOT_ITEMS_SLIDE = "5 minutes"
 HOT_ITEMS_TOP = 5
+TOGETHER_TOP = 5
 FREQUENT_THRESHOLD = 2  # a user-day is frequent with more than this many events
 
 # Valid behaviour records, as DuckDB SQL over the raw lines.
@@ -108,12 +111,11 @@ def frequent_user_days(records: DataFrame, threshold: int = FREQUENT_THRESHOLD)
 
 
 def behavior_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Parse the raw log into typed records and a quarantine, write both, return the records."""
+    """Parse the raw log, read as a stream of lines, into typed records and a quarantine, and return the records."""
     out = job_dir(spark, "behavior_ingest")
-    records, _ = behavior_source.ingest(
-        behavior_lines(spark, data_dir), f"{out}/records", f"{out}/quarantine", strict=strict
-    )
-    return records
+    lines = read_table_stream(spark, data_dir, "behavior_lines").select("seq", "value")
+    behavior_source.ingest_stream(lines, f"{out}/records", f"{out}/quarantine", f"{out}/checkpoint", strict=strict).awaitTermination()
+    return commits.read_committed(spark, f"{out}/records").drop("batch_id")
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,3 +207,21 @@ def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = behavior_records(spark, data_dir)
     counts = [F.count(F.when(F.col("behavior") == F.lit(b), F.lit(1))).alias(b) for b in FUNNEL_STEPS]
     return rec.groupBy("item_id").agg(*counts)
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, item_id
+           FROM ({BEHAVIOR_RECORDS_SQL}) WHERE behavior = 'buy'),
+p AS (SELECT x.item_id, y.item_id AS other_item_id, count(*) AS cnt
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.day = y.day AND x.item_id <> y.item_id GROUP BY ALL)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, other_item_id, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY cnt DESC, other_item_id) AS rank FROM p)
+WHERE rank <= 5
+"""
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the 5 other items that most users bought on the same UTC day."""
+    bought = behavior_records(spark, data_dir).where(F.col("behavior") == "buy")
+    baskets = bought.select(F.struct("user_id", utc_day("ts").alias("day")).alias("basket"), "item_id")
+    return pairs.top_companions(baskets, "basket", "item_id", TOGETHER_TOP)

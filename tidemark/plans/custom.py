@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.records import click_record_line
 from tidemark.functions.time import format_instant, truncate_to_millis
 from tidemark.operators import custom
+from tidemark.operators.window_reduce import reduce_per_window
+from tidemark.plans.clicks import SLIDING_SIZE, SLIDING_SLIDE
 from tidemark.plans.inputs import behavior_records, clicks
 from tidemark.session import job_dir
 from tidemark.sinks import batches, rolling_text
@@ -146,6 +148,24 @@ def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "url_changes bigint", running=True)
 
 
+CUSTOM_WINDOW_REDUCE_SQL = """
+SELECT to_timestamp(ws / 1000) AS window_start, to_timestamp(ws / 1000 + 60) AS window_end, user_id, seq, url, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY ws, user_id ORDER BY ts DESC, seq DESC) AS place FROM (
+    SELECT *, (epoch_ms(ts) // 5000 - i) * 5000 AS ws FROM click_stream, range(0, 12) t(i) WHERE user_id IS NOT NULL))
+WHERE place = 1
+"""
+
+
+def _latest_click(earlier: dict, later: dict) -> dict:
+    return earlier if earlier["ts"] > later["ts"] else later
+
+
+def custom_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's reduction of each user's clicks in every sliding minute: the click with the latest event time."""
+    c = clicks(spark, data_dir).select("user_id", "seq", "url", "ts")
+    return reduce_per_window(c, "user_id", "ts", "seq", SLIDING_SIZE, SLIDING_SLIDE, _latest_click)
+
+
 ACTIVITY = custom.Accumulator(
     create=lambda: (0, None, None),
     add=lambda s, r: (s[0] + 1, r["ts"] if s[1] is None else min(s[1], r["ts"]),

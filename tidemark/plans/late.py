@@ -11,7 +11,8 @@ from tidemark.operators import ranking
 from tidemark.operators.event_time import ONE_MS_US, on_time_pairs, with_watermark_trace
 from tidemark.plans.behavior import (BEHAVIOR_RECORDS_SQL, FREQUENT_THRESHOLD, HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE,
                                      HOT_ITEMS_TOP)
-from tidemark.plans.clicks import SLIDING_SIZE, SLIDING_SLIDE, TOP_URLS, TUMBLING
+from tidemark.plans.clicks import (SLIDING_SIZE, SLIDING_SLIDE, TOP_URLS, TOP_URLS_PER_WINDOW_SQL, TOP_URLS_REPORT_SQL,
+                                   TUMBLING)
 from tidemark.plans.inputs import behavior_records, clicks
 
 WATERMARK_TRACE_SQL = """
@@ -100,6 +101,18 @@ FROM ({_pairs_sql(BEHAVIOR_RECORDS_SQL, 86400000, 86400000, 1000, 'true')})
 GROUP BY window_start, user_id HAVING count(*) > 2
 """
 
+TOP_URLS_REPORT_STREAM_SQL = TOP_URLS_REPORT_SQL.replace(TOP_URLS_PER_WINDOW_SQL, TOP_URLS_PER_WINDOW_STREAM_SQL)
+
+ABANDONED_CARTS_STREAM_SQL = f"""
+SELECT day, user_id, list(item_id ORDER BY item_id) AS items FROM (
+  SELECT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day, user_id, item_id,
+         max(ts) FILTER (WHERE behavior = 'cart') AS carted, max(ts) FILTER (WHERE behavior = 'buy') AS bought
+  FROM ({_pairs_sql(BEHAVIOR_RECORDS_SQL, 86400000, 86400000, 1000, 'true')})
+  GROUP BY window_start, user_id, item_id)
+WHERE carted IS NOT NULL AND (bought IS NULL OR bought < carted)
+GROUP BY day, user_id
+"""
+
 
 # ------------------------------------------------------------ jobs
 

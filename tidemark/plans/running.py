@@ -137,14 +137,13 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens(text_lines(spark, data_dir)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def changelog_by_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word counts above one, as an insert-only changelog, selected with column expressions."""
+    counts = running_word_counts(text_lines(spark, data_dir))
+    return counts.where(F.col("cnt") > 1).select(F.lit(True).alias("is_add"), "word", "cnt")
+
+
 def word_count_sql_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts above one, through the expression API and through SQL, as an insert-only changelog.
-
-    Both forms are planned by Catalyst from the same registered view and
-    give the same rows; the SQL form is returned.
-    """
-    running_word_counts(text_lines(spark, data_dir)).select("word", "cnt").createOrReplaceTempView(RUNNING_VIEW)
-    by_api = spark.table(RUNNING_VIEW).select("word", "cnt").where(F.col("cnt") > 1)
-    by_sql = spark.sql(f"SELECT word, cnt FROM {RUNNING_VIEW} WHERE cnt > 1")
-    assert by_api.schema == by_sql.schema
-    return by_sql.select(F.lit(True).alias("is_add"), "word", "cnt")
+    """The same changelog as :func:`changelog_by_expressions`, selected with SQL from a registered view."""
+    running_word_counts(text_lines(spark, data_dir)).createOrReplaceTempView(RUNNING_VIEW)
+    return spark.sql(f"SELECT true AS is_add, word, cnt FROM {RUNNING_VIEW} WHERE cnt > 1")

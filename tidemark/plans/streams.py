@@ -15,23 +15,28 @@ from tidemark.functions.time import utc_day
 from tidemark.operators import ranking
 from tidemark.plans.behavior import FREQUENT_THRESHOLD, HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE, HOT_ITEMS_TOP
 from tidemark.plans.clicks import SESSION_GAP, SLIDING_SIZE, SLIDING_SLIDE, TOP_URLS, TUMBLING
+from tidemark.plans.inputs import behavior_records
 from tidemark.plans.running import tokens
 from tidemark.session import job_dir
-from tidemark.sinks import batches
+from tidemark.sinks import batches, commits
 from tidemark.sources import behavior as behavior_source
-from tidemark.sources.tables import read_table_in_order, read_table_stream
+from tidemark.sources.tables import read_table, read_table_stream
 from tidemark.streaming import windowed
+from tidemark.streaming.ordered import OrderedTable
+from tidemark.streaming.running import start_running_counts
 
+SESSION_DELAY = "6 hours"  # how late the collector delivers clicks of devices that were offline
 
-def _clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_in_order(spark, data_dir, "click_stream").select("seq", "url", "user_id", "ts")
 
+def _clicks_stream(spark: SparkSession, data_dir: str) -> OrderedTable:
+    return OrderedTable(read_table(spark, data_dir, "click_stream").select("seq", "url", "user_id", "ts"), job_dir(spark, "click_order"))
 
-def _behavior_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_in_order(spark, data_dir, "behavior_lines").select("seq", "value")
 
+def _behavior_stream(spark: SparkSession, data_dir: str) -> OrderedTable:
+    return OrderedTable(read_table(spark, data_dir, "behavior_lines").select("seq", "value"), job_dir(spark, "behavior_order"))
 
-def _run(spark: SparkSession, name: str, job: windowed.WindowedStreamJob, stream: DataFrame) -> DataFrame:
+
+def _run(spark: SparkSession, name: str, job: windowed.WindowedStreamJob, stream: OrderedTable) -> DataFrame:
     base = job_dir(spark, name)
     return job.run_to_end(stream, f"{base}/output", f"{base}/checkpoint")
 
@@ -72,6 +77,15 @@ def top_urls_per_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, "top_urls_per_window_stream", job, _clicks_stream(spark, data_dir))
 
 
+def top_urls_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printable top-URL report of every sliding minute, emitted once when the minute closes."""
+    def report(counts: DataFrame) -> DataFrame:
+        return ranking.ranking_reports(ranking.ranking_lists(ranking.top_n_per_window(counts, "url", TOP_URLS), "url"), "url", "Url")
+
+    job = windowed.count_job(SLIDING_SIZE, SLIDING_SLIDE, 0, ["url"], keep=F.col("url").isNotNull(), finish=report)
+    return _run(spark, "top_urls_report_stream", job, _clicks_stream(spark, data_dir))
+
+
 def _page_views(lines: DataFrame) -> DataFrame:
     rec = behavior_source.parse_valid(lines)
     return rec.where(F.col("behavior") == F.lit("pv")).select("seq", "item_id", "ts")
@@ -99,6 +113,28 @@ def frequent_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, "frequent_users_stream", job, _behavior_stream(spark, data_dir))
 
 
+def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and user, the items put in the cart and not bought afterwards, emitted when the day closes.
+
+    All that has to be kept of a day is the last time each user put an item in
+    the cart and the last time they bought it.
+    """
+    item = ["window_start", "window_end", "user_id", "item_id"]
+
+    def last(of: str, name: str):
+        return F.max(F.when(F.col("behavior") == of, F.col("ts"))).alias(name)
+
+    job = windowed.WindowedStreamJob(
+        size="1 day", slide=None, delay="1 second", keys=["user_id", "item_id"], prepare=behavior_source.parse_valid,
+        keep=F.col("behavior").isin("cart", "buy"), side_output=behavior_source.malformed,
+        partial=lambda p: p.groupBy(*item).agg(last("cart", "carted"), last("buy", "bought")),
+        merge=lambda m: m.groupBy(*item).agg(F.max("carted").alias("carted"), F.max("bought").alias("bought")),
+        finish=lambda m: m.where("carted IS NOT NULL AND (bought IS NULL OR bought < carted)")
+        .groupBy(utc_day("window_start").alias("day"), "user_id").agg(F.sort_array(F.collect_set("item_id")).alias("items")),
+    )
+    return _run(spark, "abandoned_carts_stream", job, _behavior_stream(spark, data_dir))
+
+
 # ------------------------------------------------------------ running results
 
 
@@ -111,6 +147,22 @@ def clicks_per_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.latest_per_key(spark, f"{base}/output", ["user_id"])
 
 
+def running_clicks_leader_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every click of the stream: the user's click count so far and the overall leading user."""
+    base = job_dir(spark, "running_clicks_leader_stream")
+    c = OrderedTable(read_table(spark, data_dir, "click_stream").select("seq", "user_id"), f"{base}/order")
+    start_running_counts(c, f"{base}/output", f"{base}/checkpoint", "user_id", ["seq"]).awaitTermination()
+    return commits.read_committed(spark, f"{base}/output").drop("batch_id")
+
+
+def word_count_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's count after each of its occurrences, over text lines read as a stream."""
+    base = job_dir(spark, "word_count_running")
+    words = OrderedTable(tokens(read_table(spark, data_dir, "text_lines")), f"{base}/order")
+    start_running_counts(words, f"{base}/output", f"{base}/checkpoint", "word", ["seq", "pos"]).awaitTermination()
+    return commits.read_committed(spark, f"{base}/output").select("seq", "pos", "word", "cnt")
+
+
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts updated as lines stream in."""
     base = job_dir(spark, "word_count_stream")
@@ -134,21 +186,13 @@ def top_user_by_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.latest_batch(spark, f"{base}/output")
 
 
-def session_user_clicks_stream(spark: SparkSession, data_dir: str, delay: str = "0 seconds") -> DataFrame:
-    """Per-user session counts with Spark's session windows, emitted when the watermark closes them.
+def session_user_clicks_stream(spark: SparkSession, data_dir: str, delay: str = SESSION_DELAY) -> DataFrame:
+    """Per-user session counts, each session emitted once when no click can reach it any more.
 
-    Sessions still open when the input ends stay in state, as on a live stream.
+    Clicks may arrive up to ``delay`` behind the latest event time. Later ones
+    are left out; all others make the same sessions as the batch job.
     """
-    base = job_dir(spark, "session_user_clicks_stream")
-    sessions = (
-        _clicks_stream(spark, data_dir).where(F.col("user_id").isNotNull())
-        .withWatermark("ts", delay)
-        .groupBy(F.session_window("ts", SESSION_GAP).alias("s"), "user_id")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select("user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt")
-    )
-    batches.write_batches(sessions, f"{base}/output", f"{base}/checkpoint", "append").awaitTermination()
-    return batches.read_batches(spark, f"{base}/output").drop("batch_id")
+    return _run(spark, "session_user_clicks_stream", windowed.session_job("user_id", SESSION_GAP, delay), _clicks_stream(spark, data_dir))
 
 
 def micro_batch_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +210,7 @@ def frequent_users_timer_stream(spark: SparkSession, data_dir: str) -> DataFrame
     from tidemark.streaming import timers as timer_stream
 
     base = job_dir(spark, "frequent_users_timer")
-    records = behavior_source.parse_valid(_behavior_stream(spark, data_dir))
+    records = OrderedTable(behavior_records(spark, data_dir), f"{base}/order")
     timer_stream.start(records, f"{base}/output", f"{base}/checkpoint", FREQUENT_THRESHOLD).awaitTermination()
     timer_stream.flush(spark, f"{base}/output", f"{base}/checkpoint", FREQUENT_THRESHOLD)
     return timer_stream.read_reports(spark, f"{base}/output")

@@ -7,13 +7,9 @@ filters and prune columns into the scan.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.session import job_dir
-
 MAX_FILES_PER_TRIGGER = 64
 
 
@@ -39,44 +35,10 @@ def read_table_stream(
     name is written as one; the table's own file system resolves it. New part
     files dropped into a folder table are picked up as they appear, oldest
     first. Jobs that need rows in the order of ``seq`` over a stored table use
-    :func:`read_table_in_order`.
+    :class:`tidemark.streaming.ordered.OrderedTable`.
     """
     path = table_path(data_dir, name)
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
-
-
-def read_table_in_order(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
-) -> DataFrame:
-    """Read a stored table as a stream whose micro-batches follow each other in ``seq``.
-
-    A file stream takes files by modification time, which says nothing about
-    ``seq`` when part files were written in parallel or copied. A table that
-    fits one micro-batch is read as it is. A larger one is first written to
-    the shared folder as files that ascend in both.
-    """
-    table = read_table(spark, data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files > max_files_per_trigger:
-        data_dir = job_dir(spark, "ordered_tables")
-        path = table_path(data_dir, name)
-        table.repartitionByRange(n_files, "seq").sortWithinPartitions("seq").write.parquet(path)
-        _date_by_name(spark, path)
-    return read_table_stream(spark, data_dir, name, table.schema, max_files_per_trigger)
-
-
-def _date_by_name(spark: SparkSession, folder: str) -> None:
-    """Give the part files of ``folder`` modification times a second apart, in the order of their names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    parts = [f.getPath() for f in files.listStatus(path) if f.getPath().getName().startswith("part-")]
-    parts.sort(key=lambda part: (len(part.getName()), part.getName()))
-    first = int(time.time()) - len(parts)
-    for i, part in enumerate(parts):
-        files.setTimes(part, (first + i) * 1000, -1)
-    times = [files.getFileStatus(part).getModificationTime() for part in parts]
-    if any(a >= b for a, b in zip(times, times[1:])):
-        raise RuntimeError(f"the file system of {folder} keeps no modification times, so its files can't be streamed in order")

@@ -4,9 +4,11 @@ Spark's own watermark advances only between micro-batches, so it keeps some
 rows that the per-row rule (the watermark in force when each row arrived)
 drops. This job keeps the per-row rule on a stream:
 
-* Each micro-batch is a static DataFrame. Its (row, window) pairs are
-  filtered with :func:`tidemark.operators.event_time.on_time_pairs`, given
-  the largest event time of all earlier batches.
+* Each micro-batch is a static DataFrame. Rows that are on time for all their
+  windows are aggregated per slide-long pane before they are spread over
+  windows; only late rows are filtered window by window
+  (:func:`tidemark.operators.event_time.on_time_panes`, given the largest
+  event time of all earlier batches).
 * Partial aggregates of windows that are still open are carried from one
   batch to the next as a small Parquet table, one version per batch id.
   They are merged with the new batch's partials.
@@ -33,14 +35,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tidemark.functions.time import duration_us
-from tidemark.operators.event_time import on_time_pairs
+from tidemark.operators.event_time import ONE_MS_US, on_time_panes, with_watermark_trace
+from tidemark.operators.windows import session_counts, spread_over_windows
 from tidemark.sinks import commits
 from tidemark.streaming import clock
+from tidemark.streaming.ordered import OrderedTable, for_each_batch
 
 
 @dataclass
@@ -54,6 +58,11 @@ class WindowedStreamJob:
     the same key; ``finish`` turns merged rows of closed windows into output.
     ``side_output`` optionally gives extra rows per batch (for example
     quarantined input lines), written under ``<output>_side``.
+
+    ``partial`` must also accept rows with the bounds of a pane, a part of
+    several windows. ``fresh``, when given, takes the place of panes and
+    ``partial``: it makes partial rows of a micro-batch and the clock before
+    it. ``grace_us`` keeps windows open for so much longer.
     """
 
     size: str
@@ -66,6 +75,8 @@ class WindowedStreamJob:
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df
     keep: Column | None = None
     side_output: Callable[[DataFrame], DataFrame] | None = None
+    fresh: Callable[[DataFrame, clock.Clock], DataFrame] | None = None
+    grace_us: int = 0
     ts: str = "ts"
     seq: str = "seq"
     _output: str = field(default="", init=False)
@@ -94,6 +105,16 @@ class WindowedStreamJob:
     def _outputs(self) -> list[str]:
         return [self._state, self._output, *([f"{self._output}_side"] if self.side_output is not None else [])]
 
+    def _closing_us(self) -> Column:
+        """The event time, in microseconds, that closes a window."""
+        return F.unix_micros("window_end") + F.lit(duration_us(self.delay) + self.grace_us)
+
+    def _per_window(self, rows: DataFrame, before: clock.Clock) -> DataFrame:
+        whole, late = on_time_panes(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
+        if late is None:
+            return self.partial(whole)
+        return spread_over_windows(self.partial(whole), self.size, self.slide).unionByName(self.partial(late))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if commits.is_finished(spark, self._outputs, batch_id):
@@ -105,14 +126,9 @@ class WindowedStreamJob:
             self.side_output(batch).write.parquet(commits.attempt_path(f"{self._output}_side", batch_id, attempt))
         carried, before = self._previous(spark, batch_id)
         after = clock.advance(before, rows, self.ts, self.seq)
-        pairs = on_time_pairs(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
-        fresh = self.partial(pairs)
+        fresh = self.fresh(rows, before) if self.fresh is not None else self._per_window(rows, before)
         merged = self.merge(fresh if carried is None else carried.unionByName(fresh)).persist()
-        delay_us = duration_us(self.delay)
-        if after.max_us is None:
-            closed_cond = F.lit(False)
-        else:
-            closed_cond = F.unix_micros("window_end") + F.lit(delay_us) <= F.lit(after.max_us)
+        closed_cond = F.lit(False) if after.max_us is None else self._closing_us() <= F.lit(after.max_us)
         self.finish(merged.where(closed_cond)).write.parquet(commits.attempt_path(self._output, batch_id, attempt))
         merged.where(~closed_cond).write.parquet(f"{state_path}/open")
         clock.write(spark, after, f"{state_path}/clock")
@@ -122,12 +138,12 @@ class WindowedStreamJob:
 
     # ------------------------------------------------------------ running
 
-    def start(self, stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+    def start(self, stream: DataFrame | OrderedTable, output: str, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
         """Start the query; ``output`` receives emitted rows and ``checkpoint`` the progress and state."""
         self._output = output.rstrip("/")
         self._state = f"{checkpoint.rstrip('/')}/windows"
-        writer = stream.writeStream.foreachBatch(self.process_batch).option(
+        writer = for_each_batch(stream, self.process_batch).option(
             "checkpointLocation", f"{checkpoint.rstrip('/')}/query"
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -147,13 +163,13 @@ class WindowedStreamJob:
         attempt = commits.committed_attempt(spark, self._state, last)
         base = commits.attempt_path(self._state, last, attempt)
         remaining = spark.read.parquet(f"{base}/open")
-        end = remaining.agg(F.max(F.unix_micros("window_end")) + F.lit(duration_us(self.delay))).first()[0]
+        end = remaining.agg(F.max(self._closing_us())).first()[0]
         mine = commits.new_attempt()
         self.finish(remaining).write.parquet(commits.attempt_path(self._output, last, mine))
         clock.write(spark, clock.read(spark, f"{base}/clock").at_least(end), commits.attempt_path(self._closed, last, mine))
         commits.commit_all(spark, [self._closed, self._output], last, mine)
 
-    def run_to_end(self, stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    def run_to_end(self, stream: DataFrame | OrderedTable, output: str, checkpoint: str) -> DataFrame:
         """Process everything available, close all windows and return the emitted rows."""
         spark = stream.sparkSession
         query = self.start(stream, output, checkpoint, available_now=True)
@@ -201,3 +217,35 @@ def distinct_job(size: str, slide: str | None, delay: str | int, value: str, out
         merge=lambda m: m.distinct(),
         finish=lambda m: m.groupBy(*win).agg(F.count(F.lit(1)).alias(out)),
     )
+
+
+def session_job(key: str, gap: str, delay: str | int) -> WindowedStreamJob:
+    """Rows per key and session; a session ends after a gap longer than ``gap``.
+
+    A row is late, and left out, when the watermark in force at its arrival
+    has reached its own event time plus the gap. All other rows make the same
+    sessions as in batch, wherever micro-batches end: a row can extend an open
+    session or join two. A session is emitted once no row can reach it any
+    more, one gap after the watermark passed its end.
+    """
+    gap_us, delay_us = duration_us(gap), duration_us(delay)
+
+    def fresh(rows: DataFrame, before: clock.Clock) -> DataFrame:
+        seen = F.unix_micros("_watermark")
+        if before.max_us is not None:
+            seen = F.greatest(seen, F.lit(before.max_us - delay_us - ONE_MS_US))
+        traced = with_watermark_trace(rows, "ts", "seq", delay, "_watermark")
+        on_time = traced.where(F.col(key).isNotNull() & F.coalesce(F.unix_micros("ts") + F.lit(gap_us - ONE_MS_US) > seen, F.lit(True)))
+        return session_counts(on_time, "ts", key, gap).withColumnsRenamed({"session_start": "window_start", "session_end": "window_end"})
+
+    def merge(sessions: DataFrame) -> DataFrame:
+        earlier = Window.partitionBy(key).orderBy("window_start", "window_end")
+        before = F.max("window_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        marked = sessions.withColumn("_new", F.coalesce((F.col("window_start") > before).cast("int"), F.lit(1)))
+        numbered = marked.withColumn("_n", F.sum("_new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(key, "_n").agg(F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"),
+                                               F.sum("cnt").alias("cnt")).drop("_n")
+
+    return WindowedStreamJob(
+        size=gap, slide=None, delay=delay, keys=[key], fresh=fresh, grace_us=gap_us, partial=lambda p: p, merge=merge,
+        finish=lambda m: m.select(key, F.col("window_start").alias("session_start"), F.col("window_end").alias("session_end"), "cnt"))
