@@ -67,3 +67,11 @@ def test_micro_batch_results_add_up(spark, scratch):
 
 def test_elements_keep_their_order(spark):
     assert [r[-1] for r in from_elements(spark, ["red", "white", "red"], "value string").collect()] == ["red", "white", "red"]
+
+
+def test_far_off_values_leave_buckets_even(spark):
+    from tidemark.operators import scan
+
+    values = spark.range(5000).selectExpr("id + 1000000 AS seq").union(spark.createDataFrame([(-(10**15),), (10**17,)], "seq long"))
+    sizes = [r["count"] for r in scan.with_buckets(values, "seq", min_buckets=10).groupBy(scan.BUCKET).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 520

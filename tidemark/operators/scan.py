@@ -5,8 +5,10 @@ seq)`` sends every row of a key to one task, and a running maximum over all
 rows sends the whole input to one task. Both break when one key holds a
 large share of the rows.
 
-Here the order column is cut into ``n`` contiguous ranges ("buckets") of
-equal width. Each row's result combines
+Here the order column is cut into ``n`` contiguous ranges ("buckets"). They
+have equal widths between the outermost thousandths of the rows, which lie in
+the first and the last bucket, so a few far-off values don't push all other
+rows into one. Each row's result combines
 
 * the aggregate over the same key in all earlier buckets, from a small
   table with one row per (key, bucket), and
@@ -33,17 +35,18 @@ from tidemark.session import shuffle_partitions
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1 << 21
 MAX_BUCKETS = 1 << 16
+EDGE = 0.001  # share of rows at either end that doesn't widen the buckets
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def with_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  min_buckets: int | None = None, max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Add ``_bucket``: the index of the equal-width range of ``order_col`` the row falls in.
+    """Add ``_bucket``: the index of the range of ``order_col`` the row falls in.
 
-    One small aggregate (minimum, maximum and count) sizes the buckets; the
-    bucket itself is integer arithmetic on the row, so it is the same on
-    every recomputation.
+    One small aggregate (two approximate quantiles and the count) sizes the
+    buckets; the bucket itself is integer arithmetic on the row, so it is the
+    same for equal values and grows with them.
     """
     return with_buckets_counted(df, order_col, rows_per_bucket, min_buckets, max_buckets)[0]
 
@@ -51,9 +54,9 @@ def with_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_R
 def with_buckets_counted(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                          min_buckets: int | None = None, max_buckets: int = MAX_BUCKETS) -> tuple[DataFrame, int]:
     """:func:`with_buckets`, also returning the row count it measured."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, count = stats["lo"], stats["hi"], stats["n"]
-    return _bucketed(df, order_col, lo, hi, count, rows_per_bucket, min_buckets, max_buckets), count
+    stats = df.agg(F.percentile_approx(order_col, [EDGE, 1 - EDGE]).alias("edges"), F.count(F.lit(1)).alias("n")).first()
+    lo, hi = stats["edges"] or (None, None)
+    return _bucketed(df, order_col, lo, hi, stats["n"], rows_per_bucket, min_buckets, max_buckets), stats["n"]
 
 
 def _bucketed(df: DataFrame, order_col: str, lo, hi, count: int, rows_per_bucket: int, min_buckets: int | None,
@@ -64,7 +67,8 @@ def _bucketed(df: DataFrame, order_col: str, lo, hi, count: int, rows_per_bucket
     floor = min_buckets if min_buckets is not None else shuffle_partitions(spark)
     n = max(1, min(max_buckets, max(floor, math.ceil(count / rows_per_bucket))))
     width = max(1, -(-(int(hi) - int(lo) + 1) // n))
-    return df.withColumn(BUCKET, F.expr(f"({order_col} - CAST({int(lo)} AS BIGINT)) div CAST({width} AS BIGINT)"))
+    inside = F.greatest(F.lit(int(lo)), F.least(F.lit(int(hi)), F.col(order_col).cast("long")))
+    return df.withColumn(BUCKET, F.floor((inside - F.lit(int(lo))) / F.lit(width)).cast("long"))
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], value: Column, how: str, out: str,
