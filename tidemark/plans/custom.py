@@ -23,6 +23,7 @@ from tidemark.sources.text import read_text_lines
 from tidemark.streaming import processors
 
 FOLLOW_UP_MS = 10_000
+ALERT_PARTS = 16
 
 CLICK_FOLLOWUP_ALERTS_SQL = """
 WITH c AS (SELECT seq, user_id, arrival_ts FROM click_stream WHERE user_id IS NOT NULL),
@@ -74,9 +75,10 @@ def click_alerts_stream(spark: SparkSession, data_dir: str, stall_s: float = 600
     """
     base = job_dir(spark, "click_alerts_stream")
     expected = clicks(spark, data_dir).where(F.col("user_id").isNotNull()).count()
+    # Follow-ups don't depend on one another, so a heavy user's are dealt to several keys.
     stream = read_table_stream(spark, data_dir, "click_stream").where(F.col("user_id").isNotNull()).select(
-        "user_id", "seq")
-    alerts = processors.keyed_process(stream, "user_id", processors.FollowUpAlerts(FOLLOW_UP_MS),
+        "user_id", F.pmod("seq", F.lit(ALERT_PARTS)).alias("part"))
+    alerts = processors.keyed_process(stream, ["user_id", "part"], processors.FollowUpAlerts(FOLLOW_UP_MS),
                                       processors.ALERT_SCHEMA, time_mode="ProcessingTime")
     query = batches.write_batches(alerts, f"{base}/output", f"{base}/checkpoint", "append", available_now=False,
                                   processing_time="1 second")

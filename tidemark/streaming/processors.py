@@ -97,7 +97,7 @@ class HeldUntilMidnight(StatefulProcessor):
         pass
 
 
-def keyed_process(stream: DataFrame, key: str, processor: StatefulProcessor, output_schema: str,
+def keyed_process(stream: DataFrame, key: str | list[str], processor: StatefulProcessor, output_schema: str,
                   time_mode: str = "None", output_mode: str = "Append") -> DataFrame:
     """Run a caller's per-key processor (value, list and map state, timers) over a stream."""
     use_rocksdb(stream.sparkSession)
