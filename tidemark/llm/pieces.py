@@ -8,10 +8,13 @@ results put together. Most pieces are words that occur again and again.
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
+
 _CUT = re.compile(r" (?<=\S )")
 _RUN_CHARS = 1 << 20
 
@@ -29,9 +32,14 @@ def pieces(text: str) -> Iterator[list[str]]:
 
 
 class PieceCache:
-    """What ``encode`` returns for each piece, kept until there are more than ``size`` of them."""
+    """What ``encode`` returns for each piece, kept until there are more than ``size`` of them.
+
+    ``encode`` is given pieces that follow a space each. All but the last end
+    in another character than white space, so they can be encoded as one text
+    with spaces between them.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[Any]], size: int = 1 << 17) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], size: int = 1 << 17) -> None:
         self.encode, self.size = encode, size
         self.known: dict[str, Any] = {}
 
@@ -39,7 +47,44 @@ class PieceCache:
         """The results for a run of pieces, in order."""
         if len(self.known) > self.size:
             self.known.clear()
-        missing = list(set(run).difference(self.known))
+        missing = set(run).difference(self.known)
         if missing:
-            self.known.update(zip(missing, self.encode(missing)))
+            last = run[-1]
+            if last in missing and (not last or last[-1].isspace()):
+                missing.discard(last)
+                self.known[last], = self.encode([last])
+            found = list(missing)
+            self.known.update(zip(found, self.encode(found)))
         return list(map(self.known.__getitem__, run))
+
+
+def _byte_values() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in set(printable)]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+class ByteLevelTokenizer:
+    """A byte-level vocabulary, given as the content of a tokenizer in JSON form, and the bytes of its tokens."""
+
+    def __init__(self, content: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = True
+        values, vocabulary = _byte_values(), self.tokenizer.get_vocab()
+        self.bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            self.bytes[number] = bytes(values.get(c, 0) for c in token)
+        self.lengths = np.array(list(map(len, self.bytes)))
+
+    def encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def piece_lengths(self, found: list[str]) -> list[int]:
+        """How many tokens each piece has, as :class:`PieceCache` asks for them."""
+        ends = np.cumsum([len(piece.encode()) + 1 for piece in found])
+        tokens = np.searchsorted(np.cumsum(self.lengths[self.encode(" " + " ".join(found))]), ends, "right") if found else ends
+        return np.diff(tokens, prepend=0).tolist()

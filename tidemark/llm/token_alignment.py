@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.pieces import PieceCache, pieces
+from tidemark.llm.pieces import ByteLevelTokenizer, PieceCache, pieces
 from tidemark.llm.storage import stored
 from tidemark.operators.joins import join_small
 
@@ -60,14 +60,11 @@ class Piece(NamedTuple):
     first: int
     second: int
     groups: str
-    links: tuple[int, ...]
+    links: list[int]
 
 
-def _byte_values() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in set(printable)]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+def _spelled(numbers: int, end: str) -> np.ndarray:
+    return np.array([f"{number}{end}" for number in range(numbers)], object)
 
 
 class Aligner:
@@ -75,37 +72,53 @@ class Aligner:
 
     def __init__(self, first: str, second: bytes) -> None:
         """``first`` is the content of a tokenizer in JSON form, ``second`` that of a sentence-piece model."""
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.first, self.second = Tokenizer.from_str(first), SentencePieceProcessor(model_proto=second)
-        self.first.encode_special_tokens = True
-        values = _byte_values()
-        self.first_bytes = {i: bytes(values.get(c, 0) for c in token) for token, i in self.first.get_vocab().items()}
-        self.second_bytes = [
+        self.first, self.second = ByteLevelTokenizer(first), SentencePieceProcessor(model_proto=second)
+        self.bytes = [
             bytes([int(token[3:5], 16)]) if self.second.is_byte(i) else token.replace(_SPACE, " ").encode()
             for i, token in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
+        self.lengths = np.array(list(map(len, self.bytes)))
         self.space = self.second.piece_to_id(_SPACE)
+        size = max(len(self.bytes), len(self.first.bytes))
+        self.inner, self.middle, self.final = _spelled(size, ","), _spelled(size, "|"), _spelled(size, ";")
 
     def align(self, found: list[str]) -> list[Piece | None]:
-        """The aligned tokens of pieces that follow a space; None where a vocabulary doesn't give their bytes back."""
-        first = self.first.encode_batch_fast([" " + piece for piece in found], add_special_tokens=False)
-        second = self.second.encode(found, num_threads=1)
-        return [self._groups((" " + piece).encode(), a.ids, b or [self.space]) for piece, a, b in zip(found, first, second)]
-
-    def _groups(self, text: bytes, first: list[int], second: list[int]) -> Piece | None:
-        left, right = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(left) != text or b"".join(right) != text:
-            return None
-        ends = dict(zip(itertools.accumulate(map(len, left)), itertools.count(1)))
-        groups, links, a, b = [], [], 0, 0
-        for count, end in enumerate(itertools.accumulate(map(len, right)), 1):
-            if end in ends:
-                groups.append(f"{','.join(map(str, first[a:ends[end]]))}|{','.join(map(str, second[b:count]))}")
-                a, b = ends[end], count
-                links.append(second[b - 1] << _ID_BITS | first[a - 1])
-        return Piece(len(first), len(second), ";".join(groups), tuple(links))
+        """The aligned tokens of pieces, as :class:`PieceCache` asks for them.
+
+        None stands for pieces whose bytes one of the vocabularies doesn't give back.
+        """
+        if not found:
+            return []
+        text = " ".join(found)
+        first, second = self.first.encode(" " + text), self.second.encode(text, num_threads=1) or [self.space]
+        whole = (" " + text).encode()
+        if b"".join(map(self.first.bytes.__getitem__, first)) != whole or b"".join(map(self.bytes.__getitem__, second)) != whole:
+            half = len(found) // 2
+            return self.align(found[:half]) + self.align(found[half:]) if half else [None]
+        return self._aligned(found, np.array(first), np.array(second))
+
+    def _aligned(self, found: list[str], first: np.ndarray, second: np.ndarray) -> list[Piece]:
+        first_ends, second_ends = np.cumsum(self.first.lengths[first]), np.cumsum(self.lengths[second])
+        _, a, b = np.intersect1d(first_ends, second_ends, True, True)
+        links = (second[b] << _ID_BITS | first[a]).tolist()
+        # In writing, a group's first tokens precede its second tokens; each token brings the sign behind it.
+        groups_a, groups_b = np.searchsorted(a, np.arange(len(first))), np.searchsorted(b, np.arange(len(second)))
+        signs_a, signs_b = self.inner[first], self.inner[second]
+        signs_a[a], signs_b[b] = self.middle[first[a]], self.final[second[b]]
+        signs = np.empty(len(first) + len(second), object)
+        signs[np.arange(len(first)) + np.concatenate([[0], b + 1])[groups_a]] = signs_a
+        signs[np.arange(len(second)) + a[groups_b] + 1] = signs_b
+        signs = signs.tolist()
+
+        ends = np.searchsorted(first_ends[a], np.cumsum([len(piece.encode()) + 1 for piece in found]))
+        counts_a, counts_b = a[ends] + 1, b[ends] + 1
+        result, start, link = [], 0, 0
+        for end, next_link, n_first, n_second in zip((counts_a + counts_b).tolist(), (ends + 1).tolist(), np.diff(counts_a, prepend=0).tolist(),
+                                                     np.diff(counts_b, prepend=0).tolist()):
+            result.append(Piece(n_first, n_second, "".join(signs[start:end]), links[link:next_link]))
+            start, link = end, next_link
+        return result
 
 
 class Runs:
@@ -179,18 +192,20 @@ def _encode(docs: DataFrame, first_file: str, second_file: str, hashed: bool) ->
 
     def document(cache: PieceCache, text: str) -> tuple[int, int, str, np.ndarray]:
         n_first = n_second = 0
-        digest, written, links = hashlib.sha256(), [], [np.zeros(0, np.int64)]
-        for number, run in enumerate(pieces(text) if text else ()):
+        digest, last, written, links = hashlib.sha256(), "", [], [np.zeros(0, np.int64)]
+        for run in pieces(text) if text else ():
             found = cache.look_up(run)
             if None in found:
                 return 0, 0, "", links[0]
             first, second, groups, linked = zip(*found)
             n_first, n_second = n_first + sum(first), n_second + sum(second)
             links.append(np.fromiter(itertools.chain.from_iterable(linked), np.int64))
-            groups = ";" * (number > 0) + ";".join(groups)
-            digest.update(groups.encode())
-            written.append("" if hashed else groups)
-        return n_first, n_second, digest.hexdigest() if hashed and n_first else "".join(written), np.concatenate(links)
+            written.append("".join(groups))
+            if hashed:
+                # Every group ends in a sign, which doesn't belong to the text's last one.
+                digest.update((last + written.pop())[:-1].encode())
+                last = ";"
+        return n_first, n_second, digest.hexdigest() if hashed and n_first else "".join(written)[:-1], np.concatenate(links)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, runs = PieceCache(Aligner(*vocabularies.value).align), Runs()
