@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.pieces import PieceCache, pieces
+from tidemark.llm.pieces import ByteLevelTokenizer, PieceCache, pieces
 from tidemark.llm.storage import stored
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -33,23 +33,18 @@ def encoded_lengths(docs: DataFrame, text_col: str = "text", tokenizer_file: str
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        tokenizer = ByteLevelTokenizer(vocabulary.value)
+        words = PieceCache(tokenizer.piece_lengths)
 
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
+        def length(text: str) -> int:
+            if not text:
+                return 0
+            runs = pieces(text)
+            first, *others = next(runs)
+            return len(tokenizer.encode(first)) + sum(words.look_up(others)) + sum(sum(words.look_up(run)) for run in runs)
 
-        def token_counts(texts: list[str]) -> list[int]:
-            return [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        words = PieceCache(lambda found: token_counts([" " + piece for piece in found]))
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column(0)]
-            lengths = token_counts([next(pieces(text))[0] for text in texts])
-            for row, text in enumerate(texts):
-                for number, run in enumerate(pieces(text)):
-                    lengths[row] += sum(words.look_up(run if number else run[1:]))
-            yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["length"])
+            yield pa.RecordBatch.from_arrays([pa.array([length(text.as_py()) for text in batch.column(0)], pa.int64())], ["length"])
 
     return docs.select(text_col).mapInArrow(encode, "length long")
 
