@@ -37,14 +37,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the largest id of every near-duplicate group.
+    """Keep the longest document of every near-duplicate group, and of equally long ones that with the largest id.
 
-    Repeated lines were left in the largest document that holds them, so the
-    smallest of a group may be the copy that lost them.
+    Each repeated line was left in one document only. That one is longer than
+    its near copies without the line, so the line isn't lost with it.
     """
     groups = stored(shingle_join.near_duplicates(docs), "near_duplicate_groups")
-    largest = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
-    return _without(docs, groups.join(largest, "doc_id", "left_anti"))
+    shared = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = join_small(groups.select("doc_id", "component_id"), stored(shared, "shared_groups"), "component_id")
+    members = stored(members, "group_members")
+    sizes = join_small(docs.select("doc_id", F.length("text").alias("_size")), members, "doc_id")
+    kept = sizes.groupBy("component_id").agg(F.max_by("doc_id", F.struct("_size", "doc_id")).alias("doc_id"))
+    return _without(docs, sizes.join(kept, "doc_id", "left_anti"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
