@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.llm.textbytes import mix, text_chunks
 from tidemark.operators.joins import join_small
 
@@ -78,16 +79,20 @@ class LanguageFilter:
 
 def learn(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           max_per_language: int = 1000, min_share: float = 1e-5, min_ratio: float = 0.2) -> LanguageFilter:
-    """Build the filter from at most ``max_per_language`` documents of each language.
+    """Build the filter from about ``max_per_language`` documents of each language, or all if there are fewer.
+
+    The hash of its id and text decides whether a document is taken, so no task has to
+    rank the documents of a language.
 
     A language contains an n-gram that makes up at least ``min_share`` of its
     n-grams, which bounds the filter's size, and at least ``min_ratio`` of the
     share it has in the language where it is most common.
     """
-    known = docs.where(learn_from & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("_id"), "_id")
-    picked = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_per_language).drop("_n")
-    texts = join_small(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")), picked, "_id")
+    known = docs.where(learn_from & F.col(lang_col).isNotNull())
+    known = known.select(F.xxhash64(id_col, text_col).alias("_draw"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sizes = known.groupBy("lang").agg((F.lit(max_per_language) / F.count("*")).alias("_share"))
+    draw = F.pmod("_draw", F.lit(1 << 30)) / (1 << 30)
+    texts = join_small(known, stored(sizes, "language_sizes"), "lang").where(draw < F.col("_share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _letters()
