@@ -52,8 +52,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return _without(docs, decontamination.contained_items(docs, read_table(spark, data_dir, "benchmark")))
+    """Drop documents that contain a benchmark item of five words or more; shorter ones occur by chance."""
+    return _without(docs, decontamination.contained_items(docs, read_table(spark, data_dir, "benchmark"), min_words=5))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

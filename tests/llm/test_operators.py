@@ -115,11 +115,24 @@ def test_perfect_hash_is_minimal():
 
 
 def test_contained_items_match_all_pairs(spark, docs, texts):
-    items = [(0, texts[7]), (1, " ".join((texts[-1] or "").split()[900:940])), (2, None), (3, "one two"), (4, "absent words only here now"), (None, "x")]
-    got = {(r.doc_id, r.item_id): r.n_shared for r in decontamination.contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    want = {(d, i): len(shingles(item) & shingles(text)) for i, item in items[:5] for d, text in enumerate(texts)
-            if shingles(item) and 100 * len(shingles(item) & shingles(text)) >= 80 * len(shingles(item))}
-    assert got == want and want
+    long_text = (texts[-1] or "").split()
+    items = [(0, texts[7]), (1, " ".join(long_text[900:940])), (2, None), (3, "one two"), (4, "absent words only here now"), (5, ""), (None, "x")]
+    items += [(100 + n, " ".join(long_text[50 * n:50 * n + n])) for n in range(1, 51)]
+    # Every sixth word or so replaced, near the allowed share of missing shingles.
+    items += [(200 + n, " ".join(long_text[50 * n:50 * n + n - 3] + ["other"] + long_text[50 * n + n - 2:50 * n + n])) for n in range(10, 51)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+
+    def expected(item, text):
+        width = min(5, len(words(item)))
+        w = words(text)
+        runs = {tuple(w[i:i + width]) for i in range(len(w) - width + 1)}
+        return len(shingles(item) & runs)
+
+    want = {(d, i): expected(item, text) for i, item in items if i is not None and shingles(item) for d, text in enumerate(texts)}
+    want = {pair: n for pair, n in want.items() if 100 * n >= 80 * len(shingles(dict(items)[pair[1]]))}
+    assert {(r.doc_id, r.item_id): r.n_shared for r in decontamination.contained_items(docs, table).collect()} == want
+    long_enough = {pair: n for pair, n in want.items() if len(words(dict(items)[pair[1]])) >= 5}
+    assert {(r.doc_id, r.item_id): r.n_shared for r in decontamination.contained_items(docs, table, min_words=5).collect()} == long_enough
 
 
 def test_mix_meets_its_targets(docs, texts):
@@ -202,6 +215,15 @@ def test_languages_and_texts_without_letters(spark):
     assert (got[100], got[101], got[102], got[103]) == ("de", "und", "und", "und")
 
 
+def test_large_languages_are_learnt_from_a_share(spark):
+    # Made-up words: each language has its own.
+    rows = [(i, " ".join(f"{lang}word{j % 7}" for j in range(i % 9 + 3)), lang) for lang, n in (("aa", 3000), ("bb", 30)) for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(table, F.lit(True), max_per_language=100)
+    counts = {r.lang_pred: r["count"] for r in language.identify_languages(table, model).groupBy("lang_pred").count().collect()}
+    assert counts == {"aa": 3000, "bb": 30}
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert shingle_join.near_duplicates(none).count() == 0
