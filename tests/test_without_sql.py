@@ -183,3 +183,29 @@ def test_associative_reduce_equals_plain_fold(spark, small_dir, buckets):
                                   "url_changes bigint", running=False, min_buckets=buckets)
     assert {r["user_id"]: r["url_changes"] for r in final.collect()} == {k[1]: v for k, v in want.items()
                                                                           if isinstance(k, tuple)}
+
+
+def test_recommendations_follow_each_user(spark):
+    # Made-up records: two tastes, one item that everybody likes, and a newcomer with a single record.
+    rows = [(f"u{i}", item, "tea" if i % 2 else "wool") for i in range(20) for item in [f"{'tea' if i % 2 else 'wool'}{i % 3}"] * 30 + ["all"]]
+    rows += [("", "tea0", "tea")]
+    records = spark.createDataFrame(rows, "user_id string, item_id string, category_id string")
+    got = {}
+    for r in behavior.recommend_items(records, 3).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append(r.item_id)
+    assert len(got) == 21 and all(len(set(items)) == 3 for items in got.values())
+    assert all("all" in items for items in got.values())
+    assert all(got[f"u{i}"][0] == f"{'tea' if i % 2 else 'wool'}{i % 3}" for i in range(20))
+    assert behavior.recommend_items(records.limit(0)).count() == 0
+
+
+def test_recommendations_meet_the_last_day(spark, small_dir):
+    records = behavior_records(spark, small_dir).withColumn("day", F.to_date("ts"))
+    last = records.agg(F.max("day")).first()[0]
+    earlier, later = records.where(F.col("day") < F.lit(last)), records.where(F.col("day") == F.lit(last)).select("user_id", "item_id").distinct()
+    got = behavior.item_recommendations(spark, small_dir).cache()
+    popular = earlier.groupBy("item_id").agg(F.countDistinct("user_id").alias("users")).orderBy(F.desc("users"), "item_id").limit(5)
+    same_for_all = later.join(popular, "item_id").join(earlier.select("user_id").distinct(), "user_id").count()
+    assert got.join(later, ["user_id", "item_id"]).count() >= same_for_all / 2
+    assert got.select("user_id").distinct().count() == earlier.select("user_id").distinct().count()
+    assert got.groupBy("user_id").agg(F.collect_set("item_id").alias("items")).select(F.sort_array("items")).distinct().count() > 1

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import behavior_record_line
 from tidemark.functions.time import next_midnight as next_midnight_expr
 from tidemark.functions.time import utc_day
-from tidemark.operators import pairs, ranking, timers, windows
+from tidemark.operators import pairs, ranking, scan, timers, windows
 from tidemark.plans.inputs import behavior_records
 from tidemark.session import job_dir
 from tidemark.sinks import commits
@@ -225,3 +225,84 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     bought = behavior_records(spark, data_dir).where(F.col("behavior") == "buy")
     baskets = bought.select(F.struct("user_id", utc_day("ts").alias("day")).alias("basket"), "item_id")
     return pairs.top_companions(baskets, "basket", "item_id", TOGETHER_TOP)
+
+
+# ------------------------------------------------------------ credit for views, recommendations
+
+PURCHASE_ATTRIBUTION_SQL = f"""
+WITH r AS (SELECT user_id, item_id, category_id, behavior, ts, min(seq) AS seq FROM ({BEHAVIOR_RECORDS_SQL}) GROUP BY 1, 2, 3, 4, 5)
+SELECT b.seq, b.user_id, b.item_id, b.ts AS buy_ts, count(v.ts) AS views, min(v.ts) AS first_view_ts, max(v.ts) AS last_view_ts
+FROM r b LEFT JOIN r v ON v.behavior = 'pv' AND v.user_id = b.user_id AND v.item_id = b.item_id AND v.ts <= b.ts
+WHERE b.behavior = 'buy' GROUP BY 1, 2, 3, 4
+"""
+
+RECOMMENDED = 5
+CATEGORY_WEIGHT = 0.5  # what a record says about other items of its category, against 1 for its own item
+POPULAR_WEIGHT = 5  # records' worth of trust in what all users like; much more would give everybody the same list
+
+
+def attribute_purchases(records: DataFrame) -> DataFrame:
+    """``seq, user_id, item_id, buy_ts, views, first_view_ts, last_view_ts`` for every purchase.
+
+    Counts the buyer's earlier views of the item and gives the first and last
+    of them; null times when there are none. Repeated records count once. The
+    counts run over ranges of time, so a pair of user and item with very many
+    records is spread over tasks.
+    """
+    once = records.where("behavior IN ('buy', 'pv')").groupBy("user_id", "item_id", "category_id", "behavior", "ts").agg(F.min("seq").alias("seq"))
+    bought = records.where("behavior = 'buy'").select("user_id", "item_id").distinct()
+    path = job_dir(records.sparkSession, "purchase_paths")
+    once.join(bought, ["user_id", "item_id"], "left_semi").withColumn("is_buy", F.col("behavior") == "buy").write.parquet(path)
+    steps = scan.with_buckets(records.sparkSession.read.parquet(path).withColumn("second", F.unix_seconds("ts")), "second")
+    view_ts = F.when(~F.col("is_buy"), F.col("ts"))
+    for out, value, how in (("views", F.when(F.col("is_buy"), 0).otherwise(1), "sum"), ("first_view_ts", view_ts, "min"), ("last_view_ts", view_ts, "max")):
+        steps = scan.running(steps, ["user_id", "item_id"], ["ts", "is_buy"], value, how, out)
+    return steps.where("is_buy").select("seq", "user_id", "item_id", F.col("ts").alias("buy_ts"), "views", "first_view_ts", "last_view_ts")
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every purchase, how often its buyer had viewed the item before, and when first and last."""
+    return attribute_purchases(behavior_records(spark, data_dir))
+
+
+def recommend_items(records: DataFrame, n: int = RECOMMENDED, category_weight: float = CATEGORY_WEIGHT,
+                    popular_weight: float = POPULAR_WEIGHT) -> DataFrame:
+    """``user_id, rank, item_id``: the ``n`` items that each user is likeliest to turn to next.
+
+    An item's score adds up the user's own records of it, the user's interest
+    in its category times the item's share of that category, and the share of
+    all users who know it, the last two weighted. They are only added for the
+    ``n`` leading items of each category and of the whole shop, so every user
+    has a few candidates.
+    """
+    path = job_dir(records.sparkSession, "item_interest")
+    records.groupBy("user_id", "item_id", "category_id").agg(F.count(F.lit(1)).alias("cnt")).write.parquet(path)
+    interest = records.sparkSession.read.parquet(path)
+
+    items = interest.groupBy("category_id", "item_id").agg(F.sum("cnt").alias("cnt"))
+    totals = items.groupBy("category_id").agg(F.sum("cnt").alias("total"))
+    in_category = Window.partitionBy("category_id").orderBy(F.desc("cnt"), "item_id")
+    leading = items.withColumn("_rank", F.row_number().over(in_category)).where(F.col("_rank") <= n).join(totals, "category_id")
+    leading = leading.select("category_id", "item_id", (category_weight * F.col("cnt") / F.col("total")).alias("share"))
+    known = interest.select("user_id", "item_id").distinct()
+    popular = known.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").limit(n)
+    everyone = max(1, interest.select("user_id").distinct().count())
+    liked = [F.struct(F.lit(row["item_id"]).alias("item_id"), F.lit(popular_weight * row["count"] / everyone).alias("score"))
+             for row in popular.collect()]
+
+    own = interest.select("user_id", "item_id", F.col("cnt").cast("double").alias("score"))
+    categories = interest.groupBy("user_id", "category_id").agg(F.sum("cnt").alias("cnt"))
+    similar = categories.join(leading, "category_id").select("user_id", "item_id", (F.col("cnt") * F.col("share")).alias("score"))
+    scores = own.unionByName(similar)
+    if liked:
+        scores = scores.unionByName(interest.select("user_id").distinct().select("user_id", F.inline(F.array(*liked))))
+    scores = scores.groupBy("user_id", "item_id").agg(F.round(F.sum("score"), 9).alias("score"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("user_id", "rank", "item_id")
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five items that each shop user is likely to turn to next, learnt from all days but the last, which is left for tests."""
+    records = behavior_records(spark, data_dir).withColumn("day", utc_day("ts"))
+    last = records.agg(F.max("day")).first()[0]
+    return recommend_items(records.where(F.col("day") < F.lit(last)))

@@ -1,4 +1,4 @@
-"""Jobs about visitors: a clean click log, page-to-page transitions and retention."""
+"""Jobs about visitors: a clean click log, page-to-page transitions, retention, the checkout funnel and robots."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemark.functions.time import utc_day
+from tidemark.operators.joins import join_small
 from tidemark.plans.inputs import app_clicks, clicks
 from tidemark.session import job_dir
 
@@ -102,3 +103,79 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = clicks(spark, data_dir).where("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set(utc_day("ts")).alias("days"))
     visits = seen.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
     return visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("users"))
+
+
+# ------------------------------------------------------------ funnels and robots
+
+FUNNEL_PAGES = {"product": None, "cart": "/cart", "checkout": "/checkout", "payment": "/payment"}  # any product page is the first step
+ROBOT_HOURS = 20  # people aren't active in this many different hours of one day
+
+CHECKOUT_FUNNEL_SQL = f"""
+WITH c AS (SELECT user_id, ts, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, rtrim(lower(string_split(url, '?')[1]), ' /') AS page
+           FROM ({CLEAN_CLICK_LOG_SQL}) WHERE user_id IS NOT NULL AND url IS NOT NULL),
+s1 AS (SELECT user_id, day, min(ts) AS reached FROM c WHERE page LIKE '/product/%' GROUP BY 1, 2),
+s2 AS (SELECT user_id, day, min(ts) AS reached FROM c JOIN s1 USING (user_id, day) WHERE page = '/cart' AND ts >= reached GROUP BY 1, 2),
+s3 AS (SELECT user_id, day, min(ts) AS reached FROM c JOIN s2 USING (user_id, day) WHERE page = '/checkout' AND ts >= reached GROUP BY 1, 2),
+s4 AS (SELECT user_id, day, min(ts) AS reached FROM c JOIN s3 USING (user_id, day) WHERE page = '/payment' AND ts >= reached GROUP BY 1, 2),
+r AS (SELECT day, 1 AS step FROM s1 UNION ALL SELECT day, 2 FROM s2 UNION ALL SELECT day, 3 FROM s3 UNION ALL SELECT day, 4 FROM s4)
+SELECT d.day, n.step, n.step_name, count(r.step) AS users
+FROM (SELECT DISTINCT day FROM c) d
+CROSS JOIN (VALUES (1, 'product'), (2, 'cart'), (3, 'checkout'), (4, 'payment')) n(step, step_name)
+LEFT JOIN r ON r.day = d.day AND r.step = n.step
+GROUP BY 1, 2, 3
+"""
+
+ROBOT_FREE_CLICK_LOG_SQL = f"""
+WITH c AS ({CLEAN_CLICK_LOG_SQL}),
+robots AS (SELECT user_id FROM c WHERE user_id IS NOT NULL GROUP BY user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE)
+           HAVING count(DISTINCT date_trunc('hour', ts AT TIME ZONE 'UTC')) >= 20)
+SELECT * FROM c WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM robots)
+"""
+
+
+def page_of(url: Column) -> Column:
+    """A URL's page: without the query, in lower case, without spaces and slashes at the end."""
+    return F.regexp_replace(F.lower(F.substring_index(url, "?", 1)), "[ /]+$", "")
+
+
+def funnel(log: DataFrame) -> DataFrame:
+    """``day, step, step_name, users``: how many users get to each step of a purchase on each UTC day.
+
+    A user reaches a step with the first click on its page that isn't before
+    the one that reached the step before. Each step is one join with the users
+    who got that far, so no task has to walk through all clicks of a user.
+    """
+    seen = log.where("user_id IS NOT NULL AND url IS NOT NULL").select("user_id", "ts", utc_day("ts").alias("day"), page_of(F.col("url")).alias("page"))
+    reached, users = None, None
+    for step, page in enumerate(FUNNEL_PAGES.values(), 1):
+        visits = seen.where(F.col("page").startswith("/product/") if page is None else F.col("page") == page)
+        if reached is not None:
+            visits = visits.join(reached, ["user_id", "day"]).where("ts >= reached_at")
+        reached = visits.groupBy("user_id", "day").agg(F.min("ts").alias("reached_at"))
+        count = reached.groupBy("day").agg(F.count(F.lit(1)).alias("users")).withColumn("step", F.lit(step))
+        users = count if users is None else users.unionByName(count)
+    names = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(name).alias("step_name")) for i, name in enumerate(FUNNEL_PAGES, 1)])
+    steps = seen.select("day").distinct().select("day", F.inline(names))
+    return steps.join(users, ["day", "step"], "left").select("day", "step", "step_name", F.coalesce("users", F.lit(0)).alias("users"))
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors get from a product page to cart, checkout and payment each day, on web and app together."""
+    return funnel(clean_click_log(spark, data_dir))
+
+
+def without_robots(log: DataFrame, hours: int = ROBOT_HOURS) -> DataFrame:
+    """``log`` without the clicks of users who were active in at least ``hours`` different hours of one UTC day.
+
+    The rule looks at how steadily somebody clicks, not at how much, so it
+    means the same for small and large logs. Clicks without a user stay.
+    """
+    active = log.where("user_id IS NOT NULL").select("user_id", F.date_trunc("hour", "ts").alias("hour")).distinct()
+    days = active.groupBy("user_id", utc_day("hour").alias("day")).count()
+    robots = days.where(F.col("count") >= hours).select("user_id").distinct()
+    return join_small(log, robots, "user_id", "left_anti").select(*log.columns)
+
+
+def robot_free_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean click log without the clicks of robots, which distort counts, rankings and leaders."""
+    return without_robots(clean_click_log(spark, data_dir))
