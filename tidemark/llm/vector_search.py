@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import stored
 from tidemark.session import shuffle_partitions
 
-PIVOTS, ORDERED, RERANKED = 128, 32, 0.4
+PIVOTS, ORDERED = 512, 64
+RERANKED = 12  # times the square root of a block's size: 2,172 of 32,768 vectors
 BLOCK_VECTORS, BLOCK_QUERIES = 1 << 15, 1 << 13
 
 
@@ -46,7 +47,7 @@ class PermutationIndex:
 
     def search(self, queries: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per query: the rows with the largest inner products among those with the closest orders, and these products."""
-        keep = min(len(self.vectors), max(4 * count, int(np.ceil(RERANKED * len(self.vectors)))))
+        keep = min(len(self.vectors), max(4 * count, int(np.ceil(RERANKED * len(self.vectors) ** 0.5))))
         for query, order in zip(queries, self._nearest(np.column_stack([queries, np.zeros(len(queries))]))):
             # A pivot missing from one order counts as ranked just behind it, so every shared one saves distance.
             saved = np.zeros(len(self.vectors), np.int16)
@@ -69,8 +70,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     ``queries`` has the columns of ``vectors``. Returns ``(query_id, rank,
     vec_id, score)``, rank 1 being the nearest and ties going to the smaller
     id. A query's own id is never among its neighbours. The search is
-    approximate: the index decides which part of a block (two fifths) is reranked;
-    scores are exact inner products in double precision.
+    approximate: the index decides which vectors of a block are reranked, a
+    number that grows with the square root of the block's size; scores are
+    exact inner products in double precision.
 
     Vectors that are null, zero, or hold a null or a non-finite component take
     no part, nor do those without an id or of another size than most. Equal
