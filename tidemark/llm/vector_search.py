@@ -42,8 +42,9 @@ class PermutationIndex:
         self.starts = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
 
     def _nearest(self, vectors: np.ndarray) -> np.ndarray:
-        near = vectors @ self.pivots.T
-        return np.argsort(-near, axis=1, kind="stable")[:, :self.ordered]
+        far = -(vectors @ self.pivots.T)
+        nearest = np.argpartition(far, self.ordered - 1, axis=1)[:, :self.ordered]
+        return np.take_along_axis(nearest, np.argsort(np.take_along_axis(far, nearest, 1), axis=1, kind="stable"), 1)
 
     def search(self, queries: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per query: the rows with the largest inner products among those with the closest orders, and these products."""
