@@ -75,3 +75,11 @@ def test_far_off_values_leave_buckets_even(spark):
     values = spark.range(5000).selectExpr("id + 1000000 AS seq").union(spark.createDataFrame([(-(10**15),), (10**17,)], "seq long"))
     sizes = [r["count"] for r in scan.with_buckets(values, "seq", min_buckets=10).groupBy(scan.BUCKET).count().collect()]
     assert len(sizes) == 10 and max(sizes) < 520
+
+
+def test_micro_batch_takes_many_files(spark, scratch):
+    for i in range(5):
+        spark.createDataFrame([(i, "/u", "u", ms(i))], "seq long, url string, user_id string, ts timestamp").coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/click_stream.parquet")
+    got = streams.micro_batch_result_sink(spark, scratch).collect()
+    assert [(r["url"], r["cnt"]) for r in got] == [("/u", 5)]
