@@ -1,8 +1,11 @@
 """Physical plans: built-in jobs stay in the JVM, scans are pruned, nothing global runs in one task."""
 
+import re
+
 import pytest
 
-from tidemark.plans import behavior, clicks, late, running
+from tidemark.operators import windows
+from tidemark.plans import behavior, clicks, custom, late, running
 
 
 def plan_text(df) -> str:
@@ -41,3 +44,9 @@ def test_top_n_limits_before_the_shuffle(spark, small_dir):
     df.count()
     text = plan_text(df)
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("job", [clicks.sliding_user_clicks],
+                         ids=lambda j: j.__name__)
+def test_no_hash_table_of_every_window_and_key(spark, small_dir, job):
+    assert not re.search(r"Aggregate\(keys=\[_m#\d+L?, ", plan_text(job(spark, small_dir)))

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import duration_us
 from tidemark.operators import scan
+from tidemark.session import shuffle_partitions
 
 WINDOW_COLUMNS = ["window_start", "window_end"]
+WINDOWS_PER_BLOCK = 1 << 12
+ROWS_PER_TASK = 1 << 19
 
 
 def _window_expr(ts: str, size: str, slide: str | None) -> Column:
@@ -89,14 +92,43 @@ def _pane_of(ts: str, slide_us: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).alias("_pane")
 
 
+def tasks_for(df: DataFrame, rows: int | None = None) -> int:
+    """How many tasks share the ``rows`` of ``df`` (counted if not given) so that none has many more than ``ROWS_PER_TASK``."""
+    return max(shuffle_partitions(df.sparkSession), -(-(df.count() if rows is None else rows) // ROWS_PER_TASK))
+
+
+def _sum_over_windows(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, tasks: int) -> DataFrame:
+    """``_m, *keys, _n``: for every window, the sum of ``_n`` (above zero) over its panes.
+
+    A pane adds its number to the window that ends with it and to those up to
+    the one that starts with it, so the sum of a key changes at two windows per
+    pane. Between changes it stays the same: a running sum over the changes
+    gives all windows, without a hash table of every window and key. The windows
+    of a key are cut into blocks that don't depend on one another.
+    """
+    first, last = F.col("_pane") - F.lit(size_us // slide_us - 1), F.col("_pane")
+    blocks = F.sequence(F.floor(first / F.lit(WINDOWS_PER_BLOCK)), F.floor(last / F.lit(WINDOWS_PER_BLOCK)))
+    placed = panes.select(*keys, "_pane", "_n", F.explode(blocks).alias("_block"))
+    start = F.col("_block") * F.lit(WINDOWS_PER_BLOCK)
+    changes = F.explode(F.array(
+        F.struct(F.greatest(first, start).alias("at"), F.col("_n").alias("by")),
+        F.struct((F.least(last, start + F.lit(WINDOWS_PER_BLOCK - 1)) + 1).alias("at"), (-F.col("_n")).alias("by"))))
+    changed = placed.repartition(tasks, *keys, "_block").select(*keys, "_block", changes.alias("_c")).select(
+        *keys, "_block", F.col("_c.at").alias("_at"), F.col("_c.by").alias("_by"))
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    # Changes at the same window are summed together; the last of them stands for all.
+    steps = changed.select(*keys, "_at", F.sum("_by").over(in_order).alias("_n"), F.lead("_at").over(in_order).alias("_next"))
+    return steps.where("_next > _at AND _n > 0").select(F.explode(F.sequence("_at", F.col("_next") - 1)).alias("_m"), *keys, "_n")
+
+
 def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str | None = None,
                   cnt: str = "cnt") -> DataFrame:
     """Rows per window and key.
 
     A sliding window made of whole panes (slide-long intervals) is counted
-    per pane and key first, then each pane count is added to the windows
-    that contain the pane. Rows are pre-combined before the fan-out, so
-    the exchanged and expanded data is per (pane, key), not per row.
+    per pane and key first; the pane counts are then summed up over windows.
+    The exchanged data is per (pane, key), not per row or window, and the
+    number of tasks follows the number of rows.
     """
     panes = _panes(size, slide)
     if panes is None:
@@ -108,10 +140,8 @@ def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str
         )
     size_us, slide_us = panes
     per_pane = df.groupBy(_pane_of(ts, slide_us), *keys).agg(F.count(F.lit(1)).alias("_n"))
-    spread = _spread_panes(per_pane, size_us, slide_us, *keys, "_n")
-    return spread.groupBy("_m", *keys).agg(F.sum("_n").cast("long").alias(cnt)).select(
-        *window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *keys, cnt
-    )
+    counted = _sum_over_windows(per_pane, keys, size_us, slide_us, tasks_for(df))
+    return counted.select(*window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *keys, F.col("_n").alias(cnt))
 
 
 def window_count_and_last(df: DataFrame, ts: str, seq: str, keys: list[str], size: str,
