@@ -46,7 +46,8 @@ def test_top_n_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in text
 
 
-@pytest.mark.parametrize("job", [clicks.sliding_user_clicks, clicks.sliding_url_views, clicks.top_urls_per_window, clicks.top_urls_report, clicks.top_urls_window_list],
+@pytest.mark.parametrize("job", [clicks.sliding_user_clicks, clicks.sliding_url_views, clicks.top_urls_per_window,
+                                 clicks.top_urls_report, clicks.top_urls_window_list, clicks.sliding_distinct_urls],
                          ids=lambda j: j.__name__)
 def test_no_hash_table_of_every_window_and_key(spark, small_dir, job):
     assert not re.search(r"Aggregate\(keys=\[_m#\d+L?, ", plan_text(job(spark, small_dir)))

@@ -162,7 +162,8 @@ def window_distinct_count(df: DataFrame, ts: str, value: str, size: str, slide:
 
     Spark plans a single distinct aggregate as two hash aggregates, first on
     (window, value) and then on the window, so no window's value set is ever
-    held in one place. Sliding windows first make values distinct per pane.
+    held in one place. For sliding windows, values are made distinct per pane,
+    and each value is then listed once for every window that has it.
     """
     panes = _panes(size, slide)
     if panes is None:
@@ -173,9 +174,9 @@ def window_distinct_count(df: DataFrame, ts: str, value: str, size: str, slide:
             .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), out)
         )
     size_us, slide_us = panes
-    per_pane = df.select(_pane_of(ts, slide_us), F.col(value)).distinct()
-    spread = _spread_panes(per_pane, size_us, slide_us, value)
-    return spread.groupBy("_m").agg(F.count_distinct(F.col(value)).alias(out)).select(
+    per_pane = df.select(_pane_of(ts, slide_us), F.col(value)).distinct().withColumn("_n", F.lit(1).cast("long"))
+    found = _sum_over_windows(per_pane, [value], size_us, slide_us, tasks_for(df))
+    return found.groupBy("_m").agg(F.count(value).alias(out)).select(
         *window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), out
     )
 
