@@ -51,3 +51,9 @@ def test_top_n_limits_before_the_shuffle(spark, small_dir):
                          ids=lambda j: j.__name__)
 def test_no_hash_table_of_every_window_and_key(spark, small_dir, job):
     assert not re.search(r"Aggregate\(keys=\[_m#\d+L?, ", plan_text(job(spark, small_dir)))
+
+
+def test_number_of_session_tasks_follows_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 10)
+    df = spark.range(2000).selectExpr("'u' AS k", "timestamp_seconds(id * 3) AS ts")
+    assert "_b#" in (text := plan_text(windows.session_counts(df, "ts", "k", "5 seconds"))) and ", 200), REPARTITION_BY_NUM" in text

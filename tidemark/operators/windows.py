@@ -223,8 +223,8 @@ def session_counts(df: DataFrame, ts: str, key: str, gap: str, seq: str | None =
     """
     gap_us = duration_us(gap)
     rows = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_us"))
-    rows = scan.with_buckets(rows, "_us", rows_per_bucket or scan.DEFAULT_ROWS_PER_BUCKET).withColumnRenamed(
-        scan.BUCKET, "_b")
+    rows, n = scan.with_buckets_counted(rows, "_us", rows_per_bucket or scan.DEFAULT_ROWS_PER_BUCKET)
+    rows = rows.withColumnRenamed(scan.BUCKET, "_b").repartition(tasks_for(df, n), "_k", "_b")
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_us")
     flagged = rows.withColumn(
         "_new", F.coalesce((F.col("_us") - F.lag("_us").over(in_bucket)) > F.lit(gap_us), F.lit(True)).cast("int")
