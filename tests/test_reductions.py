@@ -83,3 +83,13 @@ def test_micro_batch_takes_many_files(spark, scratch):
             "append").parquet(f"{scratch}/click_stream.parquet")
     got = streams.micro_batch_result_sink(spark, scratch).collect()
     assert [(r["url"], r["cnt"]) for r in got] == [("/u", 5)]
+
+
+def test_rows_alone_in_their_window_are_told_apart():
+    import pyarrow as pa
+
+    from tidemark.operators.window_reduce import _alone
+
+    batch = pa.RecordBatch.from_pydict({"w": [1, 1, 1, 2, 2, 2, 3, 4], "k": ["a", "b", "b", "b", "c", "d", "d", "d"]})
+    assert _alone(batch, ["w", "k"]).to_pylist() == [False, False, False, True, True, True, True, False]
+    assert _alone(batch.slice(0, 2), ["w", "k"]).to_pylist() == [False, False]

@@ -11,8 +11,10 @@ rows, so no task holds a heavy key or window.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,27 @@ from tidemark.operators.windows import window_bounds_of
 from tidemark.session import shuffle_partitions
 
 WINDOWS_PER_BLOCK = 128
+ROWS_PER_BATCH = 10_000
 _BLOCK, _WINDOW = "_block", "_window"
 
 
+def _batch(found: list[tuple[int, int, dict]], columns: list[str], schema: pa.Schema) -> pa.RecordBatch:
+    """Windows, stretches and their reduced rows as one batch."""
+    values = [[w for w, _, _ in found], *([row[c] for _, _, row in found] for c in columns), [b for _, b, _ in found]]
+    return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, schema)], schema=schema)
+
+
+def _alone(batch: pa.RecordBatch, by: list[str]) -> pa.Array:
+    """Whether a row differs from both neighbours in ``by``; false at either end, where one isn't known."""
+    n = batch.num_rows
+    if n < 3:
+        return pa.array([False] * n, pa.bool_())
+    changes = [pc.not_equal(batch.column(c).slice(1), batch.column(c).slice(0, n - 1)) for c in by]
+    new = reduce(pc.or_, changes)
+    edge = pa.array([False])
+    return pa.concat_arrays([edge, pc.and_(new.slice(0, n - 2), new.slice(1)), edge])
+
+
 def reduce_per_window(df: DataFrame, key: str, ts: str, order: str, size: str, slide: str, combine: Callable[[dict, dict], dict],
                       rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET, min_buckets: int | None = None) -> DataFrame:
     """One row per window and key: the key's rows in the window, reduced by ``combine``.
@@ -48,32 +68,38 @@ def reduce_per_window(df: DataFrame, key: str, ts: str, order: str, size: str, s
     cell = [key, _BLOCK, scan.BUCKET]
 
     def reduce_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, windows, schema = None, {}, None
+        current, windows, found, schema = None, {}, [], None
 
-        def reduced() -> pa.RecordBatch:
-            found = [{_WINDOW: window, scan.BUCKET: current[2], **row} for window, row in windows.items()]
-            return pa.RecordBatch.from_pylist(found, schema)
+        def done() -> None:
+            found.extend((window, current[2], row) for window, row in windows.items())
 
         for batch in batches:
             schema = pa.schema([(_WINDOW, pa.int64()), *[batch.schema.field(c) for c in columns], (scan.BUCKET, pa.int64())])
-            for row in batch.to_pylist():
-                at = tuple(row[c] for c in cell)
+            values = {c: batch.column(c).to_pylist() for c in batch.schema.names}
+            clicks = zip(*(values[c] for c in columns))
+            for at, first, last, click in zip(zip(*(values[c] for c in cell)), values["_first"], values["_last"], clicks):
                 if at != current:
-                    if windows:
-                        yield reduced()
+                    done()
                     current, windows = at, {}
+                    if len(found) >= ROWS_PER_BATCH:
+                        yield _batch(found, columns, schema)
+                        found = []
                 start = at[1] * WINDOWS_PER_BLOCK
-                value = {c: row[c] for c in columns}
-                for window in range(max(row["_first"], start), min(row["_last"], start + WINDOWS_PER_BLOCK - 1) + 1):
+                value = dict(zip(columns, click))
+                for window in range(max(first, start), min(last, start + WINDOWS_PER_BLOCK - 1) + 1):
                     windows[window] = combine(windows[window], value) if window in windows else value
-        if windows:
-            yield reduced()
+        done()
+        if found:
+            yield _batch(found, columns, schema)
 
     def reduce_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, value, schema = None, None, None
         for batch in batches:
-            schema, found = pa.schema([batch.schema.field(c) for c in [_WINDOW, *columns]]), []
-            for row in batch.to_pylist():
+            batch = batch.select([_WINDOW, *columns])
+            schema, found = batch.schema, []
+            alone = _alone(batch, [_WINDOW, key])
+            yield batch.filter(alone)
+            for row in batch.filter(pc.invert(alone)).to_pylist():
                 at, later = (row[_WINDOW], row[key]), {c: row[c] for c in columns}
                 if at == current:
                     value = combine(value, later)
