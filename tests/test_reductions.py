@@ -85,6 +85,20 @@ def test_micro_batch_takes_many_files(spark, scratch):
     assert [(r["url"], r["cnt"]) for r in got] == [("/u", 5)]
 
 
+def test_held_records_share_an_entry_of_the_list_state():
+    from types import SimpleNamespace
+
+    from tidemark.streaming.processors import HeldUntilMidnight
+
+    entries, timers = [], []
+    held = SimpleNamespace(appendValue=entries.append, appendList=entries.extend, get=lambda: iter(entries), clear=lambda: None)
+    job = HeldUntilMidnight()
+    job.init(SimpleNamespace(getListState=lambda *_: held, registerTimer=timers.append))
+    rows = [{"seq": i if i else None, "ts_ms": -i} for i in range(6)]
+    assert not list(job.handleInputRows(("ann", 99), iter(rows), None)) and len(entries) == 1 and timers == [99]
+    assert [tuple(r) for r in job.handleExpiredTimer(("ann", 99), None, None)] == [("ann", 99, i, -i) for i in range(1, 6)]
+
+
 def test_rows_alone_in_their_window_are_told_apart():
     import pyarrow as pa
 

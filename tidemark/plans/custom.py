@@ -232,7 +232,8 @@ def custom_keyed_process(spark: SparkSession, data_dir: str, max_files_per_trigg
     run()
     end.write.mode("append").parquet(table_path(base, "end"))
     run()
-    return batches.read_batches(spark, f"{base}/output", processors.HELD_SCHEMA).drop("batch_id")
+    return batches.read_batches(spark, f"{base}/output", processors.HELD_SCHEMA).select(
+        "user_id", F.timestamp_millis("released_ms").alias("released_at"), "seq", F.timestamp_millis("ts_ms").alias("ts"))
 
 
 def _open(task_index: int) -> dict:

@@ -6,8 +6,9 @@ sets it on the session before such a query starts.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ALERT_SCHEMA = "user_id string, kind string, at timestamp"
-HELD_SCHEMA = "user_id string, released_at timestamp, seq bigint, ts timestamp"
+HELD_SCHEMA = "user_id string, released_ms bigint, seq bigint, ts_ms bigint"
 
 
 def use_rocksdb(spark) -> None:
@@ -74,23 +75,28 @@ class HeldUntilMidnight(StatefulProcessor):
     Keys are ``(user_id, midnight_ms)``. A record that comes after its day
     was released follows on its own, so how rows are split into
     micro-batches doesn't change the result. Rows without ``seq`` only move
-    event time.
+    event time. An entry of the list holds many records, packed as integers,
+    since every entry is sent to the state store and back on its own.
     """
 
+    ROW = Row("user_id", "released_ms", "seq", "ts_ms")
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.held = handle.getListState("held", "seq long, ts_ms long")
+        self.held = handle.getListState("held", "records binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         records = ((r["seq"], r["ts_ms"]) for r in rows if r["seq"] is not None)
         for some in batched(records, 10_000):
-            self.held.appendList(list(some))
+            self.held.appendValue((array("q", chain.from_iterable(some)).tobytes(),))
             self.handle.registerTimer(key[1])
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        for seq, ts_ms in self.held.get():
-            yield Row(user_id=key[0], released_at=_ts(key[1]), seq=seq, ts=_ts(ts_ms))
+        for (packed,) in self.held.get():
+            numbers = iter(array("q", bytes(packed)))
+            for seq, ts_ms in zip(numbers, numbers):
+                yield self.ROW(key[0], key[1], seq, ts_ms)
         self.held.clear()
 
     def close(self) -> None:
