@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched, chain, repeat
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -48,22 +48,20 @@ class FollowUpAlerts(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         now = timerValues.getCurrentProcessingTimeInMs()
         expiry = now + self.delay_ms
-        n = 0
-        for _ in rows:
-            n += 1
-            yield Row(user_id=key[0], kind="arrived", at=_ts(now))
+        n = sum(1 for _ in rows)
         if n:
-            before = self.owed.getValue((expiry,)) if self.owed.containsKey((expiry,)) else None
+            before = self.owed.getValue((expiry,))
             self.owed.updateValue((expiry,), ((before[0] if before else 0) + n,))
             self.handle.registerTimer(expiry)
+        return repeat(Row(user_id=key[0], kind="arrived", at=_ts(now)), n)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         expiry = expiredTimerInfo.getExpiryTimeInMs()
-        if self.owed.containsKey((expiry,)):
-            n = self.owed.getValue((expiry,))[0]
-            self.owed.removeKey((expiry,))
-            for _ in range(n):
-                yield Row(user_id=key[0], kind="fired", at=_ts(expiry))
+        owed = self.owed.getValue((expiry,))
+        if owed is None:
+            return iter(())
+        self.owed.removeKey((expiry,))
+        return repeat(Row(user_id=key[0], kind="fired", at=_ts(expiry)), owed[0])
 
     def close(self) -> None:
         pass
