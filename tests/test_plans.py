@@ -53,6 +53,10 @@ def test_no_hash_table_of_every_window_and_key(spark, small_dir, job):
     assert not re.search(r"Aggregate\(keys=\[_m#\d+L?, ", plan_text(job(spark, small_dir)))
 
 
+def test_window_function_shuffles_pane_states_once(spark, small_dir):
+    assert plan_text(custom.custom_window_function(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_number_of_session_tasks_follows_the_rows(spark, monkeypatch):
     monkeypatch.setattr(windows, "ROWS_PER_TASK", 10)
     df = spark.range(2000).selectExpr("'u' AS k", "timestamp_seconds(id * 3) AS ts")

@@ -26,13 +26,14 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import assign_windows
+from tidemark.operators.windows import WINDOWS_PER_BLOCK, _panes, assign_windows, tasks_for
 
 
 def _records(pdf: pd.DataFrame):
@@ -140,21 +141,6 @@ def aggregate_per_key(df: DataFrame, keys: list[str], acc: Accumulator, schema:
     key_schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict = {}
-        for pdf in batches:
-            for rec in _records(pdf):
-                k = tuple(rec[c] for c in keys)
-                states[k] = acc.add(states[k] if k in states else acc.create(), rec)
-            if len(states) > max_keys:
-                yield _flush(states)
-                states = {}
-        if states:
-            yield _flush(states)
-
-    def _flush(states: dict) -> pd.DataFrame:
-        return pd.DataFrame([(*k, pickle.dumps(v)) for k, v in states.items()], columns=[*keys, "_state"])
-
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for pdf in batches:
@@ -171,13 +157,34 @@ def aggregate_per_key(df: DataFrame, keys: list[str], acc: Accumulator, schema:
         if current is not None:
             yield pd.DataFrame([(*current, *acc.result(state))], columns=[*keys, *names])
 
-    partials = df.mapInPandas(partial, f"{key_schema}, _state binary")
     # At most one partial state per key and input partition reaches the merge,
     # which streams through them sorted by key.
-    merged_in = partials.repartition(*keys).sortWithinPartitions(*keys)
+    merged_in = _partial_states(df, keys, acc, max_keys).repartition(*keys).sortWithinPartitions(*keys)
     return merged_in.mapInPandas(final, f"{key_schema}, {schema}")
 
 
+def _partial_states(df: DataFrame, keys: list[str], acc: Accumulator, max_keys: int = 100_000) -> DataFrame:
+    """``*keys, _state``: the pickled state of each key's rows in every input partition."""
+    key_schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for pdf in batches:
+            for rec in _records(pdf):
+                k = tuple(rec[c] for c in keys)
+                states[k] = acc.add(states[k] if k in states else acc.create(), rec)
+            if len(states) > max_keys:
+                yield _flush(states)
+                states = {}
+        if states:
+            yield _flush(states)
+
+    def _flush(states: dict) -> pd.DataFrame:
+        return pd.DataFrame([(*k, pickle.dumps(v)) for k, v in states.items()], columns=[*keys, "_state"])
+
+    return df.mapInPandas(partial, f"{key_schema}, _state binary")
+
+
 def window_function(df: DataFrame, ts: str, size: str, slide: str | None, keys: list[str], acc: Accumulator,
                     fn: Callable[[tuple, Any, Any, tuple], Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``fn(key, window_start, window_end, aggregate)`` once per window and key.
@@ -185,25 +192,16 @@ def window_function(df: DataFrame, ts: str, size: str, slide: str | None, keys:
     The window's rows are first reduced with ``acc`` (partial states per
     input partition), so the function sees the pre-aggregate, never a
     window's raw rows gathered in one place. For sliding windows made of
-    whole panes, each row is added once, to its pane's state, and every
-    window merges the states of its panes.
+    whole panes, each row is added once, to its pane's state. The panes of a
+    key then follow each other in one task, which merges their states into the
+    windows still open and calls the function as soon as a window is complete.
     """
-    from tidemark.operators.windows import _panes, _spread_panes, window_bounds_of
-
-    blob = Accumulator(acc.create, acc.add, acc.merge, lambda s: (pickle.dumps(s),))
     panes = _panes(size, slide)
-    if panes is None:
-        pairs = assign_windows(df, ts, size, slide)
-        reduced = aggregate_per_key(pairs, ["window_start", "window_end", *keys], blob, "_agg binary")
-    else:
-        size_us, slide_us = panes
-        with_pane = df.withColumn("_pane", F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)))
-        per_pane = aggregate_per_key(with_pane, ["_pane", *keys], blob, "_agg binary")
-        spread = _spread_panes(per_pane, size_us, slide_us, *keys, "_agg")
-        merging = Accumulator(acc.create, lambda s, r: acc.merge(s, pickle.loads(r["_agg"])), acc.merge,
-                              lambda s: (pickle.dumps(s),))
-        by_window = aggregate_per_key(spread, ["_m", *keys], merging, "_agg binary")
-        reduced = by_window.select(*window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *keys, "_agg")
+    if panes is not None:
+        return _sliding_window_function(df, ts, *panes, keys, acc, fn, schema)
+    blob = Accumulator(acc.create, acc.add, acc.merge, lambda s: (pickle.dumps(s),))
+    pairs = assign_windows(df, ts, size, slide)
+    reduced = aggregate_per_key(pairs, ["window_start", "window_end", *keys], blob, "_agg binary")
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -217,6 +215,50 @@ def window_function(df: DataFrame, ts: str, size: str, slide: str | None, keys:
     return reduced.mapInPandas(call, schema)
 
 
+def _sliding_window_function(df: DataFrame, ts: str, size_us: int, slide_us: int, keys: list[str], acc: Accumulator,
+                             fn: Callable[[tuple, Any, Any, tuple], Iterable[tuple]], schema: str) -> DataFrame:
+    per, names = size_us // slide_us, [f.strip().split(" ")[0] for f in schema.split(",")]
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    rows = df.where(F.col(ts).isNotNull()).withColumn("_pane", F.floor(F.unix_micros(ts) / F.lit(slide_us)))
+    blocks = F.sequence(F.floor((F.col("_pane") - (per - 1)) / WINDOWS_PER_BLOCK), F.floor(F.col("_pane") / WINDOWS_PER_BLOCK))
+    cell = ["_block", *keys]  # block by block, so that few window bounds are in use at a time
+
+    def slide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, states, out = None, {}, []
+
+        @lru_cache(maxsize=4 * WINDOWS_PER_BLOCK)
+        def bound(us: int) -> pd.Timestamp:
+            return pd.Timestamp(us, unit="us", tz="UTC").tz_convert(zone).tz_localize(None)
+
+        def call(upto: int | None = None) -> None:
+            """Hand the windows before ``upto`` to the function; the first in ``states`` is the earliest."""
+            while states and (upto is None or next(iter(states)) < upto):
+                window = next(iter(states))
+                start = window * slide_us
+                out.extend(fn(current[1:], bound(start), bound(start + size_us), acc.result(states.pop(window))))
+
+        for pdf in batches:
+            for *at, pane, state in zip(*(pdf[c].tolist() for c in [*cell, "_pane", "_state"])):
+                at = tuple(at)
+                if at != current:
+                    call()
+                    current = at
+                first = current[0] * WINDOWS_PER_BLOCK
+                call(pane - per + 1)
+                for window in range(max(pane - per + 1, first), min(pane, first + WINDOWS_PER_BLOCK - 1) + 1):
+                    mine = pickle.loads(state)  # a copy for each window, since merging may change it
+                    states[window] = acc.merge(states[window], mine) if window in states else mine
+                if len(out) >= 10_000:
+                    yield pd.DataFrame(out, columns=names)
+                    out.clear()
+        call()
+        if out:
+            yield pd.DataFrame(out, columns=names)
+
+    placed = _partial_states(rows, ["_pane", *keys], acc).withColumn("_block", F.explode(blocks))
+    return placed.repartition(tasks_for(df), *cell).sortWithinPartitions(*cell, "_pane").mapInPandas(slide, schema)
+
+
 def map_with_hooks(df: DataFrame, setup: Callable[[int], Any], fn: Callable[[Any, pd.DataFrame], pd.DataFrame],
                    teardown: Callable[[Any], None], schema: str) -> DataFrame:
     """Map batches with ``fn(resource, batch)``; ``setup(task_index)`` runs once per task before

@@ -4,6 +4,7 @@ on the click stream and the behaviour log."""
 from __future__ import annotations
 
 import time
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -192,8 +193,13 @@ COUNTER = custom.Accumulator(create=lambda: 0, add=lambda s, r: s + 1, merge=lam
                              result=lambda s: s)
 
 
+@lru_cache(maxsize=1 << 14)
+def _bounds_text(start, end) -> str:
+    return f"[{start}, {end})"
+
+
 def _window_line(key, start, end, n):
-    return [(start, end, key[0], n, f"{key[0]} had {n} views in [{start}, {end})")]
+    return [(start, end, key[0], n, f"{key[0]} had {n} views in {_bounds_text(start, end)}")]
 
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
