@@ -53,6 +53,14 @@ def test_no_hash_table_of_every_window_and_key(spark, small_dir, job):
     assert not re.search(r"Aggregate\(keys=\[_m#\d+L?, ", plan_text(job(spark, small_dir)))
 
 
+@pytest.mark.parametrize("job", [clicks.sliding_url_views, clicks.sliding_distinct_urls], ids=lambda j: j.__name__)
+def test_panes_are_dealt_out_over_tasks_that_follow_the_rows(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    first = plan_text(job(spark, small_dir)).split("Exchange hashpartitioning(_pane")[-1]
+    tasks = re.match(r"#\d+L, url#\d+, (\d+)\), REPARTITION_BY_NUM", first)
+    assert tasks and int(tasks[1]) > 20 and "Aggregate" not in first
+
+
 def test_window_function_shuffles_pane_states_once(spark, small_dir):
     assert plan_text(custom.custom_window_function(spark, small_dir)).count("Exchange hashpartitioning") == 1
 

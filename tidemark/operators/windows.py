@@ -97,18 +97,31 @@ def tasks_for(df: DataFrame, rows: int | None = None) -> int:
     return max(shuffle_partitions(df.sparkSession), -(-(df.count() if rows is None else rows) // ROWS_PER_TASK))
 
 
-def _sum_over_windows(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, tasks: int) -> DataFrame:
+def dealt_panes(df: DataFrame, ts: str, slide_us: int, keys: list[str], tasks: int) -> DataFrame:
+    """``_pane, *keys`` of every row, dealt out over ``tasks``: the hash table of each task stays small, however many rows there are."""
+    return df.select(_pane_of(ts, slide_us), *keys).repartition(tasks, "_pane", *keys)
+
+
+def _sum_over_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, tasks: int) -> DataFrame:
     """``_m, *keys, _n``: for every window, the sum of ``_n`` (above zero) over its panes.
 
-    A pane adds its number to the window that ends with it and to those up to
-    the one that starts with it, so the sum of a key changes at two windows per
-    pane. Between changes it stays the same: a running sum over the changes
-    gives all windows, without a hash table of every window and key. The windows
-    of a key are cut into blocks that don't depend on one another.
+    A pane counts in the windows from the one that ends with it to the one that starts with it.
+    """
+    first = (F.col("_pane") - F.lit(size_us // slide_us - 1)).alias("_first")
+    return sum_over_ranges(panes.select(first, F.col("_pane").alias("_last"), *keys, "_n"), keys, tasks)
+
+
+def sum_over_ranges(ranges: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """``_m, *keys, _n``: for every window, the sum of ``_n`` (above zero) over the ranges ``_first`` to ``_last`` that contain it.
+
+    The sum of a key changes at two windows per range. Between changes it stays
+    the same: a running sum over the changes gives all windows, without a hash
+    table of every window and key. The windows of a key are cut into blocks that
+    don't depend on one another.
     """
-    first, last = F.col("_pane") - F.lit(size_us // slide_us - 1), F.col("_pane")
+    first, last = F.col("_first"), F.col("_last")
     blocks = F.sequence(F.floor(first / F.lit(WINDOWS_PER_BLOCK)), F.floor(last / F.lit(WINDOWS_PER_BLOCK)))
-    placed = panes.select(*keys, "_pane", "_n", F.explode(blocks).alias("_block"))
+    placed = ranges.select(*keys, "_first", "_last", "_n", F.explode(blocks).alias("_block"))
     start = F.col("_block") * F.lit(WINDOWS_PER_BLOCK)
     changes = F.explode(F.array(
         F.struct(F.greatest(first, start).alias("at"), F.col("_n").alias("by")),
@@ -127,8 +140,8 @@ def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str
 
     A sliding window made of whole panes (slide-long intervals) is counted
     per pane and key first; the pane counts are then summed up over windows.
-    The exchanged data is per (pane, key), not per row or window, and the
-    number of tasks follows the number of rows.
+    Rows are never exchanged once per window, and the number of tasks follows
+    the number of rows.
     """
     panes = _panes(size, slide)
     if panes is None:
@@ -139,8 +152,9 @@ def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str
             .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, cnt)
         )
     size_us, slide_us = panes
-    per_pane = df.groupBy(_pane_of(ts, slide_us), *keys).agg(F.count(F.lit(1)).alias("_n"))
-    counted = _sum_over_windows(per_pane, keys, size_us, slide_us, tasks_for(df))
+    tasks = tasks_for(df)
+    per_pane = dealt_panes(df, ts, slide_us, keys, tasks).groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    counted = _sum_over_panes(per_pane, keys, size_us, slide_us, tasks)
     return counted.select(*window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *keys, F.col("_n").alias(cnt))
 
 
@@ -174,8 +188,9 @@ def window_distinct_count(df: DataFrame, ts: str, value: str, size: str, slide:
             .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), out)
         )
     size_us, slide_us = panes
-    per_pane = df.select(_pane_of(ts, slide_us), F.col(value)).distinct().withColumn("_n", F.lit(1).cast("long"))
-    found = _sum_over_windows(per_pane, [value], size_us, slide_us, tasks_for(df))
+    tasks = tasks_for(df)
+    per_pane = dealt_panes(df, ts, slide_us, [value], tasks).distinct().withColumn("_n", F.lit(1).cast("long"))
+    found = _sum_over_panes(per_pane, [value], size_us, slide_us, tasks)
     return found.groupBy("_m").agg(F.count(value).alias(out)).select(
         *window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), out
     )
