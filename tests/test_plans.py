@@ -53,7 +53,8 @@ def test_no_hash_table_of_every_window_and_key(spark, small_dir, job):
     assert not re.search(r"Aggregate\(keys=\[_m#\d+L?, ", plan_text(job(spark, small_dir)))
 
 
-@pytest.mark.parametrize("job", [clicks.sliding_url_views, clicks.top_urls_per_window, clicks.top_urls_report, clicks.top_urls_window_list, clicks.sliding_distinct_urls], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [clicks.sliding_url_views, clicks.top_urls_per_window, clicks.top_urls_report, clicks.top_urls_window_list,
+                                 clicks.sliding_distinct_urls], ids=lambda j: j.__name__)
 def test_panes_are_dealt_out_over_tasks_that_follow_the_rows(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
     first = plan_text(job(spark, small_dir)).split("Exchange hashpartitioning(_pane")[-1]

@@ -3,11 +3,12 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import CLICKS, ms, utc
 from tidemark.operators.aggregates import approx_distinct_per_key
-from tidemark.plans import late
+from tidemark.plans import late, streams
 from tidemark.sinks import batches, commits, rolling_text
 from tidemark.sources.behavior import is_valid_behavior_line
 from tidemark.sources.tables import read_table_stream
@@ -330,7 +331,6 @@ def test_follow_up_alerts_fire_once_per_click(spark, scratch):
 
 
 def test_click_alerts_wait_for_all_clicks_or_fail(spark, scratch, monkeypatch):
-    import pytest
 
     from tests.tables import write_clicks
     from tidemark.plans import custom
@@ -361,7 +361,6 @@ def test_keyed_process_releases_every_record_of_every_day(spark, scratch):
 
 
 def test_strict_stream_ingest_fails_on_malformed_line(spark, scratch):
-    import pytest
     from pyspark.errors import StreamingQueryException
 
     from tidemark.sources import behavior as source
@@ -465,7 +464,6 @@ def test_running_leader_goes_on_after_a_restart(spark, scratch):
 
 
 def test_batch_below_the_last_seq_fails(spark, scratch):
-    import pytest
     from pyspark.errors import StreamingQueryException
 
     src = f"{scratch}/src"
@@ -484,3 +482,12 @@ def test_time_field_ending_in_a_carriage_return_is_malformed(spark):
 def test_sketch_counts_an_empty_string(spark):
     rows = spark.createDataFrame([("a", ""), ("a", None)], "user string, url string")
     assert approx_distinct_per_key(rows, "user", "url", "n").first()["n"] == 1
+
+
+@pytest.mark.parametrize("job", [streams.top_urls_per_window_stream], ids=lambda j: j.__name__)
+def test_open_windows_of_a_url_are_kept_as_one_range(spark, small_dir, scratch, monkeypatch, job):
+    monkeypatch.setattr(streams, "_run", lambda spark, name, made, stream: made)
+    os.makedirs(f"{scratch}/in")
+    _drop_file(spark, f"{scratch}/in", [_click(0, "u", 60_000), _click(1, "v", 61_000)], 0)
+    assert job(spark, small_dir).run_to_end(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").count() == 12
+    assert spark.read.parquet(f"{scratch}/ckpt/windows/batch_id=0/*/open").count() == 1

@@ -41,7 +41,7 @@ from pyspark.errors import AnalysisException
 
 from tidemark.functions.time import duration_us
 from tidemark.operators.event_time import ONE_MS_US, on_time_panes, with_watermark_trace
-from tidemark.operators.windows import session_counts, spread_over_windows
+from tidemark.operators.windows import session_counts, spread_over_windows, sum_over_ranges, tasks_for, window_bounds_of
 from tidemark.sinks import commits
 from tidemark.streaming import clock
 from tidemark.streaming.ordered import OrderedTable, for_each_batch
@@ -109,6 +109,11 @@ class WindowedStreamJob:
         """The event time, in microseconds, that closes a window."""
         return F.unix_micros("window_end") + F.lit(duration_us(self.delay) + self.grace_us)
 
+    def _split(self, merged: DataFrame, max_us: int | None) -> tuple[DataFrame, DataFrame]:
+        """Partial rows of the windows that event time ``max_us`` closes, and of those still open."""
+        closed = F.lit(False) if max_us is None else self._closing_us() <= F.lit(max_us)
+        return merged.where(closed), merged.where(~closed)
+
     def _per_window(self, rows: DataFrame, before: clock.Clock) -> DataFrame:
         whole, late = on_time_panes(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
         if late is None:
@@ -128,9 +133,9 @@ class WindowedStreamJob:
         after = clock.advance(before, rows, self.ts, self.seq)
         fresh = self.fresh(rows, before) if self.fresh is not None else self._per_window(rows, before)
         merged = self.merge(fresh if carried is None else carried.unionByName(fresh)).persist()
-        closed_cond = F.lit(False) if after.max_us is None else self._closing_us() <= F.lit(after.max_us)
-        self.finish(merged.where(closed_cond)).write.parquet(commits.attempt_path(self._output, batch_id, attempt))
-        merged.where(~closed_cond).write.parquet(f"{state_path}/open")
+        closed, still_open = self._split(merged, after.max_us)
+        self.finish(closed).write.parquet(commits.attempt_path(self._output, batch_id, attempt))
+        still_open.write.parquet(f"{state_path}/open")
         clock.write(spark, after, f"{state_path}/clock")
         commits.commit_all(spark, self._outputs, batch_id, attempt)
         merged.unpersist()
@@ -178,6 +183,43 @@ class WindowedStreamJob:
         return commits.read_committed(spark, self._output).drop("batch_id")
 
 
+class SlidingCountJob(WindowedStreamJob):
+    """Rows per key and overlapping window, without a row for each of them before they are emitted.
+
+    A row counts in consecutive windows, so partial rows are ranges of windows:
+    ``_first`` and ``_last``, numbered by their start in slides, the keys and
+    the number ``_n`` of rows. A range is cut where windows close.
+    """
+
+    def _closing_us(self) -> Column:
+        return F.col("_last") * duration_us(self.slide) + F.lit(duration_us(self.size) + duration_us(self.delay))
+
+    def _split(self, merged: DataFrame, max_us: int | None) -> tuple[DataFrame, DataFrame]:
+        if max_us is None:
+            return merged.where("false"), merged
+        last_closed = F.lit((max_us - duration_us(self.size) - duration_us(self.delay)) // duration_us(self.slide))
+        closed = merged.where(F.col("_first") <= last_closed).withColumn("_last", F.least("_last", last_closed))
+        still_open = merged.where(F.col("_last") > last_closed).withColumn("_first", F.greatest("_first", last_closed + 1))
+        return closed, still_open.groupBy("_first", "_last", *self.keys).agg(F.sum("_n").alias("_n"))
+
+    def _per_window(self, rows: DataFrame, before: clock.Clock) -> DataFrame:
+        slide_us, tasks = duration_us(self.slide), tasks_for(rows)
+        whole, late = on_time_panes(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
+
+        def ranges(found: DataFrame, windows: int) -> DataFrame:
+            last = F.floor(F.unix_micros("window_start") / F.lit(slide_us))
+            dealt = found.select((last - F.lit(windows - 1)).alias("_first"), last.alias("_last"), *self.keys)
+            return dealt.repartition(tasks, "_last", *self.keys).groupBy("_first", "_last", *self.keys).agg(F.count(F.lit(1)).alias("_n"))
+
+        return ranges(whole, duration_us(self.size) // slide_us).unionByName(ranges(late, 1))
+
+    def windows(self, ranges: DataFrame) -> DataFrame:
+        """``window_start, window_end, *keys, cnt`` of all windows in the given ranges."""
+        counted = sum_over_ranges(ranges, self.keys, tasks_for(ranges))
+        bounds = window_bounds_of(F.col("_m") * F.lit(duration_us(self.slide)), duration_us(self.size))
+        return counted.select(*bounds, *self.keys, F.col("_n").alias("cnt"))
+
+
 # ------------------------------------------------------------ common aggregates
 
 
@@ -187,6 +229,12 @@ def count_job(size: str, slide: str | None, delay: str | int, keys: list[str], k
               side_output: Callable[[DataFrame], DataFrame] | None = None) -> WindowedStreamJob:
     """Rows per window and key."""
     win = ["window_start", "window_end", *keys]
+    if slide is not None and duration_us(slide) != duration_us(size):
+        job = SlidingCountJob(
+            size=size, slide=slide, delay=delay, keys=keys, keep=keep, prepare=prepare, side_output=side_output,
+            partial=lambda p: p, merge=lambda m: m,
+            finish=lambda ranges: finish(job.windows(ranges)) if finish else job.windows(ranges))
+        return job
     return WindowedStreamJob(
         size=size, slide=slide, delay=delay, keys=keys, keep=keep, prepare=prepare, side_output=side_output,
         partial=lambda p: p.groupBy(*win).agg(F.count(F.lit(1)).alias("cnt")),
