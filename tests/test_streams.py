@@ -331,7 +331,6 @@ def test_follow_up_alerts_fire_once_per_click(spark, scratch):
 
 
 def test_click_alerts_wait_for_all_clicks_or_fail(spark, scratch, monkeypatch):
-
     from tests.tables import write_clicks
     from tidemark.plans import custom
 
@@ -484,7 +483,7 @@ def test_sketch_counts_an_empty_string(spark):
     assert approx_distinct_per_key(rows, "user", "url", "n").first()["n"] == 1
 
 
-@pytest.mark.parametrize("job", [streams.top_urls_per_window_stream], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [streams.top_urls_per_window_stream, streams.top_urls_report_stream], ids=lambda j: j.__name__)
 def test_open_windows_of_a_url_are_kept_as_one_range(spark, small_dir, scratch, monkeypatch, job):
     monkeypatch.setattr(streams, "_run", lambda spark, name, made, stream: made)
     os.makedirs(f"{scratch}/in")
