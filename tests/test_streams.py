@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import CLICKS, ms, utc
+from tidemark.operators import event_time
 from tidemark.operators.aggregates import approx_distinct_per_key
 from tidemark.plans import late, streams
 from tidemark.sinks import batches, commits, rolling_text
@@ -490,3 +491,9 @@ def test_open_windows_of_a_url_are_kept_as_one_range(spark, small_dir, scratch,
     _drop_file(spark, f"{scratch}/in", [_click(0, "u", 60_000), _click(1, "v", 61_000)], 0)
     assert job(spark, small_dir).run_to_end(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").count() == 12
     assert spark.read.parquet(f"{scratch}/ckpt/windows/batch_id=0/*/open").count() == 1
+
+
+def test_session_stream_deals_out_clicks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(event_time, "tasks_for", lambda df, rows: 77)
+    clicks = spark.range(100).selectExpr("id AS seq", "timestamp_seconds(id) AS ts")
+    assert ", 77), REPARTITION_BY_NUM" in _plan(event_time.with_watermark_trace(clicks, "ts", "seq", "1 second"))

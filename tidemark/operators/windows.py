@@ -224,7 +224,7 @@ def window_approx_distinct(df: DataFrame, ts: str, value: str, size: str, slide:
 
 
 def session_counts(df: DataFrame, ts: str, key: str, gap: str, seq: str | None = None,
-                   rows_per_bucket: int | None = None) -> DataFrame:
+                   rows_per_bucket: int | None = None, measured: DataFrame | None = None) -> DataFrame:
     """Rows per key and session; a session ends after a gap longer than ``gap``.
 
     Clicks exactly ``gap`` apart stay in one session. ``session_end`` is the
@@ -234,11 +234,13 @@ def session_counts(df: DataFrame, ts: str, key: str, gap: str, seq: str | None =
     time is cut into equal-width buckets sized by the row count, sessions are
     found per (key, bucket), and only the first and last session of each
     bucket, at most two per (key, bucket), are stitched together across
-    bucket edges. Any bucket width gives the same sessions.
+    bucket edges. Any bucket width gives the same sessions, so the buckets may
+    be sized by ``measured``, rows like those of ``df`` but cheaper to read.
     """
     gap_us = duration_us(gap)
     rows = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_us"))
-    rows, n = scan.with_buckets_counted(rows, "_us", rows_per_bucket or scan.DEFAULT_ROWS_PER_BUCKET)
+    times = None if measured is None else measured.select(F.unix_micros(F.col(ts)).alias("_us"))
+    rows, n = scan.with_buckets_counted(rows, "_us", rows_per_bucket or scan.DEFAULT_ROWS_PER_BUCKET, measured=times)
     rows = rows.withColumnRenamed(scan.BUCKET, "_b").repartition(tasks_for(df, n), "_k", "_b")
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_us")
     flagged = rows.withColumn(

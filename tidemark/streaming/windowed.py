@@ -62,7 +62,9 @@ class WindowedStreamJob:
     ``partial`` must also accept rows with the bounds of a pane, a part of
     several windows. ``fresh``, when given, takes the place of panes and
     ``partial``: it makes partial rows of a micro-batch and the clock before
-    it. ``grace_us`` keeps windows open for so much longer.
+    it. ``grace_us`` keeps windows open for so much longer. ``deal_by`` names
+    columns by which partial rows are dealt out before ``merge``, over as many
+    tasks as the micro-batch has rows for.
     """
 
     size: str
@@ -77,6 +79,7 @@ class WindowedStreamJob:
     side_output: Callable[[DataFrame], DataFrame] | None = None
     fresh: Callable[[DataFrame, clock.Clock], DataFrame] | None = None
     grace_us: int = 0
+    deal_by: list[str] | None = None
     ts: str = "ts"
     seq: str = "seq"
     _output: str = field(default="", init=False)
@@ -132,7 +135,8 @@ class WindowedStreamJob:
         carried, before = self._previous(spark, batch_id)
         after = clock.advance(before, rows, self.ts, self.seq)
         fresh = self.fresh(rows, before) if self.fresh is not None else self._per_window(rows, before)
-        merged = self.merge(fresh if carried is None else carried.unionByName(fresh)).persist()
+        partial = fresh if carried is None else carried.unionByName(fresh)
+        merged = self.merge(partial.repartition(tasks_for(rows), *self.deal_by) if self.deal_by else partial).persist()
         closed, still_open = self._split(merged, after.max_us)
         self.finish(closed).write.parquet(commits.attempt_path(self._output, batch_id, attempt))
         still_open.write.parquet(f"{state_path}/open")
@@ -284,7 +288,7 @@ def session_job(key: str, gap: str, delay: str | int) -> WindowedStreamJob:
             seen = F.greatest(seen, F.lit(before.max_us - delay_us - ONE_MS_US))
         traced = with_watermark_trace(rows, "ts", "seq", delay, "_watermark")
         on_time = traced.where(F.col(key).isNotNull() & F.coalesce(F.unix_micros("ts") + F.lit(gap_us - ONE_MS_US) > seen, F.lit(True)))
-        return session_counts(on_time, "ts", key, gap).withColumnsRenamed({"session_start": "window_start", "session_end": "window_end"})
+        return session_counts(on_time, "ts", key, gap, measured=rows).withColumnsRenamed({"session_start": "window_start", "session_end": "window_end"})
 
     def merge(sessions: DataFrame) -> DataFrame:
         earlier = Window.partitionBy(key).orderBy("window_start", "window_end")
@@ -295,5 +299,5 @@ def session_job(key: str, gap: str, delay: str | int) -> WindowedStreamJob:
                                                F.sum("cnt").alias("cnt")).drop("_n")
 
     return WindowedStreamJob(
-        size=gap, slide=None, delay=delay, keys=[key], fresh=fresh, grace_us=gap_us, partial=lambda p: p, merge=merge,
+        size=gap, slide=None, delay=delay, keys=[key], prepare=lambda df: df.select("seq", key, "ts"), deal_by=[key], fresh=fresh, grace_us=gap_us, partial=lambda p: p, merge=merge,
         finish=lambda m: m.select(key, F.col("window_start").alias("session_start"), F.col("window_end").alias("session_end"), "cnt"))
