@@ -97,6 +97,13 @@ def test_alignment_equals_that_of_whole_texts(spark, texts, first, monkeypatch):
         (*row[:-1], hashlib.sha256(row[-1].encode()).hexdigest() if row[-1] else "") for row in expected]
 
 
+def test_new_pieces_of_several_texts_are_encoded_at_once():
+    asked = []
+    cache = pieces.PieceCache(lambda found: asked.append(sorted(found)) or [piece.upper() for piece in found])
+    assert list(cache.look_up_all([["a", "b"], ["b", "c", ""], ["a"]])) == [["A", "B"], ["B", "C", ""], ["A"]]
+    assert asked == [[""], ["a", "b", "c"]]
+
+
 def test_runs_are_counted_in_order():
     runs = token_alignment.Runs()
     rnd, counts, found = random.Random(1), Counter(), []

@@ -45,17 +45,21 @@ class PieceCache:
 
     def look_up(self, run: list[str]) -> list[Any]:
         """The results for a run of pieces, in order."""
+        return next(self.look_up_all([run]))
+
+    def look_up_all(self, runs: list[list[str]]) -> Iterator[list[Any]]:
+        """The results for each of several runs; what is new in any of them is encoded at once."""
         if len(self.known) > self.size:
             self.known.clear()
-        missing = set(run).difference(self.known)
+        missing = set().union(*runs).difference(self.known)
         if missing:
-            last = run[-1]
-            if last in missing and (not last or last[-1].isspace()):
-                missing.discard(last)
-                self.known[last], = self.encode([last])
+            for last in {run[-1] for run in runs} & missing:
+                if not last or last[-1].isspace():
+                    missing.discard(last)
+                    self.known[last], = self.encode([last])
             found = list(missing)
             self.known.update(zip(found, self.encode(found)))
-        return list(map(self.known.__getitem__, run))
+        return (list(map(self.known.__getitem__, run)) for run in runs)
 
 
 def _byte_values() -> dict[str, int]:

@@ -45,6 +45,7 @@ SLICE_BYTES = 64 << 20
 _ID_BITS, _DOC_BITS = 20, 24
 _SPACE = "▁"
 _ROWS = 512
+_LOT_CHARS = 1 << 18  # short texts are looked up together up to about this length
 
 
 class Alignment(NamedTuple):
@@ -190,11 +191,10 @@ def _encode(docs: DataFrame, first_file: str, second_file: str, hashed: bool) ->
     schema = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("n_first", pa.int64()), ("n_second", pa.int64()), ("n_links", pa.int64()),
                         ("groups", pa.string()), ("home", pa.int32()), ("start", pa.int64()), ("run", pa.binary())])
 
-    def document(cache: PieceCache, text: str) -> tuple[int, int, str, np.ndarray]:
+    def document(looked_up: Iterator[list[Piece | None]]) -> tuple[int, int, str, np.ndarray]:
         n_first = n_second = 0
         digest, last, written, links = hashlib.sha256(), "", [], [np.zeros(0, np.int64)]
-        for run in pieces(text) if text else ():
-            found = cache.look_up(run)
+        for found in looked_up:
             if None in found:
                 return 0, 0, "", links[0]
             first, second, groups, linked = zip(*found)
@@ -207,13 +207,29 @@ def _encode(docs: DataFrame, first_file: str, second_file: str, hashed: bool) ->
                 last = ";"
         return n_first, n_second, digest.hexdigest() if hashed and n_first else "".join(written)[:-1], np.concatenate(links)
 
+    def documents(cache: PieceCache, batch: pa.RecordBatch) -> Iterator[tuple[int, tuple[int, int, str, np.ndarray]]]:
+        lot, chars = [], 0
+        for id_, text in zip(batch.column(0).to_pylist(), (text.as_py() for text in batch.column(1))):
+            if text and len(text) < _LOT_CHARS:
+                lot.append((id_, next(pieces(text))))
+                chars += len(text)
+            else:
+                yield id_, document(map(cache.look_up, pieces(text)) if text else iter(()))
+            if chars >= _LOT_CHARS:
+                yield from together(cache, lot)
+                lot, chars = [], 0
+        yield from together(cache, lot)
+
+    def together(cache: PieceCache, lot: list[tuple[int, list[str]]]) -> Iterator[tuple[int, tuple[int, int, str, np.ndarray]]]:
+        for (id_, _), found in zip(lot, cache.look_up_all([run for _, run in lot])):
+            yield id_, document(iter([found]))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, runs = PieceCache(Aligner(*vocabularies.value).align), Runs()
         place, rows = TaskContext.get().partitionId() << 40, []
         for batch in batches:
-            for id_, text in zip(batch.column(0), batch.column(1)):
-                n_first, n_second, groups, links = document(cache, text.as_py())
-                rows.append({"id": id_.as_py(), "place": place, "n_first": n_first, "n_second": n_second, "n_links": len(links), "groups": groups})
+            for id_, (n_first, n_second, groups, links) in documents(cache, batch):
+                rows.append({"id": id_, "place": place, "n_first": n_first, "n_second": n_second, "n_links": len(links), "groups": groups})
                 if len(links) and runs.add(place, links):
                     rows += runs.cut()
                 place += 1
