@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tidemark.operators import windows
+from tidemark.operators import ranking, windows
 from tidemark.plans import behavior, clicks, custom, late, running
 
 
@@ -70,3 +70,16 @@ def test_number_of_session_tasks_follows_the_rows(spark, monkeypatch):
     monkeypatch.setattr(windows, "ROWS_PER_TASK", 10)
     df = spark.range(2000).selectExpr("'u' AS k", "timestamp_seconds(id * 3) AS ts")
     assert "_b#" in (text := plan_text(windows.session_counts(df, "ts", "k", "5 seconds"))) and ", 200), REPARTITION_BY_NUM" in text
+
+
+def test_ranking_leaves_out_low_counts_before_they_are_spread(spark):
+    # One minute with five pages of 20 views each and 300 pages of one view.
+    views = spark.range(400).selectExpr("timestamp_seconds(600 + id % 5) AS ts", "CASE WHEN id < 100 THEN concat('/top', id % 5) ELSE concat('/', id) END AS url")
+    every, needed = clicks.url_view_counts(views), clicks.url_view_counts(views, top=5)
+    assert every.count() == 12 * 305 and needed.count() == 12 * 5
+    assert sorted(clicks.top_urls_ranking(views).collect()) == sorted(ranking.top_n_per_window(every, "url", 5).collect())
+
+
+@pytest.mark.parametrize("job", [clicks.top_urls_per_window], ids=lambda j: j.__name__)
+def test_ranking_jobs_drop_low_counts_by_a_broadcast(spark, small_dir, job):
+    assert re.search(r"BroadcastHashJoin \[_at#\d+L?\], \[_at#\d+L?\], LeftOuter", plan_text(job(spark, small_dir)))

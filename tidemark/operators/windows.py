@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import duration_us
 from tidemark.operators import scan
+from tidemark.operators.joins import join_small
 from tidemark.session import shuffle_partitions
 
 WINDOW_COLUMNS = ["window_start", "window_end"]
@@ -97,27 +98,56 @@ def tasks_for(df: DataFrame, rows: int | None = None) -> int:
     return max(shuffle_partitions(df.sparkSession), -(-(df.count() if rows is None else rows) // ROWS_PER_TASK))
 
 
+def rows_and_values(df: DataFrame, value: Column) -> tuple[int, int]:
+    """The number of rows of ``df`` and of the different values of ``value`` in them."""
+    n, values = df.groupBy(value.alias("_v")).count().agg(F.sum("count"), F.count(F.lit(1))).first()
+    return n or 0, values
+
+
 def dealt_panes(df: DataFrame, ts: str, slide_us: int, keys: list[str], tasks: int) -> DataFrame:
     """``_pane, *keys`` of every row, dealt out over ``tasks``: the hash table of each task stays small, however many rows there are."""
     return df.select(_pane_of(ts, slide_us), *keys).repartition(tasks, "_pane", *keys)
 
 
-def _sum_over_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, tasks: int) -> DataFrame:
-    """``_m, *keys, _n``: for every window, the sum of ``_n`` (above zero) over its panes.
+def _sum_over_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, tasks: int,
+                    least: DataFrame | None = None, least_rows: int = 0) -> DataFrame:
+    """``_m, *keys, _n``: for every window, the sum of ``_n`` (above zero) over its panes."""
+    return sum_over_ranges(_pane_ranges(panes, keys, size_us // slide_us), keys, tasks, least, least_rows)
+
+
+def _pane_ranges(panes: DataFrame, keys: list[str], per: int) -> DataFrame:
+    """A pane counts in the ``per`` windows from the one that ends with it to the one that starts with it."""
+    return panes.select((F.col("_pane") - F.lit(per - 1)).alias("_first"), F.col("_pane").alias("_last"), *keys, "_n")
+
 
-    A pane counts in the windows from the one that ends with it to the one that starts with it.
+def least_ranked_sums(ranges: DataFrame, keys: list[str], per: int, top: int, tasks: int) -> DataFrame:
+    """``_at, _least``: no key with a lower sum is among the ``top`` of any of the ``per`` windows from ``_at`` on.
+
+    The keys found most often in single ranges are summed up over the windows.
+    The window's ``top`` largest sums can't be below the ``top`` largest of
+    these. Windows with too few such keys have no row.
     """
-    first = (F.col("_pane") - F.lit(size_us // slide_us - 1)).alias("_first")
-    return sum_over_ranges(panes.select(first, F.col("_pane").alias("_last"), *keys, "_n"), keys, tasks)
+    def ranked(by: list[str], n: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(n), *keys))
+
+    often = ranges.where("_n > 1").withColumn("_rank", ranked(["_first", "_last"], "_n")).where(F.col("_rank") <= top)
+    sums = sum_over_ranges(often.drop("_rank"), keys, tasks)
+    last = sums.withColumn("_rank", ranked(["_m"], "_n")).where(F.col("_rank") <= top).where(F.col("_rank") == top)
+    starts = last.select(F.explode(F.sequence(F.col("_m") - F.lit(per - 1), F.col("_m"))).alias("_at"), "_n")
+    return starts.groupBy("_at").agg(F.min("_n").alias("_least"), F.count("_n").alias("_windows")).where(F.col("_windows") == per).drop("_windows")
 
 
-def sum_over_ranges(ranges: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+def sum_over_ranges(ranges: DataFrame, keys: list[str], tasks: int, least: DataFrame | None = None, least_rows: int = 0) -> DataFrame:
     """``_m, *keys, _n``: for every window, the sum of ``_n`` (above zero) over the ranges ``_first`` to ``_last`` that contain it.
 
     The sum of a key changes at two windows per range. Between changes it stays
     the same: a running sum over the changes gives all windows, without a hash
     table of every window and key. The windows of a key are cut into blocks that
     don't depend on one another.
+
+    ``least``, made by :func:`least_ranked_sums` and of about ``least_rows``
+    rows, leaves out sums that no ranking needs before they are spread over
+    windows.
     """
     first, last = F.col("_first"), F.col("_last")
     blocks = F.sequence(F.floor(first / F.lit(WINDOWS_PER_BLOCK)), F.floor(last / F.lit(WINDOWS_PER_BLOCK)))
@@ -131,17 +161,21 @@ def sum_over_ranges(ranges: DataFrame, keys: list[str], tasks: int) -> DataFrame
     in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
     # Changes at the same window are summed together; the last of them stands for all.
     steps = changed.select(*keys, "_at", F.sum("_by").over(in_order).alias("_n"), F.lead("_at").over(in_order).alias("_next"))
-    return steps.where("_next > _at AND _n > 0").select(F.explode(F.sequence("_at", F.col("_next") - 1)).alias("_m"), *keys, "_n")
+    steps = steps.where("_next > _at AND _n > 0")
+    if least is not None:  # no step is longer than the ranges it comes from
+        steps = join_small(steps, least, "_at", "left", small_rows=least_rows).where("_least IS NULL OR _n >= _least")
+    return steps.select(F.explode(F.sequence("_at", F.col("_next") - 1)).alias("_m"), *keys, "_n")
 
 
 def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str | None = None,
-                  cnt: str = "cnt") -> DataFrame:
+                  cnt: str = "cnt", top: int | None = None) -> DataFrame:
     """Rows per window and key.
 
     A sliding window made of whole panes (slide-long intervals) is counted
     per pane and key first; the pane counts are then summed up over windows.
     Rows are never exchanged once per window, and the number of tasks follows
-    the number of rows.
+    the number of rows. For a ranking of each window's ``top`` keys, most
+    counts that are too low for it are left out.
     """
     panes = _panes(size, slide)
     if panes is None:
@@ -152,9 +186,12 @@ def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str
             .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, cnt)
         )
     size_us, slide_us = panes
-    tasks = tasks_for(df)
+    rows, n_panes = (None, 0) if top is None else rows_and_values(df, _pane_of(ts, slide_us))
+    tasks = tasks_for(df, rows)
     per_pane = dealt_panes(df, ts, slide_us, keys, tasks).groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    counted = _sum_over_panes(per_pane, keys, size_us, slide_us, tasks)
+    per = size_us // slide_us
+    least = None if top is None else least_ranked_sums(_pane_ranges(per_pane, keys, per), keys, per, top, tasks)
+    counted = _sum_over_panes(per_pane, keys, size_us, slide_us, tasks, least, n_panes * per)
     return counted.select(*window_bounds_of(F.col("_m") * F.lit(slide_us), size_us), *keys, F.col("_n").alias(cnt))
 
 

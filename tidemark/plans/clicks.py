@@ -174,12 +174,12 @@ def with_url(df: DataFrame) -> DataFrame:
     return df.where(F.col("url").isNotNull())
 
 
-def url_view_counts(c: DataFrame, size: str = SLIDING_SIZE, slide: str = SLIDING_SLIDE) -> DataFrame:
-    return windows.window_counts(with_url(c).select("url", "ts"), "ts", ["url"], size, slide)
+def url_view_counts(c: DataFrame, size: str = SLIDING_SIZE, slide: str = SLIDING_SLIDE, top: int | None = None) -> DataFrame:
+    return windows.window_counts(with_url(c).select("url", "ts"), "ts", ["url"], size, slide, top=top)
 
 
 def top_urls_ranking(c: DataFrame, n: int = TOP_URLS) -> DataFrame:
-    return ranking.top_n_per_window(url_view_counts(c), "url", n)
+    return ranking.top_n_per_window(url_view_counts(c, top=n), "url", n)
 
 
 def tumbling_user_counts(c: DataFrame, size: str = TUMBLING) -> DataFrame:
