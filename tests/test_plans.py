@@ -80,6 +80,6 @@ def test_ranking_leaves_out_low_counts_before_they_are_spread(spark):
     assert sorted(clicks.top_urls_ranking(views).collect()) == sorted(ranking.top_n_per_window(every, "url", 5).collect())
 
 
-@pytest.mark.parametrize("job", [clicks.top_urls_per_window, clicks.top_urls_report], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [clicks.top_urls_per_window, clicks.top_urls_report, clicks.top_urls_window_list], ids=lambda j: j.__name__)
 def test_ranking_jobs_drop_low_counts_by_a_broadcast(spark, small_dir, job):
     assert re.search(r"BroadcastHashJoin \[_at#\d+L?\], \[_at#\d+L?\], LeftOuter", plan_text(job(spark, small_dir)))
