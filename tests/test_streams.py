@@ -497,3 +497,14 @@ def test_session_stream_deals_out_clicks_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(event_time, "tasks_for", lambda df, rows: 77)
     clicks = spark.range(100).selectExpr("id AS seq", "timestamp_seconds(id) AS ts")
     assert ", 77), REPARTITION_BY_NUM" in _plan(event_time.with_watermark_trace(clicks, "ts", "seq", "1 second"))
+
+
+def test_late_click_is_one_range_of_the_windows_still_open(spark):
+    rows = spark.createDataFrame([_click(0, "u", 60_000), _click(1, "u", 82_000), _click(2, "u", 61_000), _click(3, "u", 21_000)], CLICKS)
+    found = event_time.on_time_ranges(rows, "ts", "seq", "60 seconds", "5 seconds", 0)
+    pairs = event_time.on_time_pairs(rows, "ts", "seq", "60 seconds", "5 seconds", 0)
+    # The click at 82 s closes the windows that end at 65 to 80 s.
+    assert sorted((r["seq"], r["_first"], r["_last"]) for r in found.collect()) == [(0, 1, 12), (1, 5, 16), (2, 5, 12)]
+    assert found.selectExpr("sum(_last - _first + 1)").first()[0] == pairs.count()
+    earlier = event_time.on_time_ranges(rows, "ts", "seq", "60 seconds", "5 seconds", 0, prior_max_us=100_000_000)
+    assert sorted((r["seq"], r["_first"], r["_last"]) for r in earlier.collect()) == [(0, 9, 12), (1, 9, 16), (2, 9, 12)]

@@ -40,8 +40,9 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tidemark.functions.time import duration_us
-from tidemark.operators.event_time import ONE_MS_US, on_time_panes, with_watermark_trace
-from tidemark.operators.windows import session_counts, spread_over_windows, sum_over_ranges, tasks_for, window_bounds_of
+from tidemark.operators.event_time import ONE_MS_US, on_time_panes, on_time_ranges, with_watermark_trace
+from tidemark.operators.windows import (least_ranked_sums, rows_and_values, session_counts, spread_over_windows, sum_over_ranges, tasks_for,
+                                        window_bounds_of)
 from tidemark.sinks import commits
 from tidemark.streaming import clock
 from tidemark.streaming.ordered import OrderedTable, for_each_batch
@@ -187,14 +188,19 @@ class WindowedStreamJob:
         return commits.read_committed(spark, self._output).drop("batch_id")
 
 
+@dataclass
 class SlidingCountJob(WindowedStreamJob):
     """Rows per key and overlapping window, without a row for each of them before they are emitted.
 
     A row counts in consecutive windows, so partial rows are ranges of windows:
     ``_first`` and ``_last``, numbered by their start in slides, the keys and
-    the number ``_n`` of rows. A range is cut where windows close.
+    the number ``_n`` of rows. A range is cut where windows close. For a
+    ranking of each window's ``top`` keys, most counts that are too low for it
+    are left out.
     """
 
+    top: int | None = None
+
     def _closing_us(self) -> Column:
         return F.col("_last") * duration_us(self.slide) + F.lit(duration_us(self.size) + duration_us(self.delay))
 
@@ -207,19 +213,16 @@ class SlidingCountJob(WindowedStreamJob):
         return closed, still_open.groupBy("_first", "_last", *self.keys).agg(F.sum("_n").alias("_n"))
 
     def _per_window(self, rows: DataFrame, before: clock.Clock) -> DataFrame:
-        slide_us, tasks = duration_us(self.slide), tasks_for(rows)
-        whole, late = on_time_panes(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
-
-        def ranges(found: DataFrame, windows: int) -> DataFrame:
-            last = F.floor(F.unix_micros("window_start") / F.lit(slide_us))
-            dealt = found.select((last - F.lit(windows - 1)).alias("_first"), last.alias("_last"), *self.keys)
-            return dealt.repartition(tasks, "_last", *self.keys).groupBy("_first", "_last", *self.keys).agg(F.count(F.lit(1)).alias("_n"))
-
-        return ranges(whole, duration_us(self.size) // slide_us).unionByName(ranges(late, 1))
+        found = on_time_ranges(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
+        dealt = found.select("_first", "_last", *self.keys).repartition(tasks_for(rows), "_last", *self.keys)
+        return dealt.groupBy("_first", "_last", *self.keys).agg(F.count(F.lit(1)).alias("_n"))
 
     def windows(self, ranges: DataFrame) -> DataFrame:
         """``window_start, window_end, *keys, cnt`` of all windows in the given ranges."""
-        counted = sum_over_ranges(ranges, self.keys, tasks_for(ranges))
+        rows, n_ends = rows_and_values(ranges, F.col("_last"))
+        per, tasks = duration_us(self.size) // duration_us(self.slide), tasks_for(ranges, rows)
+        least = None if self.top is None else least_ranked_sums(ranges, self.keys, per, self.top, tasks)
+        counted = sum_over_ranges(ranges, self.keys, tasks, least, n_ends * per)
         bounds = window_bounds_of(F.col("_m") * F.lit(duration_us(self.slide)), duration_us(self.size))
         return counted.select(*bounds, *self.keys, F.col("_n").alias("cnt"))
 
@@ -230,13 +233,13 @@ class SlidingCountJob(WindowedStreamJob):
 def count_job(size: str, slide: str | None, delay: str | int, keys: list[str], keep: Column | None = None,
               prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
               finish: Callable[[DataFrame], DataFrame] | None = None,
-              side_output: Callable[[DataFrame], DataFrame] | None = None) -> WindowedStreamJob:
-    """Rows per window and key."""
+              side_output: Callable[[DataFrame], DataFrame] | None = None, top: int | None = None) -> WindowedStreamJob:
+    """Rows per window and key; with ``top``, ``finish`` needs only the keys among each window's ``top`` largest counts."""
     win = ["window_start", "window_end", *keys]
     if slide is not None and duration_us(slide) != duration_us(size):
         job = SlidingCountJob(
             size=size, slide=slide, delay=delay, keys=keys, keep=keep, prepare=prepare, side_output=side_output,
-            partial=lambda p: p, merge=lambda m: m,
+            partial=lambda p: p, merge=lambda m: m, top=top,
             finish=lambda ranges: finish(job.windows(ranges)) if finish else job.windows(ranges))
         return job
     return WindowedStreamJob(
