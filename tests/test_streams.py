@@ -1,13 +1,15 @@
 """Continuous jobs: several micro-batches, stops and restarts, compared with the batch results."""
 
 import os
+import random
 import time
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import CLICKS, ms, utc
-from tidemark.operators import event_time
+from tidemark.operators import event_time, windows
 from tidemark.operators.aggregates import approx_distinct_per_key
 from tidemark.plans import late, streams
 from tidemark.sinks import batches, commits, rolling_text
@@ -484,7 +486,8 @@ def test_sketch_counts_an_empty_string(spark):
     assert approx_distinct_per_key(rows, "user", "url", "n").first()["n"] == 1
 
 
-@pytest.mark.parametrize("job", [streams.top_urls_per_window_stream, streams.top_urls_report_stream], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [streams.top_urls_per_window_stream, streams.top_urls_report_stream, streams.sliding_distinct_urls_stream],
+                         ids=lambda j: j.__name__)
 def test_open_windows_of_a_url_are_kept_as_one_range(spark, small_dir, scratch, monkeypatch, job):
     monkeypatch.setattr(streams, "_run", lambda spark, name, made, stream: made)
     os.makedirs(f"{scratch}/in")
@@ -508,3 +511,23 @@ def test_late_click_is_one_range_of_the_windows_still_open(spark):
     assert found.selectExpr("sum(_last - _first + 1)").first()[0] == pairs.count()
     earlier = event_time.on_time_ranges(rows, "ts", "seq", "60 seconds", "5 seconds", 0, prior_max_us=100_000_000)
     assert sorted((r["seq"], r["_first"], r["_last"]) for r in earlier.collect()) == [(0, 9, 12), (1, 9, 16), (2, 9, 12)]
+
+
+def test_distinct_urls_count_once_per_window_over_micro_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(windows, "WINDOWS_PER_BLOCK", 7)
+    rnd = random.Random(11)
+    clicks = [(seq, rnd.choice(["/hot", "/hot", "/a", "/b", "/B", "", None]), None, ms(max(0, seq * 900 - rnd.choice([0, 0, 0, 9_000, 40_000]))), None)
+              for seq in range(300)] + [(300, "/no-time", "u", None, None)]
+    latest, expected = None, defaultdict(set)
+    for _, url, _, ts, _ in clicks:
+        t = None if ts is None else round(ts.timestamp() * 1000)
+        for end in range(t // 5000 * 5000 + 5000, t // 5000 * 5000 + 60_001, 5000) if url is not None and t is not None else []:
+            if latest is None or latest < end:
+                expected[end].add(url)
+        latest = max(x for x in (latest, t) if x is not None)
+    os.makedirs(f"{scratch}/in")
+    for i, (start, stop) in enumerate([(0, 130), (130, 131), (131, 301)]):
+        _drop_file(spark, f"{scratch}/in", clicks[start:stop], i)
+    job = windowed.distinct_job("60 seconds", "5 seconds", 0, "url", keep=F.col("url").isNotNull())
+    found = job.run_to_end(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").collect()
+    assert sorted((r["window_end"], r["distinct_urls"]) for r in found) == sorted((utc(end), len(urls)) for end, urls in expected.items())

sliding_distinct_urls_stream: a URL's windows are one range, not a row each

Symptom: The stream spilled to disk, because every URL was written out once for each of the 12 windows it is in before duplicates were removed.
Evidence: On 3.0 million clicks (0.06 GB), one stage made 28.5 million rows of window and URL; it spilled 330 MB, and its largest task held 466 MB.
Fix: A URL is kept as ranges of windows that don't overlap. Equal ranges are counted first, and only these counts are spread over windows. Open windows are now stored as ranges, so a running job needs a new checkpoint.
Effect: at 1 GB of input CPU 2046 -> 717 s, shuffle 6.91 -> 1.89 GB, spill 2.84 -> 0.00 GB, read 27.18 -> 13.33 GB, longest task 102 -> 8 s, peak JVM execution memory of a task 1141 -> 336 MB; at 6 GB of input CPU 10351 -> 3175 s, shuffle 35.79 -> 10.32 GB, spill 16.83 -> 0.00 GB, read 151.18 -> 82.43 GB, longest task 101 -> 8 s, peak JVM execution memory of a task 2718 -> 236 MB; with hot keys, at 1 GB of input CPU 1745 -> 902 s, shuffle 5.91 -> 1.63 GB, spill 2.40 -> 0.00 GB, read 24.29 -> 12.58 GB, longest task 86 -> 12 s, peak JVM execution memory of a task 1141 -> 302 MB.

@@ -167,6 +167,37 @@ def sum_over_ranges(ranges: DataFrame, keys: list[str], tasks: int, least: DataF
     return steps.select(F.explode(F.sequence("_at", F.col("_next") - 1)).alias("_m"), *keys, "_n")
 
 
+def ranges_in_blocks(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """``_first, _last, *keys`` with their ``_block``: ranges of windows, cut at the edges of blocks that don't depend on one another."""
+    first, last = F.col("_first"), F.col("_last")
+    blocks = F.sequence(F.floor(first / F.lit(WINDOWS_PER_BLOCK)), F.floor(last / F.lit(WINDOWS_PER_BLOCK)))
+    start = F.col("_block") * F.lit(WINDOWS_PER_BLOCK)
+    return ranges.select("_first", "_last", *keys, F.explode(blocks).alias("_block")).select(
+        F.greatest(first, start).alias("_first"), F.least(last, start + F.lit(WINDOWS_PER_BLOCK - 1)).alias("_last"), *keys, "_block")
+
+
+def without_overlaps(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """The same windows per key as in ``ranges``, made by :func:`ranges_in_blocks`, but each window in one range only.
+
+    In the order of their starts, each range keeps the windows after all earlier ones.
+    """
+    earlier = Window.partitionBy(*keys, "_block").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.col("_first"), F.max("_last").over(earlier) + 1)
+    return ranges.select(new.alias("_first"), "_last", *keys, "_block").where("_first <= _last")
+
+
+def count_ranges_per_window(ranges: DataFrame, size: str | int, slide: str | int, out: str) -> DataFrame:
+    """``window_start, window_end, out``: how many of the ranges, none longer than a pane's, contain each window.
+
+    Equal ranges are counted first, so what is spread over windows doesn't grow with the number of ranges.
+    """
+    slide_us = duration_us(slide)
+    alike = ranges.groupBy("_first", "_last").agg(F.count(F.lit(1)).alias("_n"))
+    panes = alike.select(*window_bounds_of(F.col("_last") * F.lit(slide_us), slide_us), "_first", "_n")
+    spread = spread_over_windows(panes, size, slide).where(F.unix_micros("window_start") >= F.col("_first") * F.lit(slide_us))
+    return spread.groupBy(*WINDOW_COLUMNS).agg(F.sum("_n").alias(out))
+
+
 def window_counts(df: DataFrame, ts: str, keys: list[str], size: str, slide: str | None = None,
                   cnt: str = "cnt", top: int | None = None) -> DataFrame:
     """Rows per window and key.

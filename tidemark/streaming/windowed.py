@@ -41,8 +41,8 @@ from pyspark.errors import AnalysisException
 
 from tidemark.functions.time import duration_us
 from tidemark.operators.event_time import ONE_MS_US, on_time_panes, on_time_ranges, with_watermark_trace
-from tidemark.operators.windows import (least_ranked_sums, rows_and_values, session_counts, spread_over_windows, sum_over_ranges, tasks_for,
-                                        window_bounds_of)
+from tidemark.operators.windows import (count_ranges_per_window, least_ranked_sums, ranges_in_blocks, rows_and_values, session_counts,
+                                        spread_over_windows, sum_over_ranges, tasks_for, window_bounds_of, without_overlaps)
 from tidemark.sinks import commits
 from tidemark.streaming import clock
 from tidemark.streaming.ordered import OrderedTable, for_each_batch
@@ -189,18 +189,13 @@ class WindowedStreamJob:
 
 
 @dataclass
-class SlidingCountJob(WindowedStreamJob):
-    """Rows per key and overlapping window, without a row for each of them before they are emitted.
+class RangesJob(WindowedStreamJob):
+    """An aggregate over overlapping windows whose partial rows are ranges of windows.
 
-    A row counts in consecutive windows, so partial rows are ranges of windows:
-    ``_first`` and ``_last``, numbered by their start in slides, the keys and
-    the number ``_n`` of rows. A range is cut where windows close. For a
-    ranking of each window's ``top`` keys, most counts that are too low for it
-    are left out.
+    A row counts in consecutive windows, ``_first`` to ``_last``, numbered by
+    their start in slides. A range is cut where windows close.
     """
 
-    top: int | None = None
-
     def _closing_us(self) -> Column:
         return F.col("_last") * duration_us(self.slide) + F.lit(duration_us(self.size) + duration_us(self.delay))
 
@@ -209,7 +204,37 @@ class SlidingCountJob(WindowedStreamJob):
             return merged.where("false"), merged
         last_closed = F.lit((max_us - duration_us(self.size) - duration_us(self.delay)) // duration_us(self.slide))
         closed = merged.where(F.col("_first") <= last_closed).withColumn("_last", F.least("_last", last_closed))
-        still_open = merged.where(F.col("_last") > last_closed).withColumn("_first", F.greatest("_first", last_closed + 1))
+        return closed, merged.where(F.col("_last") > last_closed).withColumn("_first", F.greatest("_first", last_closed + 1))
+
+
+@dataclass
+class SlidingDistinctJob(RangesJob):
+    """Distinct values per overlapping window, without a row for each window and value.
+
+    ``merge`` leaves each window of a value in one range only. The ranges that
+    contain a window are then as many as its values.
+    """
+
+    def _per_window(self, rows: DataFrame, before: clock.Clock) -> DataFrame:
+        whole, late = on_time_panes(rows, self.ts, self.seq, self.size, self.slide, self.delay, self.keep, before.max_us)
+        start, per = F.floor(F.unix_micros("window_start") / F.lit(duration_us(self.slide))), duration_us(self.size) // duration_us(self.slide)
+        of_panes = whole.select((start - F.lit(per - 1)).alias("_first"), start.alias("_last"), *self.keys)
+        return self.partial(of_panes.unionByName(late.select(start.alias("_first"), start.alias("_last"), *self.keys)))
+
+
+@dataclass
+class SlidingCountJob(RangesJob):
+    """Rows per key and overlapping window, without a row for each of them before they are emitted.
+
+    Partial rows are ranges of windows, the keys and the number ``_n`` of rows.
+    For a ranking of each window's ``top`` keys, most counts that are too low
+    for it are left out.
+    """
+
+    top: int | None = None
+
+    def _split(self, merged: DataFrame, max_us: int | None) -> tuple[DataFrame, DataFrame]:
+        closed, still_open = super()._split(merged, max_us)
         return closed, still_open.groupBy("_first", "_last", *self.keys).agg(F.sum("_n").alias("_n"))
 
     def _per_window(self, rows: DataFrame, before: clock.Clock) -> DataFrame:
@@ -266,6 +291,13 @@ def distinct_job(size: str, slide: str | None, delay: str | int, value: str, out
                  keep: Column | None = None) -> WindowedStreamJob:
     """Exact distinct ``value`` per window; open windows carry their distinct values."""
     win = ["window_start", "window_end"]
+    if slide is not None and duration_us(slide) != duration_us(size):
+        return SlidingDistinctJob(
+            size=size, slide=slide, delay=delay, keys=[value], keep=keep, deal_by=[value, "_block"],
+            partial=lambda ranges: ranges_in_blocks(ranges.distinct(), [value]),
+            merge=lambda m: without_overlaps(m, [value]),
+            finish=lambda m: count_ranges_per_window(m, size, slide, out),
+        )
     return WindowedStreamJob(
         size=size, slide=slide, delay=delay, keys=[value], keep=keep,
         partial=lambda p: p.select(*win, value).distinct(),
