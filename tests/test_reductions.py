@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 from tests.tables import ms, write_clicks
+from tests.test_plans import plan_text
 from tidemark.operators.pairs import top_companions
 from tidemark.operators.window_reduce import reduce_per_window
 from tidemark.plans import clicks, custom, running, streams
@@ -29,6 +30,17 @@ def test_window_reduction_keeps_the_order_of_arrival(spark):
     assert not reduce_per_window(df.limit(0), "user", "ts", "seq", "20 seconds", "5 seconds", joined).collect()
 
 
+def test_results_are_repeated_for_windows_after_the_last_shuffle(spark):
+    rows = [(0, "u", ms(0), None), (1, "u", ms(7_000), "b"), (2, "u", ms(7_000), "b"), (3, "v", ms(3_000), ""), (4, "u", None, "x"), (5, None, ms(0), "x")]
+    df = spark.createDataFrame(rows, "seq long, user string, ts timestamp, text string")
+    got = reduce_per_window(df, "user", "ts", "seq", "20 seconds", "5 seconds", lambda earlier, later: later)
+    found = got.selectExpr("unix_seconds(window_start)", "unix_seconds(window_end)", "user", "seq", "text").collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(-15, 5, "u", 0, None), *[(s, s + 20, "u", 2, "b") for s in (-10, -5, 0, 5)], *[(s, s + 20, "v", 3, "") for s in (-15, -10, -5, 0)]])
+    last_step = plan_text(got).split("Exchange")[0]
+    assert "Generate explode(sequence(_first" in last_step
+
+
 def test_companions_of_large_groups_match_all_pairs(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice("ggggabc"), f"v{rnd.randrange(60)}") for _ in range(500)] + [("a", None), (None, "v1"), (None, "v2")]
@@ -107,3 +119,13 @@ def test_rows_alone_in_their_window_are_told_apart():
     batch = pa.RecordBatch.from_pydict({"w": [1, 1, 1, 2, 2, 2, 3, 4], "k": ["a", "b", "b", "b", "c", "d", "d", "d"]})
     assert _alone(batch, ["w", "k"]).to_pylist() == [False, False, False, True, True, True, True, False]
     assert _alone(batch.slice(0, 2), ["w", "k"]).to_pylist() == [False, False]
+
+
+def test_keys_with_one_stretch_only_are_told_apart():
+    import pyarrow as pa
+
+    from tidemark.operators.window_reduce import _in_one_stretch
+
+    batch = pa.RecordBatch.from_pydict({"k": ["a", "b", "b", "c", "c", "d", "e", "e"], "_bucket": [0, 1, 1, 1, 2, 2, 3, 3]})
+    assert _in_one_stretch(batch, ["k"]).to_pylist() == [False, True, True, False, False, True, False, False]
+    assert _in_one_stretch(batch.slice(0, 2), ["k"]).to_pylist() == [False, False]

custom_window_reduce: a result shared by windows is shuffled once

Symptom: The reduction shuffled several times more than it read, because every user's result was sent on once for each sliding window.
Evidence: On 3.0 million clicks (0.06 GB), 8.0 million rows of window and user went through the second shuffle: 237 MB of the 353 MB in all.
Fix: Neighbouring windows with the same result are passed on as one range, and repeated only after the last shuffle. Results of users whose clicks weren't split are no longer reduced a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1807 -> 1866 s, shuffle 4.82 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 11101 -> 8603 s, shuffle 28.85 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.11 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 2096 -> 1421 s, shuffle 4.55 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -6,6 +6,9 @@ order can: they are whole stretches that follow each other. Each stretch of a
 key's rows is reduced on its own, for all windows at once, and the few results
 of a window are then reduced in order. Stretches have a bounded number of
 rows, so no task holds a heavy key or window.
+
+Neighbouring windows often have the same result. It is passed on once, as a
+range of windows, and repeated for each of them only at the end.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,27 +29,52 @@ from tidemark.operators.windows import window_bounds_of
 from tidemark.session import shuffle_partitions
 
 WINDOWS_PER_BLOCK = 128
-ROWS_PER_BATCH = 10_000
-_BLOCK, _WINDOW = "_block", "_window"
+_BLOCK, _FIRST, _LAST = "_block", "_first", "_last"
+
+
+def _ranges(windows: dict[int, dict], stretch: int, block: int) -> list[list]:
+    """Reduced rows with their stretch and block, each once for all neighbouring windows that share it, and the first and last of these."""
+    found = []
+    for window in sorted(windows):
+        if found and windows[window] is found[-1][0] and window == found[-1][-1] + 1:
+            found[-1][-1] = window
+        else:
+            found.append([windows[window], stretch, block, window, window])
+    return found
 
 
-def _batch(found: list[tuple[int, int, dict]], columns: list[str], schema: pa.Schema) -> pa.RecordBatch:
-    """Windows, stretches and their reduced rows as one batch."""
-    values = [[w for w, _, _ in found], *([row[c] for _, _, row in found] for c in columns), [b for _, b, _ in found]]
+def _batch(found: list[list], columns: list[str], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows made by :func:`_ranges` as one batch."""
+    values = [*([row[c] for row, *_ in found] for c in columns), *([f[i] for f in found] for i in range(1, 5))]
     return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, schema)], schema=schema)
 
 
+def _changes(batch: pa.RecordBatch, by: list[str]) -> pa.Array:
+    """For every row but the first, whether it differs from the one before in ``by``."""
+    n = batch.num_rows
+    return reduce(pc.or_, [pc.not_equal(batch.column(c).slice(1), batch.column(c).slice(0, n - 1)) for c in by])
+
+
 def _alone(batch: pa.RecordBatch, by: list[str]) -> pa.Array:
     """Whether a row differs from both neighbours in ``by``; false at either end, where one isn't known."""
     n = batch.num_rows
     if n < 3:
         return pa.array([False] * n, pa.bool_())
-    changes = [pc.not_equal(batch.column(c).slice(1), batch.column(c).slice(0, n - 1)) for c in by]
-    new = reduce(pc.or_, changes)
+    new = _changes(batch, by)
     edge = pa.array([False])
     return pa.concat_arrays([edge, pc.and_(new.slice(0, n - 2), new.slice(1)), edge])
 
 
+def _in_one_stretch(batch: pa.RecordBatch, by: list[str]) -> pa.Array:
+    """Whether all rows with the same ``by`` are of one stretch; false for the first and last of them, which other batches may go on with."""
+    n = batch.num_rows
+    if n < 3:
+        return pa.array([False] * n, pa.bool_())
+    new, other = (_changes(batch, c).to_numpy(zero_copy_only=False) for c in (by, [scan.BUCKET]))
+    group = np.concatenate([[0], np.cumsum(new)])
+    return pa.array(~np.isin(group, [0, group[-1], *group[1:][other & ~new]]))
+
+
 def reduce_per_window(df: DataFrame, key: str, ts: str, order: str, size: str, slide: str, combine: Callable[[dict, dict], dict],
                       rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET, min_buckets: int | None = None) -> DataFrame:
     """One row per window and key: the key's rows in the window, reduced by ``combine``.
@@ -58,61 +87,46 @@ def reduce_per_window(df: DataFrame, key: str, ts: str, order: str, size: str, s
     without a key or time take no part.
     """
     size_us, slide_us, columns = duration_us(size), duration_us(slide), df.columns
-    parts, kinds = shuffle_partitions(df.sparkSession), list(df.schema.fields)
-    per_window = T.StructType([T.StructField(_WINDOW, T.LongType()), *kinds, T.StructField(scan.BUCKET, T.LongType())])
+    parts, cell = shuffle_partitions(df.sparkSession), [key, _BLOCK]
     us = F.unix_micros(ts)
     first, last = F.floor((us - size_us) / F.lit(slide_us)) + 1, F.floor(us / F.lit(slide_us))
-    rows = scan.with_buckets(df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()), order, rows_per_bucket, min_buckets)
-    rows = rows.withColumn("_first", first).withColumn("_last", last).where("_first <= _last")
-    blocks = F.sequence(F.floor(F.col("_first") / WINDOWS_PER_BLOCK), F.floor(F.col("_last") / WINDOWS_PER_BLOCK))
-    cell = [key, _BLOCK, scan.BUCKET]
-
-    def reduce_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, windows, found, schema = None, {}, [], None
-
-        def done() -> None:
-            found.extend((window, current[2], row) for window, row in windows.items())
-
-        for batch in batches:
-            schema = pa.schema([(_WINDOW, pa.int64()), *[batch.schema.field(c) for c in columns], (scan.BUCKET, pa.int64())])
-            values = {c: batch.column(c).to_pylist() for c in batch.schema.names}
-            clicks = zip(*(values[c] for c in columns))
-            for at, first, last, click in zip(zip(*(values[c] for c in cell)), values["_first"], values["_last"], clicks):
-                if at != current:
-                    done()
-                    current, windows = at, {}
-                    if len(found) >= ROWS_PER_BATCH:
-                        yield _batch(found, columns, schema)
-                        found = []
-                start = at[1] * WINDOWS_PER_BLOCK
-                value = dict(zip(columns, click))
-                for window in range(max(first, start), min(last, start + WINDOWS_PER_BLOCK - 1) + 1):
-                    windows[window] = combine(windows[window], value) if window in windows else value
-        done()
-        if found:
-            yield _batch(found, columns, schema)
-
-    def reduce_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, value, schema = None, None, None
-        for batch in batches:
-            batch = batch.select([_WINDOW, *columns])
-            schema, found = batch.schema, []
-            alone = _alone(batch, [_WINDOW, key])
-            yield batch.filter(alone)
-            for row in batch.filter(pc.invert(alone)).to_pylist():
-                at, later = (row[_WINDOW], row[key]), {c: row[c] for c in columns}
-                if at == current:
-                    value = combine(value, later)
-                    continue
-                if current is not None:
-                    found.append({_WINDOW: current[0], **value})
-                current, value = at, later
-            yield pa.RecordBatch.from_pylist(found, schema)
-        if current is not None:
-            yield pa.RecordBatch.from_pylist([{_WINDOW: current[0], **value}], schema)
-
-    cells = (rows.select(*columns, scan.BUCKET, "_first", "_last", F.explode(blocks).alias(_BLOCK))
-             .repartition(parts, *cell).sortWithinPartitions(*cell, order).mapInArrow(reduce_cells, per_window))
-    whole = (cells.repartition(parts, _WINDOW, key).sortWithinPartitions(_WINDOW, key, scan.BUCKET)
-             .mapInArrow(reduce_windows, T.StructType([T.StructField(_WINDOW, T.LongType()), *kinds])))
-    return whole.select(*window_bounds_of(F.col(_WINDOW) * slide_us, size_us), *columns)
+    rows = scan.with_buckets(df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()), order, rows_per_bucket, min_buckets).where(first <= last)
+    blocks = F.sequence(F.floor(first / WINDOWS_PER_BLOCK), F.floor(last / WINDOWS_PER_BLOCK))
+    start = F.col(_BLOCK) * WINDOWS_PER_BLOCK
+    in_block = F.greatest(first, start).alias(_FIRST), F.least(last, start + WINDOWS_PER_BLOCK - 1).alias(_LAST)
+    ranges = T.StructType([*df.schema.fields, *[T.StructField(c, T.LongType()) for c in (scan.BUCKET, _BLOCK, _FIRST, _LAST)]])
+
+    def reduce_by(by: list[str], is_done: Callable[[pa.RecordBatch, list[str]], pa.Array]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Reduces rows with the same ``by`` in the given order, in each of the windows from ``_first`` to ``_last``.
+
+        Rows that ``is_done`` finds have no others in their windows and stay as they are.
+        """
+        def reduce_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, place, windows, schema = None, (0, 0), {}, None
+            for batch in batches:
+                schema, found = batch.schema, []
+                done = is_done(batch, by)
+                yield batch.filter(done)
+                for row in batch.filter(pc.invert(done)).to_pylist():
+                    at = [row[c] for c in by]
+                    if at != current:
+                        found += _ranges(windows, *place)
+                        current, place, windows = at, (row[scan.BUCKET], row[_BLOCK]), {}
+                    later = {c: row[c] for c in columns}
+                    before, value = None, later
+                    for window in range(row[_FIRST], row[_LAST] + 1):
+                        earlier = windows.get(window)
+                        if earlier is not before:  # windows with the same result so far share the next one, too
+                            before, value = earlier, later if earlier is None else combine(earlier, later)
+                        windows[window] = value
+                yield _batch(found, columns, schema)
+            if windows:
+                yield _batch(_ranges(windows, *place), columns, schema)
+
+        return reduce_cells
+
+    stretches = (rows.select(*columns, scan.BUCKET, F.explode(blocks).alias(_BLOCK)).repartition(parts, *cell, scan.BUCKET)
+                 .select("*", *in_block).sortWithinPartitions(*cell, scan.BUCKET, order).mapInArrow(reduce_by([*cell, scan.BUCKET], _alone), ranges))
+    whole = stretches.repartition(parts, *cell).sortWithinPartitions(*cell, scan.BUCKET).mapInArrow(reduce_by(cell, _in_one_stretch), ranges)
+    windows = whole.select(F.explode(F.sequence(_FIRST, _LAST)).alias("_window"), *columns)
+    return windows.select(*window_bounds_of(F.col("_window") * slide_us, size_us), *columns)
