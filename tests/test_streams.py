@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import CLICKS, ms, utc
-from tidemark.operators import event_time, windows
+from tidemark.operators import event_time, timers, windows
 from tidemark.operators.aggregates import approx_distinct_per_key
 from tidemark.plans import late, streams
 from tidemark.sinks import batches, commits, rolling_text
@@ -531,3 +531,14 @@ def test_distinct_urls_count_once_per_window_over_micro_batches(spark, scratch,
     job = windowed.distinct_job("60 seconds", "5 seconds", 0, "url", keep=F.col("url").isNotNull())
     found = job.run_to_end(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").collect()
     assert sorted((r["window_end"], r["distinct_urls"]) for r in found) == sorted((utc(end), len(urls)) for end, urls in expected.items())
+
+
+def test_timer_step_links_the_segments_once(spark, scratch):
+    rows = [(seq, f"u{seq % 3}" if seq % 7 else None, ms(seq * 9_000_000 % 400_000_000)) for seq in range(120)]
+    records = spark.createDataFrame(rows, "seq long, user_id string, ts timestamp")
+    kept = timers.timer_step(records, end_of_input=False, min_buckets=5, work_dir=f"{scratch}/work")
+    again = timers.timer_step(records, end_of_input=False, min_buckets=5)
+    for written, lazy in zip(kept, again):
+        assert "MapInPandas" not in _plan(written)
+        assert sorted(written.collect()) == sorted(lazy.collect()) != []
+    assert not timers.timer_step(records.limit(0), work_dir=f"{scratch}/none")[0].collect()
